@@ -22,12 +22,13 @@ def json_sink(documents: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """`doc_id`, `stored` and the text of each `document` exactly as it is stored."""
-    lines = spark.read.schema("value string, stored boolean").text(path)
+    lines = spark.read.schema("value string, stored string").text(path)
+    stored = F.col("stored") == "true"
     doc_id = F.regexp_extract("value", r"-?[0-9]+", 0)
     start = F.length(doc_id) + len(_OPENING + _DOCUMENT) + 1
     document = F.col("value").substr(start, F.length("value") - start)
     return lines.select(
         doc_id.cast("long").alias("doc_id"),
-        "stored",
-        F.when(F.col("stored"), document).alias("document"),
+        stored.alias("stored"),
+        F.when(stored, document).alias("document"),
     )

@@ -76,8 +76,8 @@ class BigQueryMart:
         }
 
     def overwrite_partition(self, rows: DataFrame, value: str) -> None:
-        self.grain.check(value)
-        self._load(rows, self.options(datePartition=value))
+        checked = overwrite.confined_to_partition(rows, self.field, value, self.grain)
+        self._load(checked, self.options(datePartition=value))
 
     def overwrite_dynamic(self, rows: DataFrame) -> None:
         self._load(rows, self.options(**{"spark.sql.sources.partitionOverwriteMode": "DYNAMIC"}))

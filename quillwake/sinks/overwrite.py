@@ -45,11 +45,17 @@ def overwrite_partition(
     Without rows the partition is cleared. A row that belongs elsewhere fails the write before any
     old file is gone.
     """
-    grain.check(value)
     column = period_column(field, grain)
-    stray = F.raise_error(f"{field} of a row lies outside partition {value} of {table.name}")
-    period = F.when(grain.key(F.col(field)) == value, value).otherwise(stray)
-    overwrite_named(rows.withColumn(column, period), table, column, [value])
+    checked = confined_to_partition(rows, field, value, grain)
+    overwrite_named(checked.withColumn(column, F.lit(value)), table, column, [value])
+
+
+def confined_to_partition(rows: DataFrame, field: str, value: str, grain: Grain) -> DataFrame:
+    """The same rows, but computing them fails if `field` of any lies outside the partition."""
+    grain.check(value)
+    stray = F.raise_error(f"{field} of a row lies outside partition {value}")
+    moment = F.col(field)
+    return rows.withColumn(field, F.when(grain.key(moment) == value, moment).otherwise(stray))
 
 
 def overwrite_named(rows: DataFrame, table: Table, column: str, values: Sequence[str]) -> None:

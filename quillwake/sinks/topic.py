@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillwake.schemas import TOPIC_RECORD
 from quillwake.sinks.append import Load, append_once
+from quillwake.sources.topic import topic_folder_source, topic_source
 from quillwake.tables import Table
 
 _HEADERS = "headers array<struct<key: string, value: binary>>"
@@ -19,9 +20,14 @@ _ROWS_PER_TASK = 1 << 33
 class Topic(Protocol):
     """Where accepted events go. Each event has `feed, conn, seq, event_time, received_at, value`."""
 
-    def prepare(self) -> None: ...
+    def prepare(self) -> None:
+        """Make the topic ready for its first record."""
+
+    def publish(self, events: DataFrame, load: Load) -> None:
+        """Add one record per event."""
 
-    def publish(self, events: DataFrame, load: Load) -> None: ...
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The topic's records as a stream, from the earliest on."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,9 @@ class KafkaTopic:
     def publish(self, events: DataFrame, load: Load) -> None:
         events.select(*record_content()).write.format("kafka").options(**self.options()).save()
 
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        return topic_source(spark, self.servers, self.name)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -71,6 +80,9 @@ class FolderTopic:
         )
         append_once(records, self.table, load)
 
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        return topic_folder_source(spark, self.table.location().uri)
+
 
 def record_content() -> list[Column]:
     """The payload as `value`, and `headers` that trace the record back to its captured line."""

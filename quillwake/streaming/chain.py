@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from quillwake.operators.payloads import LOOK_BACK
 from quillwake.sinks.marts import Mart
-from quillwake.sinks.topic import FolderTopic
-from quillwake.sources.topic import topic_folder_source
+from quillwake.sinks.topic import Topic
 from quillwake.streaming.ingest import start_topic_to_mart
 from quillwake.streaming.publish import start_feed_to_topic
 from quillwake.streaming.run import StreamRun
@@ -18,14 +17,14 @@ from quillwake.tables import Table
 def run_feed_to_mart(
     lines: DataFrame,
     runs: DataFrame,
-    topic: FolderTopic,
+    topic: Topic,
     status: Table,
     lake: Table,
     mart: Mart,
     checkpoint: str,
     look_back: timedelta = LOOK_BACK,
 ) -> None:
-    """Carry all available feed lines through to the mart, dated by when they were received.
+    """Carry all available feed lines through to the mart, dated by their records' timestamps.
 
     Each stage saves its own progress under `checkpoint`. Calling this again finishes what a stop
     interrupted, and takes up new lines.
@@ -33,6 +32,6 @@ def run_feed_to_mart(
     publishing = StreamRun(f"{checkpoint}/publish")
     start_feed_to_topic(lines, runs, topic, status, publishing, look_back).awaitTermination()
 
-    records = topic_folder_source(lines.sparkSession, topic.table.location().uri)
+    records = topic.subscribe(lines.sparkSession)
     ingesting = StreamRun(f"{checkpoint}/ingest")
     start_topic_to_mart(records, lake, mart, ingesting, F.col("timestamp")).awaitTermination()

@@ -1,7 +1,7 @@
 """Jobs that judge each record by the records before it in its topic partition.
 
 Keyed stream state would pass a whole partition through one task. Here each micro-batch is scanned
-in parallel blocks, and a table of `marks` carries one value per partition to the next batch. Records
+in parallel blocks, and a small table carries one value per partition to the next batch. Records
 may be in any order within a batch, but batches must follow the offsets, as Kafka's do.
 """
 
@@ -26,12 +26,7 @@ MARKS = "topic string, partition int, mark timestamp"
 
 
 def start_late_routing(
-    records: DataFrame,
-    routed: Table,
-    marks: Table,
-    run: StreamRun,
-    late_after: int = 600,
-    max_ahead: int = 60,
+    records: DataFrame, routed: Table, run: StreamRun, late_after: int = 600, max_ahead: int = 60
 ) -> StreamingQuery:
     """Append each record to one of the three partitions of `routed`, by its `route`.
 
@@ -50,11 +45,11 @@ def start_late_routing(
     def routes(scanned: DataFrame) -> DataFrame:
         return scanned.select(*columns, route.alias("route"))
 
-    return _start_scan(marked, routes, routed, marks, run, partition_by="route")
+    return _start_scan(marked, routes, routed, run, partition_by="route")
 
 
 def start_partition_stalls(
-    records: DataFrame, alerts: Table, marks: Table, run: StreamRun, stalled_after: int = 900
+    records: DataFrame, alerts: Table, run: StreamRun, stalled_after: int = 900
 ) -> StreamingQuery:
     """Append an alert for each record sent over `stalled_after` seconds after all before it."""
     silence = _micros_between("high_mark", "mark")
@@ -68,19 +63,18 @@ def start_partition_stalls(
         )
 
     marked = records.select(*RECORD_POSITION, F.col("timestamp").alias("mark"))
-    return _start_scan(marked, stalls, alerts, marks, run)
+    return _start_scan(marked, stalls, alerts, run)
 
 
 def _start_scan(
     marked: DataFrame,
     judge: Callable[[DataFrame], DataFrame],
     output: Table,
-    marks: Table,
     run: StreamRun,
     partition_by: str | None = None,
 ) -> StreamingQuery:
     """Append what `judge` makes of the records and `high_mark`, the greatest `mark` before each."""
-    carried = KeyedTable(marks, MARKS, PARTITION, newest_by=["mark"])
+    carried = KeyedTable(run.state_table(output, "marks"), MARKS, PARTITION, newest_by=["mark"])
     schema = judge(marked.withColumn("high_mark", F.col("mark"))).schema
     output.ensure(schema, [partition_by] if partition_by else [])
 

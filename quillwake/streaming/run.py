@@ -1,13 +1,16 @@
 """Starting a stream: where its progress is saved, how often it runs and who gets its batches."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quillwake.files import Location
 from quillwake.session import scratch_folder, settings
 from quillwake.sinks.append import Load
+from quillwake.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
 # Used for whatever the session leaves unset. State lives on disk and not on the heap, and no sink
@@ -38,6 +41,12 @@ class StreamRun:
         """A single run from the beginning, whose progress is not kept."""
         return cls(scratch_folder(spark, "stream"))
 
+    def state_table(self, output: Table, purpose: str) -> Table:
+        """A table for what the job behind `output` has to remember, kept with its checkpoint."""
+        folder = Location(output.spark, self.checkpoint) / purpose
+        tag = hashlib.sha256(folder.uri.encode()).hexdigest()[:8]
+        return Table(output.spark, f"{output.name}_{purpose}_{tag}", folder.uri)
+
     def start(
         self,
         stream: DataFrame,

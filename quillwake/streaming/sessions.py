@@ -23,11 +23,11 @@ SESSION = "user string, session_start timestamp, session_end timestamp, event_co
 
 
 def start_editor_sessions(
-    records: DataFrame, sessions: Table, activity: Table, run: StreamRun, max_gap: int = 1800
+    records: DataFrame, sessions: Table, run: StreamRun, max_gap: int = 1800
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A pause of over `max_gap` seconds ends one.
 
-    `activity` keeps who did what when, by day. A session that changes counts its distinct events
+    A state table keeps who did what when, by day. A session that changes counts its distinct events
     there again, reading only the time that the changed sessions span.
     """
     events = (
@@ -36,7 +36,7 @@ def start_editor_sessions(
         .select("user", "meta_id", F.unix_seconds("event_time").alias("second"))
         .withColumn("event_day", epoch_date(F.col("second")))
     )
-    activity.ensure(events.schema, ["event_day"])
+    activity = run.state_table(sessions, "activity").ensure(events.schema, ["event_day"])
     table = KeyedTable(sessions, SESSION, ["user", "session_start"])
 
     def write_batch(batch: DataFrame, load: Load) -> None:

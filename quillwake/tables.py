@@ -36,10 +36,13 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def location(self) -> Location:
-        if self.path:
-            return Location(self.spark, self.path)
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return Location(self.spark, {row.col_name: row.data_type for row in details}["Location"])
+        """The table's folder. Unless one is known, it is the usual one inside its database's."""
+        path = self.path or (self.exists() and self._described_location(f"TABLE EXTENDED {self.name}"))
+        if path:
+            return Location(self.spark, path)
+        database, _, name = self.name.rpartition(".")
+        database = database or self.spark.catalog.currentDatabase()
+        return Location(self.spark, self._described_location(f"DATABASE {database}")) / name.lower()
 
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
         """Create the table if the catalog lacks it, adopting the files already in its folder."""
@@ -60,6 +63,10 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    def _described_location(self, subject: str) -> str | None:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {subject}").collect()}
+        return details.get("Location")
+
 
 def sql_text(value: str) -> str:
     """A SQL string literal, for the statements that take no parameters."""

@@ -49,4 +49,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     connection = duck(data_dir)
     expected = connection.sql(sql)
     assert frame.columns == list(expected.columns)
-    assert_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "the data gives this query nothing to return"
+    assert_rows(frame, rows)
