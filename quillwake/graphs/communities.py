@@ -1,8 +1,9 @@
-"""Communities in a bipartite graph of users and pages.
+"""Communities in a bipartite graph of users and pages, by raising its modularity.
 
-Label propagation (Raghavan et al. 2007) finds many small tight groups. These are then merged where
-that raises the bipartite modularity (Barber 2007), as proposed by Liu and Murata (2010). All ties
-are broken by hashes, so the result doesn't depend on partitioning.
+With the labels of one side fixed, each node of the other can pick its best label independently
+(Barber 2007). Taking turns at this finds many small tight groups, so in between, whole communities
+merge where that raises the modularity (Liu and Murata 2010). Ties are broken by hashes, so the
+result doesn't depend on partitioning.
 """
 
 from pyspark.sql import DataFrame
@@ -12,68 +13,72 @@ from quillwake.operators.ordered import first_per_key
 from quillwake.session import materialize
 
 
-def user_communities(edges: DataFrame, merges: int = 2) -> DataFrame:
-    """`user` and a numeric `label` from distinct rows of `user, page`, which are read many times."""
+def user_communities(edges: DataFrame, passes: int = 3) -> DataFrame:
+    """`user` and a numeric `label` from distinct rows of `user, page`."""
+    counted = edges
+    for side in ("user", "page"):
+        counted = counted.join(edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
+    edges = materialize(counted, "edges")
     edge_count = edges.count()
-    users = _first_labels(edges)
-    users = materialize(_vote(edges, _vote(edges, users, "page"), "user"), "labels")
-    for _ in range(merges):
-        pages = materialize(_vote(edges, users, "page"), "labels")
-        moves = _best_merges(edges, users, pages, edge_count)
-        pages = pages.join(moves, "label", "left").select(
-            "page", F.coalesce("into", "label").alias("label")
-        )
-        users = materialize(_vote(edges, pages, "user"), "labels")
-    return users
+
+    users = materialize(_first_labels(edges), "labels")
+    for _ in range(passes):
+        pages = materialize(_best_labels(edges, users, "page", edge_count), "labels")
+        merges = _best_merges(edges, users, pages, edge_count)
+        pages = pages.join(merges, "label", "left").withColumn("label", F.coalesce("other", "label"))
+        users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
+    return users.select("user", "label")
 
 
 def _first_labels(edges: DataFrame) -> DataFrame:
-    """Each user's lowest page hash, preferring shared pages: similar users tend to agree on it."""
-    unshared = (F.count("*") == 1).alias("unshared")
-    return (
-        edges.join(edges.groupBy("page").agg(unshared), "page")
-        .withColumn("hash", F.xxhash64("page"))
-        .groupBy("user")
-        .agg(F.coalesce(F.min(F.when(~F.col("unshared"), F.col("hash"))), F.min("hash")).alias("label"))
-    )
+    """A page drawn by hash, on which similar users tend to agree.
 
+    Pages that nobody shares are the last resort, and those that everybody does are seldom drawn.
+    """
+    editors = F.col("page_degree")
+    draw = F.abs(F.xxhash64("page").cast("double")) * F.when(editors > 1, editors).otherwise(1e30)
+    return edges.groupBy("user", "user_degree").agg(F.min_by(F.xxhash64("page"), draw).alias("label"))
 
-def _vote(edges: DataFrame, voters: DataFrame, side: str) -> DataFrame:
-    """Give each node of one side the commonest label among its neighbours on the other."""
-    votes = edges.join(voters, "user" if side == "page" else "page").groupBy(side, "label").count()
-    return first_per_key(votes, [side], [F.desc("count"), "label"]).drop("count")
+
+def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, edge_count: int) -> DataFrame:
+    """For each node of `side`, the label that its neighbours have most often beyond chance."""
+    other = "user" if side == "page" else "page"
+    volumes = fixed.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
+    by_chance = F.col(f"{side}_degree") * (F.col("volume") / edge_count)
+    choices = (
+        edges.join(fixed.select(other, "label").join(volumes, "label"), other)
+        .groupBy(side, f"{side}_degree", "label", "volume")
+        .agg((F.count("*") - by_chance).alias("gain"))
+    )
+    return first_per_key(choices, [side], [F.desc("gain"), "label"]).drop("volume", "gain")
 
 
 def _best_merges(edges: DataFrame, users: DataFrame, pages: DataFrame, edge_count: int) -> DataFrame:
-    """`label` and `into`: the larger community whose union with it gains the most modularity."""
+    """`label` and `other`: the larger community whose union with it gains the most modularity."""
     links = (
         edges.join(users, "user")
-        .join(pages.withColumnRenamed("label", "into"), "page")
-        .groupBy("label", "into")
+        .join(pages.withColumnRenamed("label", "other"), "page")
+        .groupBy("label", "other")
         .count()
     )
-    both_ways = materialize(links, "community-links").select(
-        F.stack(
-            F.lit(2), "label", "into", "count", F.lit(0).cast("long"),
-            "into", "label", F.lit(0).cast("long"), "count",
-        ).alias("label", "into", "from_users", "from_pages")
+    both_ways = materialize(links, "community-links").selectExpr(
+        "stack(2, label, other, count, 0L, other, label, 0L, count) "
+        "AS (label, other, from_users, from_pages)"
     )
     volumes = both_ways.groupBy("label").agg(
         F.sum("from_users").alias("user_ends"), F.sum("from_pages").alias("page_ends")
     )
-    by_chance = F.expr("1d * user_ends * into_page_ends + 1d * page_ends * into_user_ends")
-    is_smaller = F.expr(
-        "array(user_ends + page_ends, label) < array(into_user_ends + into_page_ends, `into`)"
-    )
+    by_chance = F.expr("1d * user_ends * other_page_ends + 1d * page_ends * other_user_ends")
     gains = (
-        both_ways.groupBy("label", "into")
+        both_ways.groupBy("label", "other")
         .agg(F.sum(F.col("from_users") + F.col("from_pages")).alias("links"))
         .join(volumes, "label")
-        .join(volumes.toDF("into", "into_user_ends", "into_page_ends"), "into")
+        .join(volumes.toDF("other", "other_user_ends", "other_page_ends"), "other")
         .withColumn("gain", F.col("links") - by_chance / edge_count)
-        .where(is_smaller & (F.col("gain") > 0))
+        .where("array(user_ends + page_ends, label) < array(other_user_ends + other_page_ends, other)")
+        .where("gain > 0")
     )
-    wishes = first_per_key(gains, ["label"], [F.desc("gain"), "into"]).select("label", "into")
+    wishes = first_per_key(gains, ["label"], [F.desc("gain"), "other"]).select("label", "other")
     wishes = materialize(wishes, "community-merges")
     # A community that others join stays where it is, or they would end up with strangers.
-    return wishes.join(wishes.select(F.col("into").alias("label")).distinct(), "label", "left_anti")
+    return wishes.join(wishes.select(F.col("other").alias("label")).distinct(), "label", "left_anti")

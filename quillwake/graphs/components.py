@@ -1,49 +1,78 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor 2020)."""
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.session import materialize
 
+# About a million edges, which is all that a task holds in memory at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `leader` for the ends of the edges (`a`, `b`) that join two different nodes.
 
     All nodes of a component have the same leader, which is one of them. In each pass every node
     merges into whichever of itself and its neighbours has the lowest hash. That shrinks any graph,
-    long chains too, by a constant factor, so the passes grow with the logarithm of its size.
+    long chains too, by a constant factor, so the passes grow with the logarithm of its size. Before
+    each pass, tasks shorten the paths among the edges that they happen to hold, which saves most.
     """
-    edges = materialize(_simple(edges), "edges")
     merges = []
-    while not edges.isEmpty():
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        merges.append(merge)
-        for end in ("a", "b"):
-            leaders = merge.withColumnRenamed("node", end)
-            edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simple(edges), "edges")
-
-    final = edges.select(F.col("a").alias("node"), F.col("b").alias("leader")).limit(0)
+    while not (stars := materialize(_local_stars(edges, seed=len(merges)), "stars")).isEmpty():
+        merge = (
+            stars.select("leader", "hash", F.explode(F.array("node", "leader")).alias("node"))
+            .groupBy("node")
+            .agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
+        )
+        merges.append(materialize(merge, "merges"))
+        edges = (
+            stars.join(merges[-1].toDF("leader", "a"), "leader")
+            .join(merges[-1].toDF("node", "b"), "node")
+            .select("a", "b")
+            .distinct()
+        )
+
+    final = stars.select("node", "leader").limit(0)
     for merge in reversed(merges):
-        onward = final.toDF("leader", "last_leader")
-        final = merge.join(onward, "leader", "left").select(
+        final = merge.join(final.toDF("leader", "last_leader"), "leader", "left").select(
             "node", F.coalesce("last_leader", "leader").alias("leader")
         )
     return final
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Fewer edges that connect the same nodes: each from a `node` to a `leader` of lower `hash`."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
+    hashed = edges.where(F.col("a") != F.col("b")).select("a", "b", *hashes)
+    return hashed.mapInArrow(_stars_per_chunk, f"node {node_type}, leader {node_type}, hash bigint")
+
+
+def _stars_per_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[numbers] = np.concatenate([batch[f"hash_{end}"] for end in "ab" for batch in chunk])
+
+        by_hash = np.argsort(hashes)
+        ranks = np.argsort(by_hash)
+        leaders = by_hash[_lowest_connected(len(nodes), *np.split(ranks[numbers], 2))[ranks]]
+        stars = {"node": nodes, "leader": nodes.take(leaders), "hash": hashes[leaders]}
+        yield pa.record_batch(stars).filter(leaders != np.arange(len(nodes)))
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    )
-    return (
-        edges.select(F.least(a, b).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lower")["leader"].alias("leader"))
-    )
+def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to size - 1, the lowest node that the edges connect each with."""
+    lowest = np.arange(size)
+    while (apart := lowest[a] != lowest[b]).any():
+        a, b = lowest[a[apart]], lowest[b[apart]]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+    return lowest

@@ -3,21 +3,35 @@
 import json
 import logging
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quillwake.files import Location
 from quillwake.functions.times import utc_date
 from quillwake.operators.comments import keyed_comments
+from quillwake.session import materialize
 from quillwake.sinks.overwrite import overwrite_dynamic
 from quillwake.tables import Table
 
 log = logging.getLogger(__name__)
 
+EVENT_DAY_MART = (
+    "title string, title_url string, formatted_timestamp timestamp, is_bot string, "
+    "count_comments int, event_day date, last_ts string"
+)
+
+_KEY = ["title", "title_url", "formatted_timestamp", "is_bot", "event_day"]
+_DAYS_PER_PASS = 16
+
+# The event days that each ingest day holds rows of.
+Holdings = dict[str, set[date]]
+
 
 def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> list[str]:
-    """Apply, oldest first, the ingest days that the mart lacks, and return them.
+    """Apply the ingest days that the mart lacks, one by one and oldest first, and return them.
 
     A day is applied once, so name the last complete one in `through` while the lake still grows.
 
@@ -25,43 +39,69 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     counted again, from just those ingest days that are known to hold their events. Such a load
     never reads the mart, so repeating it also repairs a write that was cut short.
     """
+    mart.ensure(StructType.fromDDL(EVENT_DAY_MART), ["event_day"])
+    progress = mart.location() / "_applied"
+    applied = _applied_days(progress)
+
     comments = (
         keyed_comments(lake.read())
         .where(F.col("formatted_timestamp").isNotNull())
         .withColumn("event_day", utc_date(F.col("formatted_timestamp")))
     )
-    progress = mart.ensure(_counts(comments).schema, ["event_day"]).location() / "_applied"
-    applied = _applied_days(progress)
-
     waiting = comments.where(~F.col("ts").isin(list(applied)))
     if through:
         waiting = waiting.where(F.col("ts") <= through)
     pending = _event_days_by_ingest_day(waiting)
 
-    for day, touched in sorted(pending.items()):
-        applied[day] = touched
-        holders = [other for other, event_days in applied.items() if event_days & touched]
-        affected = comments.where(F.col("ts").isin(holders) & F.col("event_day").isin(touched))
-        overwrite_dynamic(_counts(affected), mart, ["event_day"])
-        (progress / f"{day}.json").create_text(json.dumps(sorted(map(str, touched))))
-        log.info("Applied ingest day %s to %d event days of %s", day, len(touched), mart.name)
+    for days in batched(sorted(pending), _DAYS_PER_PASS):
+        counts = _counts_after_each(comments, applied, {day: pending[day] for day in days})
+        for day in days:
+            touched = applied[day] = pending[day]
+            rows = counts.where(F.col("event_day").isin(touched)).select(
+                *_KEY,
+                F.col(f"count_{day}").cast("int").alias("count_comments"),
+                F.col(f"last_{day}").cast("string").alias("last_ts"),
+            )
+            overwrite_dynamic(rows.where(F.col("last_ts").isNotNull()), mart, ["event_day"])
+            (progress / f"{day}.json").create_text(json.dumps(sorted(map(str, touched))))
+            log.info("Applied ingest day %s to %d event days of %s", day, len(touched), mart.name)
     return sorted(pending)
 
 
-def _counts(comments: DataFrame) -> DataFrame:
-    return comments.groupBy("title", "title_url", "formatted_timestamp", "is_bot", "event_day").agg(
-        F.count_distinct("comment").cast("int").alias("count_comments"),
-        F.max(F.col("ts").cast("int")).cast("string").alias("last_ts"),
+def _counts_after_each(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> DataFrame:
+    """Each affected key's `count_<day>` and `last_<day>` as they stand after each upcoming day.
+
+    A backlog is thus shuffled once, though most of its event days are rewritten several times.
+    """
+    touched = set().union(*upcoming.values())
+    holders = [day for day, event_days in (applied | upcoming).items() if event_days & touched]
+    affected = comments.where(F.col("ts").isin(holders) & F.col("event_day").isin(touched))
+
+    ts, is_applied = F.col("ts").cast("int"), F.col("ts").isin(list(applied))
+    last_seen = (
+        F.max(F.when(F.col("is_applied") | (F.col("ts") <= int(day)), F.col("ts"))).alias(day)
+        for day in upcoming
+    )
+    counts = (
+        affected.select(*_KEY, "comment", ts.alias("ts"), is_applied.alias("is_applied"))
+        .groupBy(*_KEY, "comment")
+        .agg(*last_seen)
+        .groupBy(*_KEY)
+        .agg(
+            *(F.max(day).alias(f"last_{day}") for day in upcoming),
+            *(F.expr(f"count(comment, `{day}`)").alias(f"count_{day}") for day in upcoming),
+        )
     )
+    return materialize(counts.sortWithinPartitions("event_day"), "event-day-counts")
 
 
-def _event_days_by_ingest_day(comments: DataFrame) -> dict[str, set[date]]:
+def _event_days_by_ingest_day(comments: DataFrame) -> Holdings:
     """The calendar bounds the size of this, however many rows there are."""
     days = comments.select("ts", "event_day").distinct().groupBy("ts")
     return {ts: set(found) for ts, found in days.agg(F.collect_list("event_day")).collect()}
 
 
-def _applied_days(progress: Location) -> dict[str, set[date]]:
+def _applied_days(progress: Location) -> Holdings:
     notes = {name: json.loads((progress / name).read_text()) for name in progress.glob("[0-9]*")}
     return {
         name.removesuffix(".json"): set(map(date.fromisoformat, event_days))

@@ -1,12 +1,12 @@
 """Kinds of accounts, such as passers-by, regulars and bots."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.functions.events import by_human, page_key
-from quillwake.session import cached, materialize
+from quillwake.models.clustering import fit_kmeans
+from quillwake.session import materialize
 
 _COUNTS = ["row_count", "page_count", "day_count"]
 
@@ -30,10 +30,8 @@ def editor_segments(lake: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     )
     users = materialize(users, "user-activity")
     features = array_to_vector(F.array(*map(F.log1p, _COUNTS), "bot_share")).alias("features")
-    with cached(users.groupBy(*_COUNTS, "bot_share").count().select(features, "count")) as points:
-        if points.isEmpty():
-            return users.withColumn("segment", F.lit(0))
-        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50)
-        models = [learner.setSeed(seed).fit(points) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(users.select("*", features)).drop("features")
+    points = users.groupBy(*_COUNTS, "bot_share").count().select(features, "count")
+    model = fit_kmeans(points, segments, attempts)
+    if model is None:
+        return users.withColumn("segment", F.lit(0))
+    return model.setPredictionCol("segment").transform(users.select("*", features)).drop("features")

@@ -6,13 +6,13 @@ list, so no language is favoured.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwake.functions.events import all_present, words
-from quillwake.session import cached, materialize
+from quillwake.models.clustering import fit_kmeans
+from quillwake.session import materialize
 
 OTHER = -1
 
@@ -61,8 +61,7 @@ def _with_topic(comments: DataFrame, vocabulary: list[str], topics: int) -> Data
     is_worded = F.size("words") > 0
 
     wordings = comments.groupBy("words").agg(F.sum("count").alias("count")).where(is_worded)
-    with cached(vectorizer.transform(wordings)) as points:
-        model = KMeans(k=topics, weightCol="count", maxIter=10, seed=0).fit(points)
+    model = fit_kmeans(vectorizer.transform(wordings), topics)
     terms = [_leading_terms(centre, vocabulary) for centre in model.clusterCenters()]
     return model.transform(vectorizer.transform(comments)).withColumns(
         {

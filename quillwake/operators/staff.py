@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quillwake.functions.csv import field_text, int64, raw_fields, well_quoted
 from quillwake.operators.columns import computed_once
 from quillwake.operators.quantiles import exact_quantiles
-from quillwake.schemas import STAFF_FIELDS
+from quillwake.schemas import STAFF, STAFF_FIELDS
 
 ROLE = ["job_title", "department"]
 
@@ -17,20 +17,20 @@ def parse_staff(lines: DataFrame) -> DataFrame:
     A bad line has the first of 'quoting', 'field_count' and 'salary' that applies. Headers and empty
     lines are neither good nor bad: their outcome is null.
     """
-    line, fields = F.col("line"), F.col("_fields")
-    values = {name: field_text(F.get(fields, index)) for index, name in enumerate(STAFF_FIELDS)}
-    salary_text = values["salary"]
-    values["salary"] = int64(salary_text)
+    line, raw, texts = F.col("line"), F.col("_raw"), F.col("_texts")
+    salary_text = F.get(texts, STAFF_FIELDS.index("salary"))
     outcome = (
         F.when((F.col("line_no") == 1) | (line == ""), None)
-        .when(~well_quoted(line, fields), "quoting")
-        .when(F.size(fields) != len(STAFF_FIELDS), "field_count")
-        .when(salary_text.isNotNull() & values["salary"].isNull(), "salary")
+        .when(~well_quoted(line, raw), "quoting")
+        .when(F.size(raw) != len(STAFF_FIELDS), "field_count")
+        .when(salary_text.isNotNull() & int64(salary_text).isNull(), "salary")
         .otherwise("ok")
     )
-    judged = computed_once(computed_once(lines, _fields=raw_fields(line)), outcome=outcome)
-    typed = {name: F.when(is_good(), value) for name, value in values.items()}
-    return judged.withColumns(typed).drop("_fields")
+    split = computed_once(lines, _raw=raw_fields(line))
+    judged = computed_once(split.withColumn("_texts", F.transform(raw, field_text)), outcome=outcome)
+    good_texts = F.when(is_good(), texts)
+    typed = (good_texts[at].cast(field.dataType).alias(field.name) for at, field in enumerate(STAFF))
+    return judged.select(*lines.columns, "outcome", *typed)
 
 
 def is_good() -> Column:
