@@ -24,7 +24,7 @@ class Location:
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same folder, or one lies inside the other."""
-        mine, theirs = f"{self.uri}/", f"{other.uri}/"
+        mine, theirs = (f"{location.uri.rstrip('/')}/" for location in (self, other))
         return mine.startswith(theirs) or theirs.startswith(mine)
 
     def glob(self, pattern: str) -> list[str]:

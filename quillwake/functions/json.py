@@ -76,9 +76,12 @@ def variant_json_type(value: Column) -> Column:
 
 
 def on_one_line(valid_json: Column) -> Column:
-    """Valid JSON without its line breaks and indentation. No string or number is respelled.
+    """Valid JSON without its line breaks and indentation. No number is respelled.
 
-    Raw line breaks can only stand between tokens, so no parsing is needed to find them.
+    Raw line breaks can only stand between tokens, and Unicode's other line separators only inside
+    strings, so no parsing is needed to drop the former and escape the latter.
     """
-    joined = F.regexp_replace(valid_json, r"[\r\n][ \t\r\n]*", "")
-    return F.btrim(joined, F.lit(" \t"))
+    line = F.btrim(F.regexp_replace(valid_json, r"[\r\n][ \t\r\n]*", ""), F.lit(" \t"))
+    for separator in "\x85\u2028\u2029":
+        line = F.replace(line, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    return line

@@ -1,5 +1,6 @@
 """Results as plain Python rows, with times as naive UTC, and their comparison."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -34,6 +35,18 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
+def standard_json(text: str | None) -> tuple[bool, object]:
+    """Whether Python finds the text to be standard JSON, and its value."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        return True, json.loads(text or "", parse_constant=refuse)
+    except ValueError:
+        return False, None
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table that the dataset has."""
     connection = duckdb.connect()

@@ -11,21 +11,11 @@ from quillwake.operators.changes import flatten_changes, parse_changes, with_eve
 from quillwake.reports.topic import schema_drift
 from quillwake.schemas import LAKE, TOPIC_RECORD
 from tests.support.build import frame, record
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of, standard_json
 
 SOUND = '{"id": 12, "meta": {"id": "a\\u00e9\\n", "x": [1.5e3, null]}, "title": "T", "z": [{}, true]}'
 
 
-def standard_json(text):
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        return True, json.loads(text, parse_constant=refuse)
-    except ValueError:
-        return False, None
-
-
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(0)
