@@ -38,7 +38,7 @@ def command(function: Callable[..., int | None]) -> Callable[..., int | None]:
 def feed_to_topic(
     spark: SparkSession,
     lines: str,
-    runs: DataFrame,
+    runs: Callable[[], DataFrame],
     topic: Topic,
     status: Table,
     checkpoint: str,
@@ -96,7 +96,7 @@ def topic_to_mart(
 def feed_to_mart(
     spark: SparkSession,
     lines: str,
-    runs: DataFrame,
+    runs: Callable[[], DataFrame],
     topic: Topic,
     status: Table,
     lake: Table,
@@ -124,7 +124,7 @@ def rebuild_mart(lake: Table, mart: Mart, grain: Grain = Grain.DAY) -> None:
 
 
 @command
-def merge_late_events(lake: Table, target: Table, through: str | None = None) -> None:
+def merge_late_events(lake: Table, target: Table, through: str) -> None:
     """Apply new ingest days to a mart by event day."""
     event_day_mart.merge_late_events(lake, target, through)
 

@@ -97,7 +97,7 @@ OPTIONS = {
     "lines": Option("folder of captured feed lines", metavar="FOLDER"),
     "runs": Option(
         "folder of the feed readers' runs",
-        lambda spark, path: spark.read.schema(FEED_RUN).parquet(path),
+        lambda spark, path: lambda: spark.read.schema(FEED_RUN).parquet(path),
         metavar="FOLDER",
     ),
     "look_back": Option(
@@ -128,7 +128,7 @@ OPTIONS = {
     ),
     "period": Option("the partition to replace, such as the day 20250109"),
     "days": Option("ingest days (default: all)", nargs="+", metavar="yyyyMMdd"),
-    "through": Option("the last complete ingest day (default: all)", metavar="yyyyMMdd"),
+    "through": Option("the last complete ingest day", metavar="yyyyMMdd"),
     "target": _table_option("the table to write"),
     "status": _table_option("the table of each feed's cursor or failure"),
     "quarantine": _table_option("the table of rejected input"),

@@ -3,6 +3,8 @@
 Spark stops reading after the first value, so `{} and more` passes as an object. These functions
 parse the text as the first element of an array whose second element is a guard. The guard is found
 in its place only if the text was exactly one value.
+
+As the standard allows, nesting is limited: to just under 1,000 levels.
 """
 
 import secrets
@@ -17,6 +19,8 @@ _FAULT = "fault"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _FAULT,
 }
 

@@ -55,6 +55,11 @@ def floor_to(seconds: Column, span: int) -> Column:
     return F.floor(seconds / span) * span
 
 
+def start_of(moment: Column, span: int) -> Column:
+    """A timestamp rounded down to a multiple of `span` seconds."""
+    return F.timestamp_seconds(floor_to(F.unix_seconds(moment), span))
+
+
 def epoch_date(seconds: Column) -> Column:
     """The date of an epoch second."""
     return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))

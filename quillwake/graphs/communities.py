@@ -9,6 +9,7 @@ result doesn't depend on partitioning.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import first_per_key
 from quillwake.session import materialize
 
@@ -17,7 +18,8 @@ def user_communities(edges: DataFrame, passes: int = 3) -> DataFrame:
     """`user` and a numeric `label` from distinct rows of `user, page`."""
     counted = edges
     for side in ("user", "page"):
-        counted = counted.join(edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        counted = lookup(counted, degrees, [side])
     edges = materialize(counted, "edges")
     edge_count = edges.count()
 
@@ -46,7 +48,7 @@ def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, edge_count: int)
     volumes = fixed.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
     by_chance = F.col(f"{side}_degree") * (F.col("volume") / edge_count)
     choices = (
-        edges.join(fixed.select(other, "label").join(volumes, "label"), other)
+        edges.join(lookup(fixed.select(other, "label"), volumes, ["label"]), other)
         .groupBy(side, f"{side}_degree", "label", "volume")
         .agg((F.count("*") - by_chance).alias("gain"))
     )
@@ -68,15 +70,17 @@ def _best_merges(edges: DataFrame, users: DataFrame, pages: DataFrame, edge_coun
     volumes = both_ways.groupBy("label").agg(
         F.sum("from_users").alias("user_ends"), F.sum("from_pages").alias("page_ends")
     )
+    pairs = both_ways.groupBy("label", "other").agg(
+        F.sum(F.col("from_users") + F.col("from_pages")).alias("links")
+    )
+    other_volumes = volumes.toDF("other", "other_user_ends", "other_page_ends")
     by_chance = F.expr("1d * user_ends * other_page_ends + 1d * page_ends * other_user_ends")
+    size = F.array(F.expr("user_ends + page_ends"), "label")
+    other_size = F.array(F.expr("other_user_ends + other_page_ends"), "other")
     gains = (
-        both_ways.groupBy("label", "other")
-        .agg(F.sum(F.col("from_users") + F.col("from_pages")).alias("links"))
-        .join(volumes, "label")
-        .join(volumes.toDF("other", "other_user_ends", "other_page_ends"), "other")
+        lookup(lookup(pairs, volumes, ["label"]), other_volumes, ["other"])
         .withColumn("gain", F.col("links") - by_chance / edge_count)
-        .where("array(user_ends + page_ends, label) < array(other_user_ends + other_page_ends, other)")
-        .where("gain > 0")
+        .where((size < other_size) & (F.col("gain") > 0))
     )
     wishes = first_per_key(gains, ["label"], [F.desc("gain"), "other"]).select("label", "other")
     wishes = materialize(wishes, "community-merges")

@@ -9,6 +9,7 @@ amount is linear in the previous scores, which turns an iteration into one spars
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.operators.joins import lookup
 from quillwake.session import materialize
 
 _PRODUCTS_PER_PASS = 7
@@ -53,17 +54,15 @@ def _transitions(edges: DataFrame, nodes: DataFrame, pools: DataFrame, damping:
     """The share `weight` of a `source`'s score that a `target` has after one iteration."""
     unlinked = F.when(F.col("links_out") == 0, 1.0).otherwise(1 - damping).alias("unlinked")
     target = F.col("id").alias("target")
+    pooled = lookup(nodes, pools, ["graph"])
     by_link = (
         edges.join(nodes.toDF("graph", "source", "source_links", "source_id"), ["graph", "source"])
-        .join(nodes.withColumnRenamed("node", "target"), ["graph", "target"])
-        .join(pools, "graph")
+        .join(pooled.withColumnRenamed("node", "target"), ["graph", "target"])
         .withColumn("weight", damping / F.col("source_links"))
         .select("pool", F.col("source_id").alias("source"), target, "weight", unlinked)
     )
-    from_pool = (
-        nodes.join(pools, "graph")
-        .withColumn("weight", 1 / F.col("size"))
-        .select("pool", F.col("pool").alias("source"), target, "weight", unlinked)
+    from_pool = pooled.withColumn("weight", 1 / F.col("size")).select(
+        "pool", F.col("pool").alias("source"), target, "weight", unlinked
     )
     # Whatever reaches a node also adds to the pool the part that this node won't pass on by links.
     to_node = F.struct("target", "weight")

@@ -4,8 +4,9 @@ import json
 import logging
 from datetime import date
 from itertools import batched
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,45 +55,52 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     pending = _event_days_by_ingest_day(waiting)
 
     for days in batched(sorted(pending), _DAYS_PER_PASS):
-        counts = _counts_after_each(comments, applied, {day: pending[day] for day in days})
-        for day in days:
-            touched = applied[day] = pending[day]
-            rows = counts.where(F.col("event_day").isin(touched)).select(
-                *_KEY,
-                F.col(f"count_{day}").cast("int").alias("count_comments"),
-                F.col(f"last_{day}").cast("string").alias("last_ts"),
-            )
-            overwrite_dynamic(rows.where(F.col("last_ts").isNotNull()), mart, ["event_day"])
-            (progress / f"{day}.json").create_text(json.dumps(sorted(map(str, touched))))
-            log.info("Applied ingest day %s to %d event days of %s", day, len(touched), mart.name)
+        for day, rows in _loads(comments, applied, {day: pending[day] for day in days}):
+            overwrite_dynamic(rows, mart, ["event_day"])
+            applied[day] = pending[day]
+            note = json.dumps(sorted(map(str, pending[day])))
+            (progress / f"ts={quote(day, safe='')}").create_text(note)
+            log.info("Applied ingest day %s to %s", day, mart.name)
     return sorted(pending)
 
 
-def _counts_after_each(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> DataFrame:
-    """Each affected key's `count_<day>` and `last_<day>` as they stand after each upcoming day.
+def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[tuple[str, DataFrame]]:
+    """Each upcoming day with the mart rows of the event days it touches, as they stand after it.
 
-    A backlog is thus shuffled once, though most of its event days are rewritten several times.
+    One aggregation has a column for each day's counts. A backlog is thus shuffled once, though most
+    of its event days are rewritten several times.
     """
     touched = set().union(*upcoming.values())
-    holders = [day for day, event_days in (applied | upcoming).items() if event_days & touched]
-    affected = comments.where(F.col("ts").isin(holders) & F.col("event_day").isin(touched))
+    holders = sorted(day for day, held in (applied | upcoming).items() if held & touched)
+    ts, event_day = F.col("ts"), F.col("event_day")
 
-    ts, is_applied = F.col("ts").cast("int"), F.col("ts").isin(list(applied))
-    last_seen = (
-        F.max(F.when(F.col("is_applied") | (F.col("ts") <= int(day)), F.col("ts"))).alias(day)
-        for day in upcoming
+    # An ingest day is carried as its position among the holders, since numbers aggregate faster.
+    positions = {day: holders.index(day) + 1 for day in upcoming}
+    arrivals = comments.where(ts.isin(holders) & event_day.isin(touched)).withColumns(
+        {"arrival": F.array_position(F.lit(holders), ts), "applied": ts.isin(list(applied))}
     )
+
+    def for_each_day(template: str) -> list[Column]:
+        return [F.expr(template.format(n=position)) for position in positions.values()]
+
     counts = (
-        affected.select(*_KEY, "comment", ts.alias("ts"), is_applied.alias("is_applied"))
-        .groupBy(*_KEY, "comment")
-        .agg(*last_seen)
+        arrivals.groupBy(*_KEY, "comment")
+        .agg(*for_each_day("max(if(applied OR arrival <= {n}, arrival, NULL)) AS last_{n}"))
         .groupBy(*_KEY)
         .agg(
-            *(F.max(day).alias(f"last_{day}") for day in upcoming),
-            *(F.expr(f"count(comment, `{day}`)").alias(f"count_{day}") for day in upcoming),
+            *for_each_day("max(last_{n}) AS last_{n}"),
+            *for_each_day("count(comment, last_{n}) AS count_{n}"),
         )
     )
-    return materialize(counts.sortWithinPartitions("event_day"), "event-day-counts")
+    counts = materialize(counts.sortWithinPartitions("event_day"), "event-day-counts")
+
+    def after(day: str) -> DataFrame:
+        count, last = (F.col(f"{name}_{positions[day]}").cast("int") for name in ("count", "last"))
+        return counts.where(event_day.isin(upcoming[day]) & last.isNotNull()).select(
+            *_KEY, count.alias("count_comments"), F.element_at(F.lit(holders), last).alias("last_ts")
+        )
+
+    return [(day, after(day)) for day in upcoming]
 
 
 def _event_days_by_ingest_day(comments: DataFrame) -> Holdings:
@@ -102,8 +110,8 @@ def _event_days_by_ingest_day(comments: DataFrame) -> Holdings:
 
 
 def _applied_days(progress: Location) -> Holdings:
-    notes = {name: json.loads((progress / name).read_text()) for name in progress.glob("[0-9]*")}
+    notes = {name: json.loads((progress / name).read_text()) for name in progress.glob("ts=*")}
     return {
-        name.removesuffix(".json"): set(map(date.fromisoformat, event_days))
+        unquote(name.removeprefix("ts=")): set(map(date.fromisoformat, event_days))
         for name, event_days in notes.items()
     }

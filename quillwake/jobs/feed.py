@@ -1,23 +1,22 @@
 """Batch filters over a captured feed that also report what was wrong with it."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.findings import warn_about
 from quillwake.operators import payloads
+from quillwake.operators.joins import lookup
 from quillwake.operators.payloads import EVENT_COLUMNS, LOOK_BACK
 from quillwake.sinks.overwrite import overwrite_table
 from quillwake.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 def fresh_events(lines: DataFrame, runs: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Every event that is fresh for its run. The number of invalid payloads is logged."""
-    invalid = payloads.invalid_payloads(lines).join(runs, "feed", "left_semi").count()
-    log.log(logging.WARNING if invalid else logging.INFO, "%d payloads are invalid", invalid)
+    invalid = lookup(payloads.invalid_payloads(lines), runs, ["feed"], "left_semi")
+    warn_about(invalid.drop("payload"), "Invalid payloads", "the query feed_payload_audit")
     return payloads.freshness_filter(lines, payloads.first_thresholds(runs, look_back))
 
 
@@ -30,6 +29,6 @@ def take_while_fresh(
     """
     thresholds = payloads.first_thresholds(runs, look_back)
     overwrite_table(payloads.connection_cuts(lines, thresholds), cuts)
-    if broken := cuts.read().where(F.col("reason") == "invalid").count():
-        log.warning("%d connections ended at an invalid payload; see %s", broken, cuts.name)
+    broken = cuts.read().where(F.col("reason") == "invalid").drop("reason")
+    warn_about(broken, "Connections ended by an invalid payload", cuts.name)
     return payloads.events_before(lines, cuts.read()).select(*EVENT_COLUMNS)

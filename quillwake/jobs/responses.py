@@ -1,21 +1,17 @@
 """Archiving saved HTTP responses."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.findings import warn_about
 from quillwake.operators.documents import json_documents
 from quillwake.sinks.archive import json_sink, read_archive
 
-log = logging.getLogger(__name__)
-
 
 def responses_to_archive(responses: DataFrame, target: str) -> DataFrame:
     """Replace the archive in `target` with the valid bodies, and return the rejected `doc_id`s."""
     json_sink(json_documents(responses), target)
     archive = read_archive(responses.sparkSession, target)
     rejected = archive.where(~F.col("stored")).select("doc_id")
-    if count := rejected.count():
-        log.warning("%d responses are not JSON; see %s/stored=false", count, target)
+    warn_about(rejected, "Responses that are not JSON", f"{target}/stored=false")
     return rejected

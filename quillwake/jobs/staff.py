@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwake.operators.joins import join_nulls_equal
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import first_per_key
 from quillwake.operators.staff import (
     ROLE,
@@ -136,7 +136,7 @@ def salary_trend(totals: Table) -> DataFrame:
         F.col("sum_salary").cast("decimal(20,0)").alias("sum_before"),
     )
     change = checked_int64(F.col("sum_salary") - F.col("sum_before")).alias("salary_change")
-    compared = join_nulls_equal(current, previous, ["export_date", *ROLE], "left")
+    compared = lookup(current, previous, ["export_date", *ROLE], "left")
     return compared.select("export_date", *ROLE, "headcount", "sum_salary", change)
 
 

@@ -9,6 +9,7 @@ pages are ever paired up, so the work grows with the number of edits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import top_per_group, with_running
 from quillwake.reports.networks import edited_pages
 from quillwake.session import materialize
@@ -63,14 +64,10 @@ def _favourites(edits: DataFrame, members: DataFrame) -> DataFrame:
     sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
     # Whole billionths add up to the same sum in any order, so ties always fall the same way.
     appeal = F.floor(1e9 * F.col("count") / (F.col("members") + _PRIOR_MEMBERS))
-    return (
-        with_running(fans, ["circle"], order, block, "ahead", F.sum, F.lit(1))
-        .withColumn("rank", F.coalesce("ahead", F.lit(0)) + 1)
-        .join(sizes, "circle")
-        .select(
-            "circle", _shelf(F.col("rank")).alias("shelf"), "rank", "page", "hash", appeal.alias("appeal")
-        )
-    )
+    ranked = with_running(fans, ["circle"], order, block, "ahead", F.sum, F.lit(1))
+    rank = F.coalesce("ahead", F.lit(0)) + 1
+    described = {"rank": rank, "shelf": _shelf(rank), "appeal": appeal}
+    return lookup(ranked, sizes, ["circle"]).withColumns(described)
 
 
 def _shelf(rank: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.operators.joins import lookup
 from quillwake.session import materialize
 
 # What an effect depends on, and the number of lines at which half of it is believed.
@@ -34,7 +35,7 @@ def with_expected_salary(staff: DataFrame, is_training: Column) -> DataFrame:
         effect = F.percentile_approx(F.col("target") - F.col("fitted"), 0.5)
         effects = rows.groupBy(*keys).agg((effect * lines / (lines + prior_lines)).alias("effect"))
         rows = (
-            rows.join(materialize(effects, "salary-effects"), keys)
+            lookup(rows, materialize(effects, "salary-effects"), keys)
             .withColumn("fitted", F.col("fitted") + F.coalesce("effect", F.lit(0.0)))
             .drop("effect")
         )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import counter_block, earlier_rows
 from quillwake.operators.payloads import events_before, payload_of, with_event_time
 
@@ -87,7 +88,7 @@ def accepted_events(
 def _unread(lines: DataFrame, resume_from: DataFrame) -> DataFrame:
     read = F.struct("conn", F.col("last_seq").alias("seq")).alias("_read")
     return (
-        lines.join(resume_from.select("feed", read), "feed", "left")
+        lookup(lines, resume_from.select("feed", read), ["feed"], "left")
         .where(F.col("_read").isNull() | (F.struct("conn", "seq") > F.col("_read")))
         .drop("_read")
     )

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""A join that stays parallel when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or outer equi-join where null matches null. Each key appears once in the result."""
-    twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
-    merged = {key: F.coalesce(key, twin) for key, twin in twins.items()}
-    return joined.withColumns(merged).drop(*twins.values())
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the other columns of `table` to the rows with the same keys. Null matches null.
+
+    Spark broadcasts a table that it knows to be small. Beyond that, adaptive execution splits a hot
+    key over many tasks, but not if the join shares its shuffle with an aggregation before or after
+    it. Joining on a struct of the keys gives the join a shuffle of its own.
+    """
+    key = F.struct(*keys)
+    keyed = table.withColumn("_key", key).drop(*keys)
+    return rows.join(keyed, key == F.col("_key"), how).drop("_key")

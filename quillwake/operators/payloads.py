@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from quillwake.operators.columns import computed_once, with_json_object
+from quillwake.operators.joins import lookup
 from quillwake.schemas import LINE_POSITION
 
 LOOK_BACK = timedelta(minutes=1)
+CONNECTION_KEY = ["feed", "conn"]
 EVENT_COLUMNS = [*LINE_POSITION, "event_time", "value"]
 
 _PREFIX = "data: "
@@ -71,7 +73,7 @@ def first_thresholds(runs: DataFrame, look_back: timedelta = LOOK_BACK) -> DataF
 
 def judged_payloads(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The payloads of the feeds that have a threshold; `fresh` marks valid ones not before it."""
-    timed = with_event_time(sse_payloads(lines)).join(thresholds, "feed")
+    timed = lookup(with_event_time(sse_payloads(lines)), thresholds, ["feed"])
     fresh = F.col("event_time").isNotNull() & (F.col("event_time") >= F.col("threshold"))
     return timed.withColumn("fresh", fresh)
 
@@ -93,7 +95,7 @@ def connection_cuts(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
     reason = F.when(F.min(invalid_seq) == F.min(unfit_seq), "invalid")
     return (
         judged_payloads(lines, thresholds)
-        .groupBy("feed", "conn")
+        .groupBy(*CONNECTION_KEY)
         .agg(
             F.min(unfit_seq).alias("cut_seq"),
             reason.when(F.min(unfit_seq).isNotNull(), "stale").alias("reason"),
@@ -103,10 +105,11 @@ def connection_cuts(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def events_before(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     """The payloads of the listed connections that precede `cut_seq`, or all where that is null."""
-    kept = (
-        sse_payloads(lines)
-        .join(cuts.select("feed", "conn", "cut_seq"), ["feed", "conn"])
-        .where(F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq")))
-        .drop("cut_seq")
-    )
+    listed = lookup(sse_payloads(lines), cuts.select(*CONNECTION_KEY, "cut_seq"), CONNECTION_KEY)
+    kept = listed.where(before_cut()).drop("cut_seq")
     return without_recaptures(with_event_time(kept).drop("reason"))
+
+
+def before_cut() -> Column:
+    """Whether a payload precedes its connection's `cut_seq`, if there is one."""
+    return F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq"))

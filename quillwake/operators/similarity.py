@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import with_running
 from quillwake.session import materialize
 
@@ -101,7 +102,7 @@ def _ranked_members(members: DataFrame, min_shared: int) -> DataFrame:
     block = F.struct(-F.col("holders"), F.shiftright("item", 16))
     counted = with_running(shareable, ["owner"], order, block, "commoner", F.sum, F.lit(1))
     remaining = F.coalesce("commoner", F.lit(0)) + 1
-    return counted.withColumn("remaining", remaining).drop("commoner").join(sets, "owner")
+    return lookup(counted.withColumn("remaining", remaining).drop("commoner"), sets, ["owner"])
 
 
 def _ceil_times(count: Column, share: Fraction) -> Column:

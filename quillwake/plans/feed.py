@@ -20,7 +20,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(Table.scratch(spark, "topic"))
     start_feed_to_topic(
         stream_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "feed_runs"),
+        lambda: read_table(spark, data_dir, "feed_runs"),
         topic,
         Table.scratch(spark, "feed_status"),
         StreamRun.scratch(spark),
@@ -36,7 +36,7 @@ def feed_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = ParquetMart(Table.scratch(spark, "mart"))
     run_feed_to_mart(
         stream_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "feed_runs"),
+        lambda: read_table(spark, data_dir, "feed_runs"),
         FolderTopic(Table.scratch(spark, "topic")),
         Table.scratch(spark, "feed_status"),
         Table.scratch(spark, "lake"),

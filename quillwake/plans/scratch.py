@@ -1,12 +1,11 @@
 """A dataset's lake and mart as catalog tables, for the jobs that work on tables."""
 
-from dataclasses import replace
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwake.functions.times import Grain
-from quillwake.schemas import LAKE
 from quillwake.sinks.marts import ParquetMart
 from quillwake.sinks.overwrite import overwrite_table
 from quillwake.sources.dataset import read_table, table_path
@@ -15,8 +14,9 @@ from quillwake.tables import Table
 
 def lake_in_place(spark: SparkSession, data_dir: str) -> Table:
     """The dataset's own lake files under a table name. Only for jobs that read the lake."""
-    named = Table.scratch(spark, "lake")
-    return replace(named, path=table_path(data_dir, "lake_changes")).ensure(LAKE)
+    name = f"lake_{uuid.uuid4().hex}"
+    read_table(spark, data_dir, "lake_changes").createTempView(name)
+    return Table(spark, name, table_path(data_dir, "lake_changes"))
 
 
 def lake_copy(changes: DataFrame) -> Table:

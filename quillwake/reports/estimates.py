@@ -9,8 +9,8 @@ from quillwake.operators.changes import with_event_fields
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _HLL_BITS = 14
-# The reciprocal of the error in a quantile's rank.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size misses a quantile's rank by under 0.1%, and keeps 64-bit values exact.
+_KLL_SIZE = 4_096
 # With this many counters, a frequent item's count is off by under 0.04% of all rows.
 _COUNTERS = 10_000
 
@@ -51,11 +51,10 @@ def edit_size_quantiles(records: DataFrame) -> DataFrame:
         .withColumn("size", size)
         .where(all_present("wiki", "size"))
         .groupBy("wiki", bot_flag(F.col("bot")).alias("is_bot"))
-        .agg(
-            F.count("*").alias("edits"),
-            F.percentile_approx("size", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("sizes"),
+        .agg(F.count("*").alias("edits"), F.kll_sketch_agg_bigint("size", _KLL_SIZE).alias("sizes"))
+        .withColumns(
+            {f"p{p}": F.kll_sketch_get_quantile_bigint("sizes", F.lit(p / 100)) for p in (50, 90, 99)}
         )
-        .withColumns({name: F.col("sizes")[at] for at, name in enumerate(["p50", "p90", "p99"])})
         .drop("sizes")
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quillwake.functions.events import digest
 from quillwake.operators.gate import as_cuts, gate_connections
-from quillwake.operators.payloads import judged_payloads
+from quillwake.operators.joins import lookup
+from quillwake.operators.payloads import CONNECTION_KEY, before_cut, judged_payloads
 from quillwake.schemas import LINE_POSITION
 
 
@@ -20,13 +21,15 @@ def gate_loss(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
     A dropped text is lost unless the feed published the same text at another position.
     """
     cuts = as_cuts(gate_connections(lines, thresholds)).withColumn("reached", F.lit(True))
-    published = F.col("reached") & (F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq")))
-    texts = (
+    published = F.col("reached") & before_cut()
+    fresh = (
         judged_payloads(lines, thresholds)
         .where("fresh")
         .select(*LINE_POSITION, digest(F.col("value")).alias("text"))
         .distinct()
-        .join(cuts, ["feed", "conn"], "left")
+    )
+    texts = (
+        lookup(fresh, cuts, CONNECTION_KEY, "left")
         .groupBy("feed", "text")
         .agg(F.count("*").alias("fresh"), F.count_if(published).alias("published"))
     )

@@ -11,6 +11,7 @@ from quillwake.graphs.components import connected_components
 from quillwake.graphs.forests import roots_and_depths
 from quillwake.graphs.pagerank import page_rank
 from quillwake.operators.changes import with_event_fields
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import first_per_key
 from quillwake.operators.similarity import similar_sets
 from quillwake.session import materialize
@@ -39,7 +40,7 @@ def editor_components(lake: DataFrame) -> DataFrame:
     edits = materialize(edited_pages(lake), "edited-pages")
     # Tying a page's editors to one of them connects as much as tying each to all.
     pages = edits.groupBy("wiki", "title").agg(F.min("user").alias("first_user"))
-    ties = edits.join(pages, ["wiki", "title"]).select("user", "first_user").toDF("a", "b")
+    ties = lookup(edits, pages, ["wiki", "title"]).select("user", "first_user").toDF("a", "b")
 
     leaders = connected_components(ties).withColumnRenamed("node", "user")
     users = (
@@ -54,7 +55,7 @@ def editor_components(lake: DataFrame) -> DataFrame:
         F.count("*").alias("group_users"),
         F.sum("pages").alias("group_pages"),
     )
-    return users.join(materialize(groups, "groups"), "leader").drop("leader", "pages")
+    return lookup(users, groups, ["leader"]).drop("leader", "pages")
 
 
 def editor_communities(lake: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def editor_communities(lake: DataFrame) -> DataFrame:
         .agg(F.min("user").alias("community"), F.count("*").alias("community_users"))
         .join(main_pages.toDF("label", "main_wiki", "main_title", "main_page_users"), "label")
     )
-    return labels.join(materialize(communities, "communities"), "label").drop("label")
+    return lookup(labels, communities, ["label"]).drop("label")
 
 
 def page_link_rank(lake: DataFrame, iterations: int = 20) -> DataFrame:

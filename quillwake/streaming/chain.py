@@ -1,5 +1,6 @@
 """The three change jobs in one go: feed to topic to lake to mart."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from quillwake.tables import Table
 
 def run_feed_to_mart(
     lines: DataFrame,
-    runs: DataFrame,
+    read_runs: Callable[[], DataFrame],
     topic: Topic,
     status: Table,
     lake: Table,
@@ -30,7 +31,7 @@ def run_feed_to_mart(
     interrupted, and takes up new lines.
     """
     publishing = StreamRun(f"{checkpoint}/publish")
-    start_feed_to_topic(lines, runs, topic, status, publishing, look_back).awaitTermination()
+    start_feed_to_topic(lines, read_runs, topic, status, publishing, look_back).awaitTermination()
 
     records = topic.subscribe(lines.sparkSession)
     ingesting = StreamRun(f"{checkpoint}/ingest")

@@ -29,10 +29,10 @@ def start_filter_hit_edits(
 
     def write_batch(batch: DataFrame, load: Load) -> None:
         # A redelivered hit finds all its edits again, so a batch alone tells which hits still wait.
-        with cached(batch.distinct()) as found:
-            hits = found.groupBy(*_HIT).agg((F.count("edit_id") > 0).alias("matched"))
-            waiting = hits.where(~F.col("matched")).drop("matched")
-            rows = found.where(all_present("edit_id")).unionByName(waiting, allowMissingColumns=True)
+        with cached(batch):
+            hits = batch.groupBy(*_HIT).agg((F.count("edit_id") > 0).alias("matched"))
+            found = batch.where(all_present("edit_id")).distinct()
+            rows = found.unionByName(hits.where(~F.col("matched")), allowMissingColumns=True)
             table.upsert(rows, load, deleted=hits.where("matched").to(pairs.schema))
 
     return run.start(pairs, write_batch)
@@ -43,30 +43,35 @@ def _pairs(records: DataFrame, max_wait: int) -> DataFrame:
 
     An outer join would announce it only once it had given up waiting.
     """
-    is_hit = (F.col("type") == "log") & F.col("log_params_filter").isNotNull()
+    kind, second, is_edit = F.col("type"), F.col("second"), F.col("is_edit")
     events = (
         timed_events(records, *_PLACE, "type", "meta.id", "log_params.filter")
-        .where((is_hit | (F.col("type") == "edit")) & all_present(*_PLACE, "meta_id", "event_time"))
-        .select(*_PLACE, "meta_id", F.unix_seconds("event_time").alias("at"), is_hit.alias("is_hit"))
+        .where((kind == "edit") | ((kind == "log") & all_present("log_params_filter")))
+        .where(all_present(*_PLACE, "meta_id", "event_time"))
+        .withColumns({"second": F.unix_seconds("event_time"), "is_edit": kind == "edit"})
+        .select(*_PLACE, "meta_id", "second", "is_edit")
     )
-    # The time slot is part of the join key, so a busy user's edits of one page don't pile up.
-    slot = F.floor(F.col("at") / max_wait)
-    hits = thin_out_copies(events.where("is_hit")).select(
+    # An edit is filed under its time slot, so that a hit never meets all that its user did to the
+    # page. A hit is filed under its own name, and looks there and in the two slots within reach.
+    slot = F.floor(second / max_wait)
+    own_slot, next_slot = slot.cast("string"), (slot + 1).cast("string")
+    own_name = F.concat_ws(" ", second, "meta_id")
+    filed = events.withColumn("file", F.when(is_edit, own_slot).otherwise(own_name))
+    hits = events.where(~is_edit).select(
         *_PLACE,
         F.col("meta_id").alias("hit_id"),
-        F.col("at").alias("hit_at"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        second.alias("hit_second"),
+        F.explode(F.array(own_name, own_slot, next_slot)).alias("file"),
     )
-    wait = F.col("at") - F.col("hit_at")
-    is_itself = (F.col("meta_id") == F.col("hit_id")) & (wait == 0)
-    is_edit = ~F.col("is_hit")
+    wait = second - F.col("hit_second")
     return (
-        hits.join(thin_out_copies(events).withColumn("slot", slot), [*_PLACE, "slot"])
-        .where(F.when(is_edit, wait.between(0, max_wait)).otherwise(is_itself))
+        thin_out_copies(hits)
+        .join(thin_out_copies(filed), [*_PLACE, "file"])
+        .where(wait.between(0, max_wait))
         .select(
             "hit_id",
             *_PLACE,
-            F.timestamp_seconds("hit_at").alias("hit_time"),
+            F.timestamp_seconds("hit_second").alias("hit_time"),
             F.when(is_edit, F.col("meta_id")).alias("edit_id"),
             F.when(is_edit, wait).alias("wait_seconds"),
         )

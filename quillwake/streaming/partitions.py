@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillwake.functions.times import MICROS
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import counter_block, with_running
 from quillwake.schemas import RECORD_POSITION
 from quillwake.session import cached
@@ -83,12 +84,13 @@ def _start_scan(
         if load == carried.last_load:
             return
         with cached(batch):
-            block = counter_block("offset")
-            scanned = (
-                with_running(batch, PARTITION, ["offset"], block, "in_batch", F.max, F.col("mark"))
-                .join(carried.read().withColumnRenamed("mark", "before_batch"), PARTITION, "left")
-                .withColumn("high_mark", F.greatest("in_batch", "before_batch"))
-            )
+            block, mark = counter_block("offset"), F.col("mark")
+            scanned = lookup(
+                with_running(batch, PARTITION, ["offset"], block, "in_batch", F.max, mark),
+                carried.read().withColumnRenamed("mark", "before_batch"),
+                PARTITION,
+                "left",
+            ).withColumn("high_mark", F.greatest("in_batch", "before_batch"))
             append_once(judge(scanned), output, load, partition_by)
             carried.upsert(batch.groupBy(*PARTITION).agg(F.max("mark").alias("mark")), load)
 

@@ -1,12 +1,13 @@
 """Feed to topic: publish the fresh events of captured feed lines."""
 
-import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quillwake.findings import warn_about
 from quillwake.operators.gate import CONNECTION, accepted_events, gate_connections
 from quillwake.operators.ordered import first_per_key
 from quillwake.operators.payloads import LOOK_BACK, first_thresholds
@@ -17,12 +18,10 @@ from quillwake.sinks.topic import Topic
 from quillwake.streaming.run import StreamRun
 from quillwake.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 def start_feed_to_topic(
     lines: DataFrame,
-    runs: DataFrame,
+    read_runs: Callable[[], DataFrame],
     topic: Topic,
     status: Table,
     run: StreamRun,
@@ -34,9 +33,9 @@ def start_feed_to_topic(
     restarts, and lists the failed feeds: their `conn` and `last_seq` point at the bad payload.
 
     Lines may be in any order within a micro-batch, but no line of a feed may come in a later batch
-    than a line that follows it. A feed must be in `runs` before its first line arrives.
+    than a line that follows it. The runs are read anew for each batch, and lines of a feed that has
+    no run by then are ignored.
     """
-    thresholds = first_thresholds(runs, look_back)
     feeds = KeyedTable(status, CONNECTION, ["feed"])
     topic.prepare()
 
@@ -45,9 +44,10 @@ def start_feed_to_topic(
         if load == feeds.last_load:
             return
         resume_from = None if feeds.is_new else feeds.read()
+        thresholds = first_thresholds(read_runs(), look_back)
         with cached(gate_connections(batch, thresholds, resume_from)) as connections:
-            if failed := connections.where(F.col("ending") == "failed").count():
-                log.warning("%d feeds failed at an invalid payload; see %s", failed, status.name)
+            failures = connections.where("ending = 'failed'").select("feed", "conn", "last_seq")
+            warn_about(failures, "Feeds that failed at an invalid payload", status.name)
             topic.publish(accepted_events(batch, connections, resume_from), load)
             feeds.upsert(first_per_key(connections, ["feed"], [F.desc("conn")]), load)
 

@@ -12,17 +12,8 @@ from quillwake.session import scratch_folder, settings
 from quillwake.sinks.append import Load
 from quillwake.tables import Table
 
-_STATE = "spark.sql.streaming.stateStore"
-# Used for whatever the session leaves unset. State lives on disk and not on the heap, and no sink
-# here has anything to gain from a micro-batch without data.
-_DEFAULTS = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -63,6 +54,21 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-        unset = {key: value for key, value in _DEFAULTS.items() if spark.conf.get(key, None) is None}
-        with settings(spark, unset):
+        with settings(spark, _missing_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits these streams, for the settings that the session leaves open."""
+    suitable = {
+        # State lives on disk and not on the heap, and a batch uploads only what it changed.
+        f"{_STORE}.providerClass": _ROCKSDB,
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # No result waits for a watermark, so a micro-batch without data would write nothing.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    if is_local(spark):
+        # Each partition opens its own state stores, and adaptive execution can't merge them.
+        suitable["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in suitable.items() if spark.conf.get(key, None) is None}

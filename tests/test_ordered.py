@@ -7,9 +7,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quillwake.operators.joins import join_nulls_equal
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import top_per_group, with_lags, with_running
 from quillwake.operators.quantiles import exact_quantiles
+from quillwake.session import settings
 from tests.support.build import frame
 from tests.support.compare import assert_rows
 
@@ -86,5 +87,19 @@ def test_quantiles_are_exact_over_the_whole_integer_range(spark):
 def test_null_keys_match_in_joins(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("x", 2)])
     right = frame(spark, "key string, b int", [(None, 3), ("y", 4)])
-    expected = [(None, 1, 3), ("x", 2, None), ("y", None, 4)]
-    assert_rows(join_nulls_equal(left, right, ["key"], "full"), expected)
+    assert_rows(lookup(left, right, ["key"], "left"), [(None, 1, 3), ("x", 2, None)])
+
+
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    totals = rows.groupBy("key").agg(F.count("*").alias("total"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, as_if_large):
+        joined = lookup(rows, totals, ["key"]).groupBy("key", "total").agg(F.max("id"))
+        assert len(joined.collect()) == 40_001
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

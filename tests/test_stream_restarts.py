@@ -1,7 +1,7 @@
 """Every stream gives its one-batch result when it is fed in parts and stopped at awkward moments."""
 
 import random
-from contextlib import suppress
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +11,7 @@ from quillwake.cli.options import LIVE_JOBS
 from quillwake.files import Location
 from quillwake.plans import feed, mart, responses, streams, topic
 from quillwake.plans.scratch import lake_copy, mart_copy, send_time
+from quillwake.plans.sql import EVENTS, moment
 from quillwake.schemas import RECORD_POSITION
 from quillwake.sinks.marts import ParquetMart
 from quillwake.sinks.topic import FolderTopic, published_events
@@ -19,7 +20,7 @@ from quillwake.streaming import chain, ingest, latest, publish
 from quillwake.streaming.run import StreamRun
 from tests.support import dirty
 from tests.support.build import deliver
-from tests.support.compare import assert_matches_sql, assert_rows, duck
+from tests.support.compare import assert_matches_sql, assert_rows, duck, rows_of
 
 PARTS = 3
 
@@ -70,7 +71,7 @@ def feed_in_parts(spark, data_dir, tmp_path, monkeypatch):
     return drive
 
 
-@pytest.mark.parametrize("job", LIVE_JOBS)
+@pytest.mark.parametrize("job", [job for job in LIVE_JOBS if job != "drop-redeliveries"])
 def test_live_tables(spark, data_dir, feed_in_parts, new_table, job):
     table = new_table()
     more = {"lake": read_table(spark, data_dir, "lake_changes")} if job == "new-editors" else {}
@@ -79,6 +80,15 @@ def test_live_tables(spark, data_dir, feed_in_parts, new_table, job):
     assert_matches_sql(table.read().select(*duck(data_dir).sql(sql).columns), sql, data_dir)
 
 
+def test_each_event_is_kept_once_as_one_of_its_copies(data_dir, feed_in_parts, new_table):
+    table, start = new_table(), LIVE_JOBS["drop-redeliveries"]
+    feed_in_parts(dirty.topic_records, lambda records, run: start(records, table, run))
+    events = f"SELECT meta_id, event_time FROM ({streams.STREAM_DROP_REDELIVERIES_SQL})"
+    assert_matches_sql(table.read().select("meta_id", "event_time"), events, data_dir)
+    copies = f"""SELECT meta_id, {moment("sec")}, wiki, title, "user", comment FROM {EVENTS}"""
+    assert set(rows_of(table.read())) <= set(duck(data_dir).sql(copies).fetchall())
+
+
 def test_topic_to_lake(data_dir, feed_in_parts, new_table):
     lake = new_table()
     feed_in_parts(
@@ -119,7 +129,7 @@ def test_feed_to_topic_also_with_lines_captured_again_later(spark, data_dir, fee
     target, status = FolderTopic(new_table()), new_table()
 
     def start(lines, run):
-        runs = read_table(spark, data_dir, "feed_runs")
+        runs = partial(read_table, spark, data_dir, "feed_runs")
         return publish.start_feed_to_topic(lines, runs, target, status, run)
 
     feed_in_parts(dirty.feed_lines, start)
@@ -139,12 +149,13 @@ def test_feed_to_mart(spark, data_dir, new_table, tmp_path, monkeypatch):
     stages = FolderTopic(new_table()), new_table(), new_table(), ParquetMart(new_table())
 
     def run():
-        lines, runs = stream_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_runs")
+        lines = stream_table(spark, data_dir, "feed_lines")
+        runs = partial(read_table, spark, data_dir, "feed_runs")
         chain.run_feed_to_mart(lines, runs, *stages, str(tmp_path / "checkpoint"))
 
     lines = dirty.feed_lines(random.Random(2))
     deliver(data_dir, "feed_lines", lines[:150])
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(ParquetMart, "overwrite_dynamic")
         run()
     deliver(data_dir, "feed_lines", lines[150:])
