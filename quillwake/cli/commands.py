@@ -47,7 +47,8 @@ def feed_to_topic(
     batch_size: int | None = None,
 ) -> None:
     """Publish the fresh events of captured feed lines."""
-    stream, run = folder_stream(spark, lines, FEED_LINE, batch_size), StreamRun(checkpoint, interval)
+    stream = folder_stream(spark, lines, FEED_LINE, batch_size)
+    run = StreamRun(checkpoint, interval)
     publish.start_feed_to_topic(stream, runs, topic, status, run, look_back).awaitTermination()
 
 
@@ -163,7 +164,9 @@ def csv_to_rollup(files: list[str], staging: Table, target: Table) -> int:
 
 
 @command
-def staff_quarantine(spark: SparkSession, files: list[str], staging: Table, quarantine: Table) -> None:
+def staff_quarantine(
+    spark: SparkSession, files: list[str], staging: Table, quarantine: Table
+) -> None:
     """Load the good lines of staff exports and set the bad ones aside."""
     staff.load_with_quarantine(read_export_files(spark, files), staging, quarantine)
 
@@ -197,7 +200,8 @@ def live_responses(
 ) -> None:
     """Keep each endpoint's newest valid response."""
     stream = folder_stream(spark, responses, API_RESPONSE, batch_size)
-    latest.start_latest_responses(stream, target, StreamRun(checkpoint, interval)).awaitTermination()
+    run = StreamRun(checkpoint, interval)
+    latest.start_latest_responses(stream, target, run).awaitTermination()
 
 
 @command

@@ -43,7 +43,7 @@ def all_present(*names: str) -> Column:
 
 
 def digest(value: Column) -> Column:
-    """SHA-256 of a whole value: 32 bytes that stand for it in shuffles and state. Null stays null."""
+    """SHA-256 of a whole value: 32 bytes that stand for it in shuffles and state, or null."""
     return F.unhex(F.sha2(value, 256))
 
 

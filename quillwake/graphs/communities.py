@@ -27,7 +27,8 @@ def user_communities(edges: DataFrame, passes: int = 3) -> DataFrame:
     for _ in range(passes):
         pages = materialize(_best_labels(edges, users, "page", edge_count), "labels")
         merges = _best_merges(edges, users, pages, edge_count)
-        pages = pages.join(merges, "label", "left").withColumn("label", F.coalesce("other", "label"))
+        pages = pages.join(merges, "label", "left")
+        pages = pages.withColumn("label", F.coalesce("other", "label"))
         users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
     return users.select("user", "label")
 
@@ -39,7 +40,8 @@ def _first_labels(edges: DataFrame) -> DataFrame:
     """
     editors = F.col("page_degree")
     draw = F.abs(F.xxhash64("page").cast("double")) * F.when(editors > 1, editors).otherwise(1e30)
-    return edges.groupBy("user", "user_degree").agg(F.min_by(F.xxhash64("page"), draw).alias("label"))
+    drawn = F.min_by(F.xxhash64("page"), draw).alias("label")
+    return edges.groupBy("user", "user_degree").agg(drawn)
 
 
 def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, edge_count: int) -> DataFrame:
@@ -55,7 +57,9 @@ def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, edge_count: int)
     return first_per_key(choices, [side], [F.desc("gain"), "label"]).drop("volume", "gain")
 
 
-def _best_merges(edges: DataFrame, users: DataFrame, pages: DataFrame, edge_count: int) -> DataFrame:
+def _best_merges(
+    edges: DataFrame, users: DataFrame, pages: DataFrame, edge_count: int
+) -> DataFrame:
     """`label` and `other`: the larger community whose union with it gains the most modularity."""
     links = (
         edges.join(users, "user")
@@ -85,4 +89,5 @@ def _best_merges(edges: DataFrame, users: DataFrame, pages: DataFrame, edge_coun
     wishes = first_per_key(gains, ["label"], [F.desc("gain"), "other"]).select("label", "other")
     wishes = materialize(wishes, "community-merges")
     # A community that others join stays where it is, or they would end up with strangers.
-    return wishes.join(wishes.select(F.col("other").alias("label")).distinct(), "label", "left_anti")
+    joined = wishes.select(F.col("other").alias("label")).distinct()
+    return wishes.join(joined, "label", "left_anti")

@@ -12,8 +12,8 @@ def roots_and_depths(parents: DataFrame) -> DataFrame:
     """`graph, node, root, depth` from one row of `graph, node, parent` per node.
 
     A parent is null or a node of the same graph, and there are no cycles. Every node points at an
-    ancestor and keeps adopting that ancestor's pointer, so each pass multiplies the distance that it
-    covers: a chain of a million nodes takes ten.
+    ancestor and keeps adopting that ancestor's pointer, so each pass multiplies the distance that
+    it covers: a chain of a million nodes takes ten.
     """
     at_root = F.col("parent").isNull()
     pointers = parents.select(

@@ -64,7 +64,9 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     return sorted(pending)
 
 
-def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[tuple[str, DataFrame]]:
+def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[
+    tuple[str, DataFrame]
+]:
     """Each upcoming day with the mart rows of the event days it touches, as they stand after it.
 
     One aggregation has a column for each day's counts. A backlog is thus shuffled once, though most
@@ -97,7 +99,9 @@ def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[t
     def after(day: str) -> DataFrame:
         count, last = (F.col(f"{name}_{positions[day]}").cast("int") for name in ("count", "last"))
         return counts.where(event_day.isin(upcoming[day]) & last.isNotNull()).select(
-            *_KEY, count.alias("count_comments"), F.element_at(F.lit(holders), last).alias("last_ts")
+            *_KEY, count.alias("count_comments"), F.element_at(F.lit(holders), last).alias(
+                "last_ts"
+            )
         )
 
     return [(day, after(day)) for day in upcoming]

@@ -65,7 +65,7 @@ def arrival_delays(refiled: DataFrame) -> DataFrame:
 
 
 def _copy_partitioned(rows: DataFrame, source: Table, target: Table, column: str) -> None:
-    if source.name == target.name or (target.path and target.location().overlaps(source.location())):
+    if source.name == target.name or target.location().overlaps(source.location()):
         raise ValueError(f"{target.name} would overwrite its own source, {source.name}")
     # Unlike a repartition, rebalancing splits a large day over many tasks.
     overwrite_table(rows.hint("rebalance", column), target, [column])

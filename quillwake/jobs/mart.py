@@ -13,7 +13,9 @@ from quillwake.sinks.marts import Mart
 from quillwake.tables import Table
 
 
-def partition_filter(lake: DataFrame, periods: Sequence[str], grain: Grain = Grain.DAY) -> DataFrame:
+def partition_filter(
+    lake: DataFrame, periods: Sequence[str], grain: Grain = Grain.DAY
+) -> DataFrame:
     """The lake rows whose ingest day starts in one of the periods. No other folder is read."""
     if grain is Grain.HOUR:
         periods = [period[:-2] for period in periods if period.endswith("00")]

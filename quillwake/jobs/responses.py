@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quillwake.findings import warn_about
 from quillwake.operators.documents import json_documents
-from quillwake.sinks.archive import json_sink, read_archive
+from quillwake.sinks.archive import REJECTED, json_sink, read_archive
 
 
 def responses_to_archive(responses: DataFrame, target: str) -> DataFrame:
@@ -13,5 +13,5 @@ def responses_to_archive(responses: DataFrame, target: str) -> DataFrame:
     json_sink(json_documents(responses), target)
     archive = read_archive(responses.sparkSession, target)
     rejected = archive.where(~F.col("stored")).select("doc_id")
-    warn_about(rejected, "Responses that are not JSON", f"{target}/stored=false")
+    warn_about(rejected, "Responses that are not JSON", f"{target}/{REJECTED}")
     return rejected

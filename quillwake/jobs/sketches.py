@@ -10,7 +10,9 @@ from quillwake.sinks.overwrite import overwrite_dynamic
 from quillwake.tables import Table
 
 
-def store_user_sketches(lake: DataFrame, sketches: Table, days: Sequence[str] | None = None) -> None:
+def store_user_sketches(
+    lake: DataFrame, sketches: Table, days: Sequence[str] | None = None
+) -> None:
     """Replace the sketches of the given ingest days, or of all. `rolling_users` reads the table."""
     changes = lake if days is None else partition_filter(lake, days)
     overwrite_dynamic(daily_user_sketches(changes), sketches, ["ts"])

@@ -4,7 +4,8 @@ All take the exports as `file_name, line_no, export_date, line`: see `read_expor
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,11 +20,12 @@ from quillwake.operators.staff import (
     checked_int64,
     good_rows,
     is_bad,
+    is_good,
     parse_staff,
     salary_totals,
     total_salary,
 )
-from quillwake.schemas import STAFF_FIELDS
+from quillwake.schemas import STAFF, STAFF_FIELDS
 from quillwake.session import cached
 from quillwake.sinks.append import Load
 from quillwake.sinks.keyed import KeyedTable
@@ -46,14 +48,17 @@ class Verdicts(NamedTuple):
     refused: dict[date, int]
 
 
-def judge_exports(lines: DataFrame) -> Verdicts:
-    """Check all exports in one pass, and log those that have to be refused."""
-    days = parse_staff(lines).groupBy("export_date").agg(F.count_if(is_bad()))
-    bad_lines = dict(sorted(days.collect()))
-    refused = {day: count for day, count in bad_lines.items() if count}
-    for day, count in refused.items():
-        log.warning("Refusing the staff export of %s: it has %d bad lines", day, count)
-    return Verdicts([day for day in bad_lines if day not in refused], refused)
+@contextmanager
+def judged_exports(lines: DataFrame, *columns: str) -> Iterator[tuple[Verdicts, DataFrame]]:
+    """Parse all exports once. Gives the verdicts, and `columns` of the accepted exports' staff."""
+    with cached(parse_staff(lines).select("export_date", "outcome", *columns)) as parsed:
+        bad_lines = dict(sorted(parsed.groupBy("export_date").agg(F.count_if(is_bad())).collect()))
+        refused = {day: count for day, count in bad_lines.items() if count}
+        for day, count in refused.items():
+            log.warning("Refusing the staff export of %s: it has %d bad lines", day, count)
+        accepted = [day for day in bad_lines if day not in refused]
+        staff = parsed.where(is_good() & F.col("export_date").isin(accepted))
+        yield Verdicts(accepted, refused), staff
 
 
 def csv_to_rollup(paths: Sequence[str], staging: Table, rollup: Table) -> Verdicts:
@@ -67,15 +72,14 @@ def load_exports(lines: DataFrame, staging: Table, rollup: Table) -> Verdicts:
     A refused export changes neither table. A total beyond 64 bits fails the job, and the earlier
     totals stay.
     """
-    verdicts = judge_exports(lines)
-    staff = good_rows(lines)
-    staging.ensure(staff.select(*STAFF_FIELDS).schema)
-    rollup.ensure(salary_totals(staff).schema)
-    for day in verdicts.accepted:
-        load_truncate(staff.where(F.col("export_date") == day).select(*STAFF_FIELDS), staging)
-        with cached(salary_totals(staging.read())) as totals:
-            log.info("The staff export of %s gives %d totals", day, totals.count())
-            overwrite_table(totals.hint("rebalance"), rollup)
+    with judged_exports(lines, *STAFF_FIELDS) as (verdicts, staff):
+        staging.ensure(STAFF)
+        rollup.ensure(salary_totals(staff).schema)
+        for day in verdicts.accepted:
+            load_truncate(staff.where(F.col("export_date") == day).select(*STAFF_FIELDS), staging)
+            with cached(salary_totals(staging.read())) as totals:
+                log.info("The staff export of %s gives %d totals", day, totals.count())
+                overwrite_table(totals.hint("rebalance"), rollup)
     return verdicts
 
 
@@ -98,24 +102,22 @@ def merge_history(lines: DataFrame, history: Table) -> Verdicts:
     table = KeyedTable(history, HISTORY, ["email", "valid_from"])
     if table.last_load:
         lines = lines.where(F.col("export_date") > date.fromordinal(table.last_load.number))
-    verdicts = judge_exports(lines)
-    staff = good_rows(lines).where(F.col("email").isNotNull())
-    last_line_first = [F.desc("file_name"), F.desc("line_no")]
-    for day in verdicts.accepted:
-        people = first_per_key(staff.where(F.col("export_date") == day), ["email"], last_line_first)
-        table.upsert(_history_changes(table.read(), people, day), Load("export", day.toordinal()))
+    position = ["file_name", "line_no"]
+    with judged_exports(lines, *position, "email", *ROLE, "salary") as (verdicts, staff):
+        for day in verdicts.accepted:
+            listed = staff.where((F.col("export_date") == day) & F.col("email").isNotNull())
+            people = first_per_key(listed, ["email"], [F.desc(name) for name in position])
+            changes = _history_changes(table.read(), people, day)
+            table.upsert(changes, Load("export", day.toordinal()))
     return verdicts
 
 
 def store_daily_totals(lines: DataFrame, totals: Table) -> Verdicts:
     """Replace the partitions of the accepted exports with their headcounts and salary totals."""
-    verdicts = judge_exports(lines)
-    rows = (
-        good_rows(lines.where(F.col("export_date").isin(verdicts.accepted)))
-        .groupBy("export_date", *ROLE)
-        .agg(F.count("*").alias("headcount"), total_salary())
-    )
-    overwrite_named(rows, totals, "export_date", [str(day) for day in verdicts.accepted])
+    with judged_exports(lines, *ROLE, "salary") as (verdicts, staff):
+        groups = staff.groupBy("export_date", *ROLE)
+        rows = groups.agg(F.count("*").alias("headcount"), total_salary())
+        overwrite_named(rows, totals, "export_date", [str(day) for day in verdicts.accepted])
     return verdicts
 
 
@@ -143,7 +145,8 @@ def salary_trend(totals: Table) -> DataFrame:
 def _history_changes(history: DataFrame, people: DataFrame, day: date) -> DataFrame:
     """The open rows that the export of `day` closes, and the rows that it opens."""
     post = F.struct(*ROLE, "salary")
-    before = history.where(F.col("valid_to").isNull()).select("email", "valid_from", post.alias("old"))
+    open_rows = history.where(F.col("valid_to").isNull())
+    before = open_rows.select("email", "valid_from", post.alias("old"))
     after = people.select("email", post.alias("new"))
     closed = F.struct("valid_from", F.lit(day).alias("valid_to"), F.col("old").alias("post"))
     opened = F.struct(

@@ -14,6 +14,7 @@ from quillwake.schemas import RECORD_POSITION
 from quillwake.session import materialize
 
 _FEATURES = 1 << 16
+_NUMBERS_AND_LINKS = r"[0-9]+|\[\[[^\[\]]*+\]\]"
 _IP_ADDRESS = r"\A([0-9.]+|[0-9A-Fa-f]*:[0-9A-Fa-f:]+)\z"
 
 
@@ -85,24 +86,21 @@ def _with_undone(edits: DataFrame) -> DataFrame:
 
 
 def _traits(**named: Column) -> Column:
-    """The comment's words, its whole wording and a `name=value` for each given column."""
+    """Hashes of the comment's words, of its whole wording and of each named value."""
     comment = F.col("comment")
-    named["wording"] = F.xxhash64(F.regexp_replace(comment, r"[0-9]+|\[\[[^\[\]]*+\]\]", "0"))
-    pairs = (F.concat_ws("", F.lit(f"{name}="), value.cast("string")) for name, value in named.items())
-    return F.concat(F.array(*pairs), words(F.coalesce(comment, F.lit(""))))
+    named["wording"] = F.regexp_replace(comment, _NUMBERS_AND_LINKS, "0")
+    values = F.array(*(F.hash(F.lit(name), value) for name, value in named.items()))
+    return F.concat(values, F.transform(words(F.coalesce(comment, F.lit(""))), lambda w: F.hash(w)))
 
 
 def _with_chance(rows: DataFrame, name: str, training: DataFrame, label: Column) -> DataFrame:
     """Replace `traits` with the chance of the label: 0.5 unless training shows both outcomes."""
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
-    examples = training.groupBy("traits", label.cast("double").alias("label")).count()
-    examples = materialize(examples, "examples")
+    examples = materialize(training.select("traits", label.cast("int").alias("label")), "examples")
     if examples.select("label").distinct().count() < 2:
         return rows.drop("traits").withColumn(name, F.lit(0.5))
 
-    learner = LogisticRegression(
-        weightCol="count", regParam=0.001, standardization=False, maxIter=20, tol=1e-4
-    )
+    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=20, tol=1e-4)
     scored = learner.fit(hashing.transform(examples)).transform(hashing.transform(rows))
     chance = vector_to_array("probability")[1].alias(name)
     return scored.select(*rows.drop("traits").columns, chance)

@@ -15,11 +15,13 @@ from quillwake.session import materialize
 _WEEKEND_PRIOR_ROWS = 2_000
 
 
-def volume_forecast(lake: DataFrame, first_day: date, last_day: date, days_ahead: int = 2) -> DataFrame:
+def volume_forecast(
+    lake: DataFrame, first_day: date, last_day: date, days_ahead: int = 2
+) -> DataFrame:
     """`predicted` and `actual` rows for each hour after the training days `first_day`..`last_day`.
 
-    A wiki's forecast is its mean plus a daily wave, fitted by least squares and damped by as much of
-    it as noise could explain. One weekend factor is shared by all wikis. Over whole days the fit
+    A wiki's forecast is its mean plus a daily wave, fitted by least squares and damped by as much
+    of it as noise could explain. One weekend factor is shared by all wikis. Over whole days the fit
     needs only sums, to which silent hours add nothing.
     """
     start, split = _first_hour(first_day), _first_hour(last_day) + 24

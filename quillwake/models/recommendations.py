@@ -1,9 +1,9 @@
 """Pages that an editor may want to work on next, by MinHash clustering (Das et al. 2007).
 
 Each user joins a few circles, one per hash function: that of their page with the lowest hash. The
-more pages two users share, the more circles they share. Every circle offers its favourite pages, and
-one more circle that holds everybody makes sure that there is always enough to offer. No users or
-pages are ever paired up, so the work grows with the number of edits.
+more pages two users share, the more circles they share. Every circle offers its favourite pages,
+and one more circle that holds everybody makes sure that there is always enough to offer. No users
+or pages are ever paired up, so the work grows with the number of edits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +47,9 @@ def page_recommendations(lake: DataFrame, limit: int = 5, hashes: int = 8) -> Da
 
 def _circle_members(edits: DataFrame, hashes: int) -> DataFrame:
     is_shared = F.col("editors") > 1
-    lowest = (F.min_by("hash", F.when(is_shared, F.xxhash64("hash", F.lit(n)))) for n in range(hashes))
+    lowest = (
+        F.min_by("hash", F.when(is_shared, F.xxhash64("hash", F.lit(n)))) for n in range(hashes)
+    )
     circles = F.array_distinct(F.array_compact(F.array(F.lit(_EVERYBODY), *lowest)))
     return (
         edits.groupBy("user")
@@ -71,5 +73,5 @@ def _favourites(edits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _shelf(rank: Column) -> Column:
-    """Ranks with the same number of binary digits: a join key that reaches any depth in few steps."""
+    """The binary length of a rank: a join key that reaches any depth in few steps."""
     return F.length(F.bin(rank))

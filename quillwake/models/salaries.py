@@ -13,10 +13,10 @@ _EFFECTS = [(["job"], 0.1), (["unit"], 3.0), (["job", "unit"], 30.0)]
 def with_expected_salary(staff: DataFrame, is_training: Column) -> DataFrame:
     """Add `expected_salary`, learned from the training rows with a salary; null if there are none.
 
-    This is one sweep of Tukey's median polish on a logarithmic scale: an overall level, a factor for
-    the job, one for the department and one for the two together. Medians ignore absurd salaries, and
-    an unseen job or department simply has no factor. Spellings that differ in case or outer spaces
-    are taken as one.
+    This is one sweep of Tukey's median polish on a logarithmic scale: an overall level, a factor
+    for the job, one for the department and one for the two together. Medians ignore absurd
+    salaries, and an unseen job or department simply has no factor. Spellings that differ in case or
+    outer spaces are taken as one.
     """
     # asinh is a logarithm that also takes zero and negative salaries.
     rows = staff.withColumns(

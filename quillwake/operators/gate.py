@@ -1,8 +1,8 @@
 """The freshness gate whose threshold moves from connection to connection.
 
 A connection accepts payloads until one is older than its threshold ('stale') or invalid ('failed'),
-or until its lines run out ('closed'). The time of its last accepted payload, the cursor, is the next
-connection's threshold. A failure ends the whole feed.
+or until its lines run out ('closed'). The time of its last accepted payload, the cursor, is the
+next connection's threshold. A failure ends the whole feed.
 
 The chain of thresholds is sequential, but few payloads take part in it. Whatever the threshold, a
 connection can only end at a payload that is invalid or older than all before it. Spark finds these

@@ -14,8 +14,8 @@ ROLE = ["job_title", "department"]
 def parse_staff(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome` and the nine staff columns, which are null unless it is 'ok'.
 
-    A bad line has the first of 'quoting', 'field_count' and 'salary' that applies. Headers and empty
-    lines are neither good nor bad: their outcome is null.
+    A bad line has the first of 'quoting', 'field_count' and 'salary' that applies. Headers and
+    empty lines are neither good nor bad: their outcome is null.
     """
     line, raw, texts = F.col("line"), F.col("_raw"), F.col("_texts")
     salary_text = F.get(texts, STAFF_FIELDS.index("salary"))
@@ -27,10 +27,10 @@ def parse_staff(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     split = computed_once(lines, _raw=raw_fields(line))
-    judged = computed_once(split.withColumn("_texts", F.transform(raw, field_text)), outcome=outcome)
+    unquoted = split.withColumn("_texts", F.transform(raw, field_text))
     good_texts = F.when(is_good(), texts)
-    typed = (good_texts[at].cast(field.dataType).alias(field.name) for at, field in enumerate(STAFF))
-    return judged.select(*lines.columns, "outcome", *typed)
+    typed = (good_texts[n].cast(field.dataType).alias(field.name) for n, field in enumerate(STAFF))
+    return computed_once(unquoted, outcome=outcome).select(*lines.columns, "outcome", *typed)
 
 
 def is_good() -> Column:

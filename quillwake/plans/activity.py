@@ -14,7 +14,8 @@ def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_PAGES_DAILY_SQL = f"""
     SELECT ts, is_bot, (row_number() OVER best_first)::INT AS place, title, title_url, comments
-    FROM (SELECT ts, {sql.IS_BOT} is_bot, title, title_url, count(DISTINCT (sec, comment)) AS comments
+    FROM (SELECT ts, {sql.IS_BOT} AS is_bot, title, title_url,
+                 count(DISTINCT (sec, comment)) AS comments
           FROM {sql.CHANGES} WHERE title IS NOT NULL AND comment IS NOT NULL GROUP BY ALL)
     WINDOW best_first AS (
         PARTITION BY ts, is_bot ORDER BY comments DESC, title, title_url NULLS FIRST)
@@ -49,7 +50,8 @@ TRENDING_PAGES_SQL = f"""
         SELECT days.*, coalesce(earlier, 0) AS editors_before FROM days
         LEFT JOIN (SELECT wiki, title, event_day + 1 AS event_day, editors AS earlier FROM days)
         USING (wiki, title, event_day))
-    SELECT event_day, (row_number() OVER best_first)::INT place, wiki, title, editors, editors_before
+    SELECT event_day, (row_number() OVER best_first)::INT AS place, wiki, title,
+           editors, editors_before
     FROM compared WHERE editors > editors_before
     WINDOW best_first AS (PARTITION BY event_day ORDER BY editors_before - editors, wiki, title)
     QUALIFY place <= 20"""
@@ -66,7 +68,8 @@ EDITOR_RETENTION_SQL = f"""
         FROM (SELECT DISTINCT wiki, "user", {sql.moment("sec")}::DATE AS active
               FROM {sql.CHANGES} WHERE bot = 'false')
         WHERE COLUMNS(*) IS NOT NULL),
-    cohorts AS (SELECT wiki, cohort_day, count(DISTINCT "user") cohort_size FROM visits GROUP BY ALL)
+    cohorts AS (
+        SELECT wiki, cohort_day, count(DISTINCT "user") AS cohort_size FROM visits GROUP BY ALL)
     SELECT wiki, cohort_day, (active - cohort_day)::INT AS days_later, count(*) AS active_editors,
            cohort_size, count(*) / cohort_size AS retention
     FROM visits JOIN cohorts USING (wiki, cohort_day)

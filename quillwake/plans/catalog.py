@@ -23,7 +23,20 @@ from quillwake.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = feed, topic, lake, mart, streams, activity, networks, estimates, models, staff, responses, steps
+_AREAS = (
+    feed,
+    topic,
+    lake,
+    mart,
+    streams,
+    activity,
+    networks,
+    estimates,
+    models,
+    staff,
+    responses,
+    steps,
+)
 
 
 def named_queries() -> dict[str, Query]:

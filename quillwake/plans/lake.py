@@ -51,8 +51,8 @@ def lake_repartition_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAKE_REPARTITION_EVENT_DAY_SQL = f"""
-    SELECT coalesce(strftime(happened, '%Y%m%d'), 'unknown') AS event_day, ts, count(*) AS row_count,
-           (try_strptime(ts, '%Y%m%d')::DATE - happened)::INT AS days_late
+    SELECT coalesce(strftime(happened, '%Y%m%d'), 'unknown') AS event_day, ts,
+           count(*) AS row_count, (try_strptime(ts, '%Y%m%d')::DATE - happened)::INT AS days_late
     FROM (SELECT ts, {sql.moment("sec")}::DATE AS happened FROM {sql.CHANGES}) GROUP BY ALL"""
 
 

@@ -4,7 +4,8 @@ from quillwake.schemas import EVENT_KEYS, EVENT_OBJECTS, LAKE, column_name
 
 
 def epoch(text: str) -> str:
-    return rf"try_cast(regexp_extract({text}, '^ *([+-]?[0-9]{{1,10}})(\.[0-9]*)? *$', 1) AS BIGINT)"
+    pattern = r"^ *([+-]?[0-9]{1,10})(\.[0-9]*)? *$"
+    return f"try_cast(regexp_extract({text}, '{pattern}', 1) AS BIGINT)"
 
 
 def number(text: str, digits: int = 18) -> str:
@@ -62,7 +63,8 @@ OLD_MART = f"""(
 # Common table expressions over the feed. `gate` walks each feed's connections, one per step.
 FEED = f"""
     WITH RECURSIVE payloads AS (
-        SELECT *, {moment("try_cast(regexp_extract(stamp, '^-?[0-9]{1,10}$') AS BIGINT)")} event_time
+        SELECT *, {moment("try_cast(regexp_extract(stamp, '^-?[0-9]{1,10}$') AS BIGINT)")}
+                  AS event_time
         FROM (SELECT *, try(json_type(value)) AS kind, try(value -> '$.timestamp')::TEXT AS stamp
               FROM (SELECT DISTINCT feed, conn, seq, received_at, line[7:] AS value
                     FROM feed_lines WHERE starts_with(line, 'data: ')))),
@@ -79,7 +81,8 @@ FEED = f"""
                CASE WHEN n = len(times) THEN 'closed'
                     WHEN times[n + 1] IS NULL THEN 'failed' ELSE 'stale' END
         FROM (SELECT c.*, g."cursor" AS since,
-                     list_position([t IS NULL OR t < g."cursor" FOR t IN times] || [true], true) - 1 n
+                     list_position([t IS NULL OR t < g."cursor" FOR t IN times] || [true], true)
+                     - 1 AS n
               FROM gate g JOIN connections c ON c.feed = g.feed AND c.step = g.step + 1
               WHERE g.ending <> 'failed')),
     published AS (

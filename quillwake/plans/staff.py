@@ -46,7 +46,8 @@ def staff_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 STAFF_HISTORY_MERGE_SQL = f"""{sql.STAFF},
     people AS (
         FROM staff JOIN exports USING (export_date) WHERE email IS NOT NULL
-        QUALIFY 1 = row_number() OVER (PARTITION BY step, email ORDER BY (file_name, line_no) DESC)),
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY step, email ORDER BY (file_name, line_no) DESC)),
     stretches AS (
         SELECT email, job_title, department, salary, island,
                min(export_date) AS valid_from, max(step) + 1 AS step

@@ -54,7 +54,8 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     captured = payloads.sse_payloads(read_table(spark, data_dir, "feed_lines"))
     topic = FolderTopic(Table.scratch(spark, "topic"))
     topic.prepare()
-    topic.publish(payloads.with_event_time(payloads.without_recaptures(captured)), Load("replay", 0))
+    timed = payloads.with_event_time(payloads.without_recaptures(captured))
+    topic.publish(timed, Load("replay", 0))
     return published_events(topic.table.read())
 
 
@@ -139,9 +140,10 @@ EPOCH_TO_TIMESTAMP_SQL = f"""
 
 
 def bot_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of `bot` in the lake, how often it occurs and the flag that it is taken for."""
+    """Every spelling of `bot` in the lake, its rows and the flag that it is taken for."""
     spellings = read_table(spark, data_dir, "lake_changes").groupBy("bot")
-    return spellings.agg(F.count("*").alias("row_count"), events.bot_flag(F.col("bot")).alias("is_bot"))
+    is_bot = events.bot_flag(F.col("bot")).alias("is_bot")
+    return spellings.agg(F.count("*").alias("row_count"), is_bot)
 
 
 BOT_FLAG_SQL = f"SELECT bot, count(*) row_count, {sql.IS_BOT} is_bot FROM lake_changes GROUP BY bot"
@@ -155,7 +157,8 @@ def day_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAY_TO_TIMESTAMP_SQL = """
-    SELECT ts, count(*) row_count, try_strptime(ts, '%Y%m%d') midnight FROM lake_changes GROUP BY ts"""
+    SELECT ts, count(*) AS row_count, try_strptime(ts, '%Y%m%d') AS midnight
+    FROM lake_changes GROUP BY ts"""
 
 
 def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,5 +218,6 @@ def json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged_staff(spark: SparkSession, data_dir: str) -> Table:
     staging = Table.scratch(spark, "staff")
-    overwrite.load_truncate(staff.good_rows(read_table(spark, data_dir, "staff_csv_lines")), staging)
+    rows = staff.good_rows(read_table(spark, data_dir, "staff_csv_lines"))
+    overwrite.load_truncate(rows, staging)
     return staging

@@ -16,7 +16,7 @@ _COUNTERS = 10_000
 
 
 def approx_comment_counts(lake: DataFrame) -> DataFrame:
-    """Per ingest day, wiki and bot flag: the rows, and about how many comments and titles differ."""
+    """Per ingest day, wiki and bot flag: the rows, and estimated distinct comments and titles."""
     return lake.groupBy("ts", "wiki", bot_flag(F.col("bot")).alias("is_bot")).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_estimate(_distinct_sketch("comment")).alias("comments_estimate"),
@@ -31,7 +31,7 @@ def daily_user_sketches(lake: DataFrame) -> DataFrame:
 
 
 def rolling_users(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Each wiki's distinct users per day and over the last `days`, from the daily sketches alone."""
+    """Each wiki's distinct users per day and over the last `days`, from the sketches alone."""
     span = Window.partitionBy("wiki").orderBy("day").rangeBetween(1 - days, 0)
     dated = sketches.withColumn("day", F.unix_date(day_to_date(F.col("ts"))))
     return dated.where(F.col("day").isNotNull()).select(
@@ -53,7 +53,10 @@ def edit_size_quantiles(records: DataFrame) -> DataFrame:
         .groupBy("wiki", bot_flag(F.col("bot")).alias("is_bot"))
         .agg(F.count("*").alias("edits"), F.kll_sketch_agg_bigint("size", _KLL_SIZE).alias("sizes"))
         .withColumns(
-            {f"p{p}": F.kll_sketch_get_quantile_bigint("sizes", F.lit(p / 100)) for p in (50, 90, 99)}
+            {
+                f"p{p}": F.kll_sketch_get_quantile_bigint("sizes", F.lit(p / 100))
+                for p in (50, 90, 99)
+            }
         )
         .drop("sizes")
     )

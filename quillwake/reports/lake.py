@@ -24,7 +24,8 @@ def source_gaps(lake: DataFrame) -> DataFrame:
         .select(*source, "offset")
         .distinct()
     )
-    steps = with_lags(offsets, source, ["offset"], counter_block("offset"), {"prior": ("offset", 1)})
+    lags = {"prior": ("offset", 1)}
+    steps = with_lags(offsets, source, ["offset"], counter_block("offset"), lags)
     return steps.select(
         *source,
         (F.col("prior") + 1).alias("gap_start"),

@@ -60,9 +60,13 @@ def editor_components(lake: DataFrame) -> DataFrame:
 
 def editor_communities(lake: DataFrame) -> DataFrame:
     """Each person's community, named after its first user, with its size and most shared page."""
-    edits = edited_pages(lake).withColumn("page", F.xxhash64("wiki", "title"))
-    edits = materialize(edits, "edited-pages")
-    labels = user_communities(edits.select("user", "page"))
+    edits = materialize(edited_pages(lake), "edited-pages")
+    # The search runs on hashes. A collision would only put two users or pages in one community.
+    hashed = edits.select(
+        F.xxhash64("user").alias("user"), F.xxhash64("wiki", "title").alias("page")
+    )
+    names = edits.select("user").distinct().withColumn("hash", F.xxhash64("user"))
+    labels = names.join(user_communities(hashed).toDF("hash", "label"), "hash").drop("hash")
 
     fans = edits.join(labels, "user").groupBy("label", "wiki", "title").count()
     main_pages = first_per_key(fans, ["label"], [F.desc("count"), "wiki", "title"])

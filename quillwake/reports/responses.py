@@ -25,8 +25,8 @@ _JSON_TYPES = {
 def path_profile(responses: DataFrame) -> DataFrame:
     """Per path and JSON type: the number of such values, and of the responses that hold one.
 
-    The root is `$`, an array element adds `/*`, and a member adds `/` and its escaped key. Spark has
-    no function that descends to any depth, so tasks walk and tally the bodies in Python.
+    The root is `$`, an array element adds `/*`, and a member adds `/` and its escaped key. Spark
+    has no function that descends to any depth, so tasks walk and tally the bodies in Python.
     """
     return (
         responses.where(is_json(F.col("body")))

@@ -19,9 +19,6 @@ class Load(NamedTuple):
     writer: str
     number: int
 
-    def __str__(self) -> str:
-        return f"{self.writer}-{self.number}"
-
 
 def append_once(
     rows: DataFrame, table: Table, load: Load, partition_by: str | None = None
@@ -51,7 +48,7 @@ def append_once(
 
 
 def drain(rows: DataFrame) -> None:
-    """Compute rows that are already stored: a repeated micro-batch must still update its state."""
+    """Compute rows without storing them. A stream updates its state only as its batch is read."""
     rows.write.format("noop").mode("overwrite").save()
 
 

@@ -7,28 +7,40 @@ responses as `{"doc_id":8}`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillwake.files import Location
+
+DOCUMENTS, REJECTED = "stored=true", "stored=false"
+
 _OPENING = '{"doc_id":'
 _DOCUMENT = ',"document":'
 
 
 def json_sink(documents: DataFrame, path: str) -> None:
-    """Replace the archive with rows of `doc_id` and `document`, which is null if rejected."""
+    """Replace the archive with rows of `doc_id` and `document`, which is null if rejected.
+
+    A folder that holds anything but an earlier archive is refused.
+    """
+    folder = Location(documents.sparkSession, path)
+    if foreign := set(folder.glob("[!_]*")) - {DOCUMENTS, REJECTED}:
+        raise FileExistsError(f"{path} is no archive: it holds {min(foreign)}")
+
     member = F.concat(F.lit(_DOCUMENT), "document")
     line = F.concat_ws("", F.lit(_OPENING), F.col("doc_id").cast("string"), member, F.lit("}"))
     lines = documents.select(line.alias("value"), F.col("document").isNotNull().alias("stored"))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("stored").text(path)
+    for part in (DOCUMENTS, REJECTED):
+        (folder / part).make_folder()
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """`doc_id`, `stored` and the text of each `document` exactly as it is stored."""
-    lines = spark.read.schema("value string, stored string").text(path)
-    stored = F.col("stored") == "true"
-    doc_id = F.regexp_extract("value", r"-?[0-9]+", 0)
-    start = F.length(doc_id) + len(_OPENING + _DOCUMENT) + 1
-    document = F.col("value").substr(start, F.length("value") - start)
-    return lines.select(
-        doc_id.cast("long").alias("doc_id"),
-        stored.alias("stored"),
-        F.when(stored, document).alias("document"),
+    digits = F.regexp_extract("value", r"-?[0-9]+", 0)
+    doc_id = digits.cast("long").alias("doc_id")
+    start = F.length(digits) + len(_OPENING + _DOCUMENT) + 1
+    document = F.col("value").substr(start, F.length("value") - start).alias("document")
+
+    stored, rejected = (spark.read.text(f"{path}/{part}") for part in (DOCUMENTS, REJECTED))
+    return stored.select(doc_id, F.lit(True).alias("stored"), document).union(
+        rejected.select(doc_id, F.lit(False), F.lit(None))
     )

@@ -5,18 +5,21 @@ that picks each key's newest row. Every few loads the folders are merged into on
 reused in turn, so the table's size on disk follows its keys and not its history.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quillwake.files import Location
 from quillwake.sinks.append import Load, drain
 from quillwake.tables import Table
 
 LOADS_PER_MERGE = 8
 # Twice as many folders as are in use, so that running readers keep their files for a while.
 _FOLDERS = 2 * LOADS_PER_MERGE
+_DEFINITION = "_definition.json"
 
 
 class KeyedTable:
@@ -39,22 +42,25 @@ class KeyedTable:
         self._newest_by = newest_by
         self._folder = table.location()
 
-        marks = (name.split("__", 2) for name in self._folder.glob("load-*/_done__*"))
-        loads = [(int(version), load) for _, version, load in marks]
-        self._version, self._last_load = max(loads, default=(-1, None))
+        definition = self._folder / _DEFINITION
+        if not definition.exists():
+            arguments = {"schema": self._schema.toDDL(), "keys": keys, "newest_by": newest_by}
+            definition.create_text(json.dumps(arguments))
+
+        marks = (name.split("__")[1:] for name in self._folder.glob("load-*/_done__*"))
+        loads = [(int(version), Load(writer, int(number))) for version, writer, number in marks]
+        self._version, self.last_load = max(loads, default=(-1, None))
         self._publish()
 
+    @classmethod
+    def open(cls, table: Table) -> "KeyedTable":
+        """Register an existing table as it stands, in a catalog that its writer doesn't share."""
+        return cls(table, **json.loads((table.location() / _DEFINITION).read_text()))
+
     @property
     def is_new(self) -> bool:
         """Whether no load was applied yet."""
-        return self._last_load is None
-
-    @property
-    def last_load(self) -> Load | None:
-        if self._last_load is None:
-            return None
-        writer, _, number = self._last_load.rpartition("-")
-        return Load(writer, int(number))
+        return self.last_load is None
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -76,22 +82,23 @@ class KeyedTable:
         if version % LOADS_PER_MERGE == 0 and not self.is_new:
             changes = self._merged_with_stored(changes)
 
-        target = self._folder / f"load-{version % _FOLDERS}"
+        target = self._folder_of(version)
         changes.write.parquet(target.uri, mode="overwrite")
-        (target / f"_done__{version}__{load}").touch()
-        self._version, self._last_load = version, str(load)
+        (target / f"_done__{version}__{load.writer}__{load.number}").touch()
+        self._version, self.last_load = version, load
         self._publish()
 
-    def _live_versions(self) -> range:
-        return range(self._version - self._version % LOADS_PER_MERGE, self._version + 1)
+    def _folder_of(self, version: int) -> Location:
+        return self._folder / f"load-{version % _FOLDERS}"
 
-    def _live_folders(self) -> str:
-        numbers = ",".join(str(version % _FOLDERS) for version in self._live_versions())
-        return f"{self._folder.uri}/load-{{{numbers}}}"
+    def _live_folders(self) -> list[str]:
+        """The folder of the last merge and those of the loads since."""
+        merged = self._version - self._version % LOADS_PER_MERGE
+        return [self._folder_of(version).uri for version in range(merged, self._version + 1)]
 
     def _merged_with_stored(self, changes: DataFrame) -> DataFrame:
         spark = changes.sparkSession
-        stored = spark.read.schema(changes.schema).parquet(self._live_folders())
+        stored = spark.read.schema(changes.schema).parquet(*self._live_folders())
         newest = self._newest_rows_sql("{versions}", changes.columns)
         return spark.sql(newest, versions=stored.unionByName(changes))
 
@@ -103,16 +110,18 @@ class KeyedTable:
                 FROM {source})
             WHERE _n = 1 AND NOT _deleted"""
 
-    def _publish(self) -> None:
+    def _view_sql(self) -> str:
         if self.is_new:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        elif len(self._live_versions()) == 1:
-            query = f"SELECT {_names(self._schema.names)} FROM parquet.`{self._live_folders()}`"
-        else:
-            query = self._newest_rows_sql(f"parquet.`{self._live_folders()}`", self._schema.names)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        loads = [f"SELECT * FROM parquet.`{folder}`" for folder in self._live_folders()]
+        if len(loads) == 1:
+            return f"SELECT {_names(self._schema.names)} FROM ({loads[0]})"
+        return self._newest_rows_sql(f"({' UNION ALL '.join(loads)})", self._schema.names)
+
+    def _publish(self) -> None:
         verb = "ALTER" if self.table.exists() else "CREATE"
-        self.table.spark.sql(f"{verb} VIEW {self.table.name} AS {query}")
+        self.table.spark.sql(f"{verb} VIEW {self.table.name} AS {self._view_sql()}")
 
 
 def _names(columns: Sequence[str]) -> str:

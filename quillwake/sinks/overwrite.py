@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwake.functions.times import Grain
+from quillwake.session import settings
 from quillwake.tables import Table, sql_text
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
     """Create the table, or replace all of it, schema included."""
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-    if table.path:
-        writer = writer.option("path", table.location().uri)
-    writer.saveAsTable(table.name)
+    with settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
+        writer.option("path", table.location().uri).saveAsTable(table.name)
     table.refresh()
 
 
@@ -81,10 +83,11 @@ def period_column(field: str, grain: Grain) -> str:
 
 
 def _insert_overwrite(rows: DataFrame, table: Table, mode: str, partition: str = "") -> None:
-    # The mode is an option of this one statement, so it can't leak into a concurrent write.
-    rows.sparkSession.sql(
-        f"INSERT OVERWRITE {table.name} WITH ('partitionOverwriteMode' = '{mode}') {partition} "
-        "BY NAME SELECT * FROM {rows}",
-        rows=rows,
-    )
+    # The option holds even if another thread changes the setting; Hive tables know only the latter.
+    with settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE {table.name} WITH ('partitionOverwriteMode' = '{mode}') {partition} "
+            "BY NAME SELECT * FROM {rows}",
+            rows=rows,
+        )
     table.refresh()

@@ -18,7 +18,7 @@ _ROWS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
-    """Where accepted events go. Each event has `feed, conn, seq, event_time, received_at, value`."""
+    """Where accepted events go, as rows of `feed, conn, seq, event_time, received_at, value`."""
 
     def prepare(self) -> None:
         """Make the topic ready for its first record."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quillwake.functions.events import all_present
 from quillwake.session import cached
-from quillwake.sinks.append import Load
+from quillwake.sinks.append import Load, drain
 from quillwake.sinks.keyed import KeyedTable
 from quillwake.streaming.events import thin_out_copies, timed_events
 from quillwake.streaming.run import StreamRun
@@ -30,6 +30,7 @@ def start_filter_hit_edits(
     def write_batch(batch: DataFrame, load: Load) -> None:
         # A redelivered hit finds all its edits again, so a batch alone tells which hits still wait.
         with cached(batch):
+            drain(batch)
             hits = batch.groupBy(*_HIT).agg((F.count("edit_id") > 0).alias("matched"))
             found = batch.where(all_present("edit_id")).distinct()
             rows = found.unionByName(hits.where(~F.col("matched")), allowMissingColumns=True)

@@ -39,7 +39,8 @@ def start_page_state(records: DataFrame, pages: Table, run: StreamRun) -> Stream
 
 def start_latest_responses(responses: DataFrame, latest: Table, run: StreamRun) -> StreamingQuery:
     """Keep each endpoint's newest response that is valid JSON."""
-    valid = responses.where(is_json(F.col("body"))).select("endpoint", "doc_id", "fetched_at", "body")
+    columns = "endpoint", "doc_id", "fetched_at", "body"
+    valid = responses.where(is_json(F.col("body"))).select(*columns)
     return _start_newest(valid, latest, ["endpoint"], ["fetched_at", "doc_id"], run)
 
 

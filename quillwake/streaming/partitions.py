@@ -41,7 +41,8 @@ def start_late_routing(
         .otherwise("on_time")
     )
     columns = [*RECORD_POSITION, "sent_at", "event_time", "value"]
-    marked = timed_events(records).select(*columns, F.when(is_sound, F.col("event_time")).alias("mark"))
+    sound_time = F.when(is_sound, F.col("event_time"))
+    marked = timed_events(records).select(*columns, sound_time.alias("mark"))
 
     def routes(scanned: DataFrame) -> DataFrame:
         return scanned.select(*columns, route.alias("route"))

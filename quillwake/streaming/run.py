@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quillwake.files import Location
-from quillwake.session import scratch_folder, settings
+from quillwake.session import is_local, scratch_folder, settings
 from quillwake.sinks.append import Load
 from quillwake.tables import Table
 
@@ -48,7 +48,7 @@ class StreamRun:
         spark = stream.sparkSession
 
         def deliver(rows: DataFrame, batch_id: int) -> None:
-            # The id lives in the checkpoint, so a new checkpoint's batches aren't taken for repeats.
+            # Each checkpoint has its own id, so a new one's batches aren't taken for repeats.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             write_batch(rows, Load(query_id, batch_id))
 

@@ -37,7 +37,9 @@ class Table:
 
     def location(self) -> Location:
         """The table's folder. Unless one is known, it is the usual one inside its database's."""
-        path = self.path or (self.exists() and self._described_location(f"TABLE EXTENDED {self.name}"))
+        path = self.path
+        if not path and self.exists():
+            path = self._described_location(f"TABLE EXTENDED {self.name}")
         if path:
             return Location(self.spark, path)
         database, _, name = self.name.rpartition(".")
@@ -45,21 +47,25 @@ class Table:
         return Location(self.spark, self._described_location(f"DATABASE {database}")) / name.lower()
 
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
-        """Create the table if the catalog lacks it, adopting the files already in its folder."""
+        """Create the table if the catalog lacks it, adopting the files already in its folder.
+
+        A folder that is partitioned otherwise is refused: its rows would silently go unread.
+        """
         if self.exists():
             return self
+        folder = self.location()
+        content = [folder.uri] if folder.is_file() else folder.glob("[!_.]*")
+        layouts = {name.partition("=")[0] if "=" in name else None for name in content}
+        if layouts - {partition_by[0] if partition_by else None}:
+            raise ValueError(f"{folder.uri} is not partitioned by {list(partition_by)}")
+
         statement = f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
         if partition_by:
             statement += f" PARTITIONED BY ({', '.join(partition_by)})"
-        has_partitions = False
-        if self.path:
-            folder = self.location()
-            has_partitions = bool(partition_by and folder.glob(f"{partition_by[0]}=*"))
-            if not folder.exists():
-                folder.make_folder()
-            statement += f" LOCATION {sql_text(folder.uri)}"
-        self.spark.sql(statement)
-        if has_partitions:
+        if not content:
+            folder.make_folder()
+        self.spark.sql(f"{statement} LOCATION {sql_text(folder.uri)}")
+        if content and partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 

@@ -33,7 +33,9 @@ def _arrow(schema: StructType | str, rows: Iterable[dict | Sequence]) -> pa.Tabl
     return pa.Table.from_pylist(named, schema)
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | Sequence]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[dict | Sequence]
+) -> DataFrame:
     """A DataFrame from tuples, or from dicts whose missing columns are null."""
     return spark.createDataFrame(_arrow(schema, rows))
 
@@ -56,7 +58,9 @@ def event(second: int | str | None = T0, meta_id: str | None = "e1", **fields: o
     return {**usual, "timestamp": second, "meta": {"id": meta_id}, **fields}
 
 
-def record(offset: int, value: dict | str | bytes | None, sent: float = T0, partition: int = 0) -> dict:
+def record(
+    offset: int, value: dict | str | bytes | None, sent: float = T0, partition: int = 0
+) -> dict:
     if isinstance(value, dict):
         value = json.dumps(value)
     return {

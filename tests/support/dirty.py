@@ -1,4 +1,4 @@
-"""A random dataset, made up for the tests: few distinct values, many ties and every kind of dirt."""
+"""A random dataset, made up for the tests: few distinct values, many ties and much dirt."""
 
 import json
 import random
@@ -9,7 +9,7 @@ from quillwake.schemas import STAFF_FIELDS
 from tests.support.build import T0, at, deliver, record
 
 _WIKIS = ["w", "w", "w", "wP", "W", "", None]
-_TITLES = ["Page"] * 6 + ["age", "page", "Pagé", "Pagé", "😀", "～", "", None]
+_TITLES = ["Page"] * 6 + ["age", "page", "Pagé", "Page\u0301", "😀", "～", "", None]
 _USERS = ["Ann"] * 4 + ["Bob"] * 4 + ["ann", "Page", "😀", "～", "Cy ", "Di", "", None]
 _COMMENTS = ["a", "A", "a ", "", None, "[[Page]] [[ age |x]]", "[[[😀#s]]] [[]]", {"x": [1, None]}]
 _BROKEN_VALUES = [None, b"", b"\xc3(", b"plain", b"[]", b"null", b'{"wiki":"w"', b'{"wiki":"w"} x']
@@ -111,7 +111,9 @@ def staff_csv_lines(dice: random.Random) -> list[tuple]:
                 job = dice.choice(["Clerk", "Clerk", '"Clerk"', "clerk ", '"A, ""B"""', "", '""'])
                 salary = dice.choice(["100", "100", "100", "+7", "-3", '"12"', "", str(2**55 + 1)])
                 email = dice.choice([f"p{dice.randrange(12)}@staff.example"] * 9 + [""])
-                lines.append(f'Al, Bo,{job},{dice.choice(["X", "X", ""])},{email},"1, Way",5,{salary},-')
+                lines.append(
+                    f'Al, Bo,{job},{dice.choice(["X", "X", ""])},{email},"1, Way",5,{salary},-'
+                )
             name = f"staff-2025010{day}-{part}.csv"
             rows += [(name, n, date(2025, 1, day), line) for n, line in enumerate(lines, 1)]
     return rows

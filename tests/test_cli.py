@@ -30,12 +30,16 @@ def folder_of(spark, tmp_path):
 
 
 def test_the_three_change_jobs_one_by_one_and_as_a_chain(folder_of, new_table, tmp_path):
-    feed = {"lines": folder_of(dirty.feed_lines), "runs": folder_of(dirty.feed_runs), "look_back": 60}
+    feed = {
+        "lines": folder_of(dirty.feed_lines), "runs": folder_of(dirty.feed_runs), "look_back": 60
+    }
     topic, lake, mart, chained = (new_table() for _ in range(4))
     run("feed-to-topic", **feed, topic=topic, status=new_table(), checkpoint=tmp_path / "a")
     run("topic-to-lake", source=topic.path, lake=lake, clock="sent", checkpoint=tmp_path / "b")
     for day in ("20250108", "20250109"):
-        assert run("lake-to-mart", lake=f"{new_table().name}={lake.path}", mart=mart, period=day) == 0
+        assert run(
+            "lake-to-mart", lake=f"{new_table().name}={lake.path}", mart=mart, period=day
+        ) == 0
 
     stages = {name: new_table() for name in ("topic", "status", "lake")}
     run("feed-to-mart", **feed, **stages, mart=chained, checkpoint=tmp_path / "c")
@@ -46,14 +50,22 @@ def test_the_three_change_jobs_one_by_one_and_as_a_chain(folder_of, new_table, t
 def test_lake_and_mart_upkeep(folder_of, new_table, tmp_path):
     records, lake, mart = folder_of(dirty.topic_records), new_table(), new_table()
     run("merge-new-events", records=records, lake=lake, quarantine=new_table())
-    run("topic-to-mart", source=records, lake=lake, mart=mart, checkpoint=tmp_path / "a", batch_size=1)
+    run(
+        "topic-to-mart",
+        source=records,
+        lake=lake,
+        mart=mart,
+        checkpoint=tmp_path / "a",
+        batch_size=1,
+    )
     rows = mart.read().count()
     run("rebuild-mart", lake=lake.name, mart=mart, grain="month")
     run("backfill-mart", lake=lake.name, mart=mart, grain="month")
     assert mart.read().count() == rows > 0
     for command in ("compact-lake", "refile-lake", "merge-late-events", "user-sketches"):
         target = new_table()
-        run(command, lake=lake.name, target=target)
+        more = {"through": "99991231"} if command == "merge-late-events" else {}
+        run(command, lake=lake.name, target=target, **more)
         assert target.read().count() > 0
 
 

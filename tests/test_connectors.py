@@ -1,4 +1,4 @@
-"""What is handed to the Kafka and BigQuery connectors. Hosts and names are made up for the tests."""
+"""What the Kafka and BigQuery connectors are given. Hosts and names are made up for the tests."""
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +11,10 @@ from quillwake.sources.topic import consumer_options
 from tests.support.build import T0, at, frame
 from tests.support.compare import assert_rows
 
-EVENT = "feed string, conn bigint, seq bigint, event_time timestamp, value string, received_at timestamp"
+EVENT = (
+    "feed string, conn bigint, seq bigint, event_time timestamp, value string, "
+    "received_at timestamp"
+)
 
 
 @pytest.fixture

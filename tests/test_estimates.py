@@ -17,7 +17,8 @@ def assert_close(found, exact_sql, data_dir, estimated):
     guesses = {row[:-estimated]: row[-estimated:] for row in rows_of(found)}
     assert guesses.keys() == truth.keys()
     for key, counts in truth.items():
-        assert all(abs(guess - n) <= max(2, 0.05 * n) for guess, n in zip(guesses[key], counts)), key
+        for guess, count in zip(guesses[key], counts):
+            assert abs(guess - count) <= max(2, 0.05 * count), key
 
 
 def test_distinct_comments_and_titles(spark, sample):
@@ -40,21 +41,28 @@ def test_rolling_users(spark, sample):
         SELECT d.wiki, d.ts, count(DISTINCT v.ts), count(DISTINCT "user") FILTER (v.ts = d.ts),
                count(DISTINCT "user")
         FROM (SELECT DISTINCT wiki, ts, seen FROM visits) d
-        JOIN visits v ON v.wiki = d.wiki AND d.seen - v.seen BETWEEN 0 AND 6 GROUP BY d.wiki, d.ts"""
-    assert_close(estimates.approx_rolling_editors(spark, sample("sf0.1")), exact, sample("sf0.1"), 2)
+        JOIN visits v ON v.wiki = d.wiki AND d.seen - v.seen BETWEEN 0 AND 6
+        GROUP BY d.wiki, d.ts"""
+    assert_close(
+        estimates.approx_rolling_editors(spark, sample("sf0.1")), exact, sample("sf0.1"), 2
+    )
 
 
 def test_a_new_day_needs_only_the_stored_sketches_of_the_others(spark, new_table):
     sketches = new_table()
-    for day, users in {"20241228": "AB", "20250103": "BC", "20250104": "D", "20250199": "E"}.items():
-        store_user_sketches(frame(spark, LAKE, [change(ts=day, user=user) for user in users]), sketches)
+    visitors = {"20241228": "AB", "20250103": "BC", "20250104": "D", "20250199": "E"}
+    for day, users in visitors.items():
+        store_user_sketches(
+            frame(spark, LAKE, [change(ts=day, user=user) for user in users]), sketches
+        )
     expected = [("w", "20241228", 1, 2, 2), ("w", "20250103", 2, 2, 3), ("w", "20250104", 2, 1, 3)]
     assert_rows(rolling_users(sketches.read()), expected)
 
 
 def test_edit_size_quantiles_are_within_half_a_percent_of_their_rank(spark, sample):
     exact = f"""
-        SELECT wiki, {sql.IS_BOT}, abs({sql.number("length_new")} - {sql.number("length_old")}) AS size
+        SELECT wiki, {sql.IS_BOT},
+               abs({sql.number("length_new")} - {sql.number("length_old")}) AS size
         FROM {sql.EVENTS} WHERE wiki IS NOT NULL AND size IS NOT NULL ORDER BY size"""
     groups = defaultdict(list)
     for wiki, is_bot, size in duck(sample("sf0.1")).sql(exact).fetchall():
@@ -71,10 +79,13 @@ def test_hot_pages(spark, sample):
     exact = """
         SELECT wiki, title, count(*), sum(count(*)) OVER (PARTITION BY wiki)
         FROM lake_changes WHERE wiki || title IS NOT NULL GROUP BY wiki, title"""
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_hot_pages(spark, sample("sf0.1")))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(estimates.approx_hot_pages(spark, sample("sf0.1")))
+    }
     for wiki, title, rows, wiki_rows in duck(sample("sf0.1")).sql(exact).fetchall():
         if (wiki, title) in found:
             total, estimate = found[wiki, title]
-            assert total == wiki_rows and rows >= 0.004 * total and abs(estimate - rows) <= 0.001 * total
+            assert total == wiki_rows and rows >= 0.004 * total
+            assert abs(estimate - rows) <= 0.001 * total
         else:
             assert rows < 0.005 * wiki_rows

@@ -13,25 +13,32 @@ from quillwake.schemas import LAKE, TOPIC_RECORD
 from tests.support.build import frame, record
 from tests.support.compare import assert_rows, rows_of, standard_json
 
-SOUND = '{"id": 12, "meta": {"id": "a\\u00e9\\n", "x": [1.5e3, null]}, "title": "T", "z": [{}, true]}'
+SOUND = (
+    '{"id": 12, "meta": {"id": "a\\u00e9\\n", "x": [1.5e3, null]}, "title": "T", "z": [{}, true]}'
+)
 
 
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(0)
-    pieces = [*'{}[]",:\\ \n\t01-.e\'', "", "", "NaN", "null", '],"x":[', "}{", "/**/", "\x00", "﻿"]
+    pieces = [
+        *'{}[]",:\\ \n\t01-.e\'', "", "", "NaN", "null", '],"x":[', "}{", "/**/", "\x00", "\ufeff"
+    ]
     found = {SOUND, "", " ", "null", "7", '"x"', "[]", "1,2", '{}],"x":[2', "{} {}", "-Infinity"}
     for _ in range(4_000):
         text = SOUND
         for _ in range(dice.choice([1, 1, 2])):
             start = dice.randrange(len(text) + 1)
-            text = text[:start] + dice.choice(pieces) + text[start + dice.choice([0, 1, 1, 9, 99]) :]
+            piece, end = dice.choice(pieces), start + dice.choice([0, 1, 1, 9, 99])
+            text = text[:start] + piece + text[end:]
         found.add(text)
     return sorted(found)
 
 
 def records_of(spark, values):
-    return frame(spark, TOPIC_RECORD, [record(offset, value) for offset, value in enumerate(values)])
+    return frame(
+        spark, TOPIC_RECORD, [record(offset, value) for offset, value in enumerate(values)]
+    )
 
 
 def test_is_json_agrees_with_the_standard(spark, texts):

@@ -52,7 +52,9 @@ def test_merging_a_replay_twice_inserts_nothing_twice(spark, new_table):
     ]
     for _ in range(2):
         merge_new_events(frame(spark, TOPIC_RECORD, replay), lake, set_aside, F.col("timestamp"))
-        assert_rows(lake.read().select("meta_id", "comment"), [("e1", None)] * 2 + [("e2", "first")])
+        assert_rows(
+            lake.read().select("meta_id", "comment"), [("e1", None)] * 2 + [("e2", "first")]
+        )
         assert_rows(set_aside.read().select("offset"), [(3,), (4,)])
 
 

@@ -51,7 +51,8 @@ def test_the_rollup_counts_distinct_comments_per_second_and_flag(spark):
 
 
 def test_a_day_is_replaced_or_cleared_and_reruns_change_nothing(spark, new_table):
-    lake, mart = lake_of(spark, [change(comment="a"), change(ts="20250110")]), old_mart(spark, new_table())
+    lake = lake_of(spark, [change(comment="a"), change(ts="20250110")])
+    mart = old_mart(spark, new_table())
     for day in ("20250109", "20250108", "20250109"):
         lake_to_mart(lake, mart, day)
     assert_days(mart, {9: 9, 0: 1})
@@ -62,7 +63,9 @@ def test_a_day_is_replaced_or_cleared_and_reruns_change_nothing(spark, new_table
 )
 def test_other_grains_replace_their_whole_partition(spark, new_table, grain, kept):
     mart = old_mart(spark, new_table(), grain)
-    lake_to_mart(lake_of(spark, [change(), change(ts="20250199")]), mart, "2025010900"[: grain.value])
+    lake_to_mart(
+        lake_of(spark, [change(), change(ts="20250199")]), mart, "2025010900"[: grain.value]
+    )
     assert_days(mart, kept | {0: 0})
 
 
@@ -109,7 +112,7 @@ def test_a_day_whose_progress_was_not_saved_is_applied_again(spark, new_table, m
     lake, mart = lake_of(spark, LATE_EVENTS), new_table()
 
     def stop_on_the_second_day(note, text, create_text=Location.create_text):
-        if note.uri.endswith("20250109.json"):
+        if note.uri.endswith("20250109"):
             raise OSError("stopped")
         create_text(note, text)
 

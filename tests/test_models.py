@@ -42,7 +42,9 @@ def test_bots_are_recognised_on_later_days(spark, sample, scale):
 
 def test_bot_chances_ignore_user_and_flag_and_take_null_fields(spark):
     training = [change(bot="true", comment="synced"), change(comment="oops")]
-    later = [change(ts="20250110", user=u, bot=b, comment="synced") for u, b in [("A", None), ("B", "x")]]
+    later = [
+        change(ts="20250110", user=u, bot=b, comment="synced") for u, b in [("A", None), ("B", "x")]
+    ]
     blank = {"ts": "20250110", "meta_id": "blank"}
     scored = bot_chances(frame(spark, LAKE, [*training, *later, blank]), "20250110")
     chances = set(rows_of(scored.select("meta_id", "p_bot")))
@@ -86,12 +88,14 @@ def test_segments_are_tight(spark, sample, scale):
     users = models.editor_segments(spark, sample(scale))
     activity = """
         SELECT "user", count(*) AS row_count, count(DISTINCT wiki || '/' || title) AS page_count,
-               count(DISTINCT ts) AS day_count, avg((bot IS DISTINCT FROM 'false')::INT) AS bot_share
+               count(DISTINCT ts) AS day_count,
+               avg((bot IS DISTINCT FROM 'false')::INT) AS bot_share
         FROM lake_changes WHERE "user" IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(users.drop("segment"), activity, sample(scale))
 
     table = np.array(rows_of(users.drop("user")))
-    points, segments = np.column_stack([np.log1p(table[:, :3]), table[:, 3]]), table[:, 4].astype(int)
+    points = np.column_stack([np.log1p(table[:, :3]), table[:, 3]])
+    segments = table[:, 4].astype(int)
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
@@ -99,7 +103,9 @@ def test_segments_are_tight(spark, sample, scale):
 
 
 def test_fewer_users_than_segments(spark):
-    users = editor_segments(frame(spark, LAKE, [change(user="A"), change(user="B"), change(user=None)]))
+    users = editor_segments(
+        frame(spark, LAKE, [change(user="A"), change(user="B"), change(user=None)])
+    )
     assert_rows(users.select("user", "segment"), [("A", 0), ("B", 0)])
 
 
@@ -120,7 +126,9 @@ def test_the_forecast_ignores_what_actually_happened(spark):
     flood = [change(T0 + 86_400)] * 50 + [change(T0 + 86_400, wiki="new"), change("soon")]
     day = date(2025, 1, 9)
     hours = volume_forecast(frame(spark, LAKE, steady + flood), day, day, days_ahead=1)
-    assert_rows(hours.select("wiki", "actual", "predicted"), [("w", 50, 1.0)] + [("w", 0, 1.0)] * 23)
+    assert_rows(
+        hours.select("wiki", "actual", "predicted"), [("w", 50, 1.0)] + [("w", 0, 1.0)] * 23
+    )
 
 
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.5), ("sf0.1", 1.5)])
@@ -133,12 +141,15 @@ def test_recommendations_hold_up_against_the_most_popular_pages(spark, sample, s
         (before if is_training else later)[user].add((wiki, title))
     for user, _, wiki, title in rows_of(models.page_recommendations(spark, sample(scale))):
         suggested[user].add((wiki, title))
-    assert {user: len(new - before[user]) for user, new in suggested.items()} == dict.fromkeys(before, 5)
+    unseen = {user: len(pages - before[user]) for user, pages in suggested.items()}
+    assert unseen == dict.fromkeys(before, 5)
 
     editors = Counter(page for pages in before.values() for page in pages)
     popular = sorted(editors, key=lambda page: (-editors[page], page))
     returning = before.keys() & later.keys()
-    baseline = {user: [page for page in popular if page not in before[user]][:5] for user in returning}
+    baseline = {
+        user: [page for page in popular if page not in before[user]][:5] for user in returning
+    }
 
     def hits(pages):
         return sum(not later[user].isdisjoint(pages[user]) for user in returning)
@@ -150,13 +161,18 @@ def test_a_user_who_edited_nearly_everything_gets_what_is_left(spark):
     rows = [change(user=user, title=str(page)) for user in "AB" for page in range(300)]
     rows += [change(user="B", title="rare"), change(user="C", title="rarer")]
     found = page_recommendations(frame(spark, LAKE, rows))
-    assert_rows(found.where("user < 'C'").select("user", "title"), [("A", "rare"), ("A", "rarer"), ("B", "rarer")])
+    assert_rows(
+        found.where("user < 'C'").select("user", "title"),
+        [("A", "rare"), ("A", "rarer"), ("B", "rarer")],
+    )
     assert_rows(found.where("user = 'C'").select("place"), [(place,) for place in range(1, 6)])
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_expected_salaries_beat_the_median(spark, sample, scale):
-    scored = models.salary_model(spark, sample(scale)).select("line_no", "salary", "expected_salary")
+    scored = models.salary_model(spark, sample(scale)).select(
+        "line_no", "salary", "expected_salary"
+    )
     lines = rows_of(scored.where("salary IS NOT NULL"))
     usual = median(salary for line_no, salary, _ in lines if line_no % 5)
     held_out = [(salary, expected) for line_no, salary, expected in lines if line_no % 5 == 0]
@@ -165,7 +181,9 @@ def test_expected_salaries_beat_the_median(spark, sample, scale):
 
 
 def test_unseen_jobs_get_a_finite_salary_unless_nothing_was_learned(spark):
-    rows = [("a", "x", 100), ("a", "x", 2**62), ("a", "x", -5), ("new", None, None), (None, "y", None)]
+    rows = [
+        ("a", "x", 100), ("a", "x", 2**62), ("a", "x", -5), ("new", None, None), (None, "y", None)
+    ]
     staff = frame(spark, "job_title string, department string, salary bigint", rows)
     expected = rows_of(with_expected_salary(staff, F.lit(True)).select("expected_salary"))
     assert len(expected) == 5 and all(math.isclose(salary, 100) for (salary,) in expected)
@@ -174,16 +192,24 @@ def test_unseen_jobs_get_a_finite_salary_unless_nothing_was_learned(spark):
 
 def test_themes_are_told_apart_in_any_script(spark):
     themes = {"Fixed typo": 30, "добавил источник": 20, "画像 追加": 10, "": 4}
-    rows = [change(comment=f"/* s */ {text} [[P{n}]] {n}") for text, k in themes.items() for n in range(k)]
+    rows = [
+        change(comment=f"/* s */ {text} [[P{n}]] {n}")
+        for text, k in themes.items()
+        for n in range(k)
+    ]
     found = comment_topics(frame(spark, LAKE, [*rows, change(comment=None)]), topics=3)
-    shares = {frozenset(terms.split()): share for terms, share in rows_of(found.select("terms", "share"))}
+    shares = {
+        frozenset(terms.split()): share for terms, share in rows_of(found.select("terms", "share"))
+    }
     assert shares == {frozenset(text.lower().split()): k / 64 for text, k in themes.items()}
     assert_rows(found.where("terms = ''").select("topic"), [(OTHER,)])
 
 
 def test_topics_of_the_sample_cover_every_comment(spark, sample):
     found = models.comment_topics(spark, sample("sf0.01"))
-    days = found.groupBy("wiki", "ts").agg(F.sum("comments").alias("n"), F.sum("share").alias("share"))
+    days = found.groupBy("wiki", "ts").agg(
+        F.sum("comments").alias("n"), F.sum("share").alias("share")
+    )
     all_comments = """
         SELECT wiki, ts, count(*) AS n, 1::DOUBLE AS share FROM lake_changes
         WHERE wiki || comment IS NOT NULL GROUP BY wiki, ts"""

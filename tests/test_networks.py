@@ -31,7 +31,9 @@ def lake_of(spark, edits):
 
 def pages_by_user(lake):
     pages = defaultdict(set)
-    for user, wiki, title, kind, bot in rows_of(lake.select("user", "wiki", "title", "type", "bot")):
+    for user, wiki, title, kind, bot in rows_of(
+        lake.select("user", "wiki", "title", "type", "bot")
+    ):
         if None not in (user, wiki, title) and kind in ("edit", "new") and bot == "false":
             pages[user].add((wiki, title))
     return pages
@@ -73,7 +75,8 @@ def assert_link_rank(lake):
     found = rows_of(networks.page_link_rank(lake))
     expected = brute_link_rank(lake)
     assert len(found) == len(expected)
-    assert {(wiki, title): score for wiki, title, score in found} == pytest.approx(expected, abs=1e-10)
+    scores = {(wiki, title): score for wiki, title, score in found}
+    assert scores == pytest.approx(expected, abs=1e-10)
 
 
 def test_components_of_the_sample(sample_lake):
@@ -90,7 +93,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
 
 
 @pytest.mark.parametrize(("min_shared", "min_overlap"), [(3, Fraction(1, 4)), (1, Fraction(3, 5))])
-def test_coeditors_are_exact_despite_pages_that_everybody_edits(spark, monkeypatch, min_shared, min_overlap):
+def test_coeditors_are_exact_despite_pages_that_everybody_edits(
+    spark, monkeypatch, min_shared, min_overlap
+):
     monkeypatch.setattr("quillwake.operators.similarity._HOLDERS_PER_SALT", 20)
     dice = random.Random(0)
     edits = [(user, page) for user in range(300) for page in ("hot", "warm") if dice.random() < 0.8]
@@ -117,16 +122,20 @@ def test_link_rank_with_cycles_dead_ends_and_odd_links(spark):
         "": "[[a]]",
         None: "[[A]]",
     }
-    rows = [change(wiki=w, title=t, comment=c) for t, c in comments.items() for w in ("w", "v", None)]
+    rows = [
+        change(wiki=w, title=t, comment=c) for t, c in comments.items() for w in ("w", "v", None)
+    ]
     assert_link_rank(frame(spark, LAKE, rows[1:] * 2))
 
 
 def test_a_long_branching_revision_history_is_followed_to_its_end(spark):
-    links = [(n, n - 1) for n in range(1, 2_001)] + [(5_000, 10), (5_000, 20), (5_000, 4_999), (7, 7)]
+    links = [(n, n - 1) for n in range(1, 2_001)]
+    links += [(5_000, 10), (5_000, 20), (5_000, 4_999), (7, 7)]
     values = [event(revision={"new": new, "old": old}) for new, old in links]
     values.append(event(wiki="other", revision={"new": "0009", "old": 8}))
     records = frame(spark, TOPIC_RECORD, [record(n, value) for n, value in enumerate(values)])
-    expected = [("w", n, 1, n - 1) for n in range(1, 2_001)] + [("w", 5_000, 1, 20), ("other", 9, 9, 0)]
+    expected = [("w", n, 1, n - 1) for n in range(1, 2_001)]
+    expected += [("w", 5_000, 1, 20), ("other", 9, 9, 0)]
     assert_rows(networks.revision_chains(records), expected)
 
 

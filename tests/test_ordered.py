@@ -22,7 +22,10 @@ def groups():
     dice = random.Random(0)
     sizes = {"hot": 300, None: 40, "pair": 2, "single": 1}
     return {
-        key: [(p, dice.choice([None, *range(-5, 9)])) for p in sorted(dice.sample(range(-500, 500), n))]
+        key: [
+            (p, dice.choice([None, *range(-5, 9)]))
+            for p in sorted(dice.sample(range(-500, 500), n))
+        ]
         for key, n in sizes.items()
     }
 
@@ -60,7 +63,9 @@ def test_running_aggregates_cover_all_earlier_rows(rows, groups, width, aggregat
 def test_top_rows_of_each_group(rows, groups):
     best = top_per_group(rows, ["key"], [F.desc("position")], 2)
     expected = [
-        (key, *row, place) for key, group in groups.items() for place, row in enumerate(group[:-3:-1], 1)
+        (key, *row, place) for key, group in groups.items() for place, row in enumerate(
+            group[:-3:-1], 1
+        )
     ]
     assert_rows(best, expected)
 
@@ -80,7 +85,9 @@ def test_quantiles_are_exact_over_the_whole_integer_range(spark):
         quantiles = (known[position - 1] if known else None for position in positions)
         expected.append((key, len(values), len(known), *quantiles))
     rows = [(key, value) for key, values in samples.items() for value in values]
-    found = exact_quantiles(frame(spark, "key string, value bigint", rows), ["key"], "value", percents)
+    found = exact_quantiles(
+        frame(spark, "key string, value bigint", rows), ["key"], "value", percents
+    )
     assert_rows(found, expected)
 
 

@@ -14,8 +14,9 @@ from quillwake.sources.dataset import read_table
 @pytest.fixture
 def plan_of(spark, sample, capsys):
     def explain(query):
-        frame = named_queries()[query](spark, sample("sf0.001")) if isinstance(query, str) else query
-        frame.explain("formatted")
+        if isinstance(query, str):
+            query = named_queries()[query](spark, sample("sf0.001"))
+        query.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -29,7 +30,8 @@ def test_the_daily_rollup_reads_one_partition_and_five_columns(spark, sample, pl
     lake = lake_copy(read_table(spark, sample("sf0.001"), "lake_changes"))
     plan = plan_of(mart_rows(partition_filter(lake.read(), ["20250109"])))
     assert re.search(r"PartitionFilters: .*= 20250109", plan)
-    assert "struct<title:string,title_url:string,comment:string,timestamp:string,bot:string>" in plan
+    columns = "title:string,title_url:string,comment:string,timestamp:string,bot:string"
+    assert f"ReadSchema: struct<{columns}>" in plan
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (2, 0)
 
 

@@ -16,7 +16,7 @@ from tests.support.compare import assert_rows, rows_of, standard_json
 # Made up for the test, some of them deliberately corrupted.
 ODD_BODIES = [
     '\r\n\t{"a": [1e400, -0, 9223372036854775807, 0.1],\r "a/~*": {}, "": [[], null]} ',
-    '{"twice": 1, "twice": {"document": "  two  spaces \\n   😀"}}',
+    '{"twice": 1, "twice": {"document": "  two  spaces \\n \u2028 😀"}}',
     "[" * 200 + "]" * 200,
     *("null", '"}"', "", None, "[1,]", "NaN", "{} x", '"tab\t"'),
 ]
@@ -25,7 +25,9 @@ ODD_BODIES = [
 @pytest.fixture
 def responses(spark, sample):
     odd = [{"doc_id": -n, "body": body} for n, body in enumerate(ODD_BODIES)]
-    return read_table(spark, sample("sf0.01"), "api_responses").union(frame(spark, API_RESPONSE, odd))
+    return read_table(spark, sample("sf0.01"), "api_responses").union(
+        frame(spark, API_RESPONSE, odd)
+    )
 
 
 def test_the_archive_holds_every_valid_body_once(spark, responses, tmp_path):
@@ -33,11 +35,15 @@ def test_the_archive_holds_every_valid_body_once(spark, responses, tmp_path):
     responses_to_archive(responses.selectExpr("doc_id + 1 AS doc_id", "body"), target)
     rejected = responses_to_archive(responses, target)
 
-    parsed = {doc_id: standard_json(body) for doc_id, body in rows_of(responses.select("doc_id", "body"))}
+    parsed = {
+        doc_id: standard_json(body) for doc_id, body in rows_of(responses.select("doc_id", "body"))
+    }
     assert_rows(rejected, [(doc_id,) for doc_id, (valid, _) in parsed.items() if not valid])
     archive = rows_of(read_archive(spark, target))
     assert len(archive) == len(parsed)
-    assert {doc_id: (stored, text and json.loads(text)) for doc_id, stored, text in archive} == parsed
+    assert {
+        doc_id: (stored, text and json.loads(text)) for doc_id, stored, text in archive
+    } == parsed
 
     files = (tmp_path / "archive").glob("stored=true/part-*")
     lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
@@ -45,10 +51,18 @@ def test_the_archive_holds_every_valid_body_once(spark, responses, tmp_path):
     assert {line["doc_id"]: line["document"] for line in lines} == documents
 
 
+def test_a_folder_with_other_content_is_not_overwritten(responses, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        responses_to_archive(responses, str(tmp_path))
+
+
 def test_every_path_is_profiled(responses):
     def visit(path, value):
         first = json.dumps(value)[0]
-        kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+        kinds = {
+            "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"
+        }
         yield path, kinds.get(first, "number")
         for child in value if first == "[" else ():
             yield from visit(f"{path}/*", child)

@@ -11,7 +11,9 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,1024]"]
+)
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quillwake.files import Location
 from quillwake.functions.times import Grain
+from quillwake.session import settings
 from quillwake.sinks import overwrite
 from quillwake.sinks.append import Load, append_once
 from quillwake.sinks.keyed import LOADS_PER_MERGE, KeyedTable
@@ -29,7 +30,9 @@ def after_restart(table, new_table):
 @pytest.mark.parametrize("grain", Grain)
 def test_a_named_partition_is_replaced_then_cleared(spark, new_table, grain):
     table, value = new_table(), "2025010900"[: grain.value]
-    overwrite.overwrite_partition(frame(spark, TIMED, OLD[:1]), table, "ts", "2023120600"[: grain.value], grain)
+    overwrite.overwrite_partition(
+        frame(spark, TIMED, OLD[:1]), table, "ts", "2023120600"[: grain.value], grain
+    )
     other_files = files_in(table)
     for rows in (OLD[1:], [(3, at(T0 + 5))], [(3, at(T0 + 5))], []):
         overwrite.overwrite_partition(frame(spark, TIMED, rows), table, "ts", value, grain)
@@ -57,6 +60,22 @@ def test_dynamic_overwrite_adopts_a_folder_and_spares_other_partitions(spark, ne
     assert files_in(table, "key=01/*") == spared
 
 
+@pytest.mark.parametrize(("stored", "wanted"), [(["key"], ["n"]), (["key"], []), ([], ["key"])])
+def test_a_folder_with_another_layout_is_not_adopted(spark, new_table, stored, wanted):
+    rows, table = frame(spark, KEYED, [("a", 1)]), new_table()
+    overwrite.overwrite_table(rows, table, stored)
+    with pytest.raises(ValueError, match="is not partitioned by"):
+        after_restart(table, new_table).ensure(rows.schema, wanted)
+
+
+def test_a_whole_table_is_replaced_in_its_place_whatever_the_session_prefers(spark, new_table):
+    table = new_table()
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for key, target in (("a", table), ("b", Table(spark, table.name))):
+            overwrite.overwrite_table(frame(spark, KEYED, [(key, 1)]), target, ["key"])
+    assert_rows(spark.read.parquet(table.path), [(1, "b")])
+
+
 def test_truncating_replaces_rows_and_replacing_also_the_schema(spark, new_table):
     staging, summary = new_table(), new_table()
     for rows in ([("a", 1)], [("b", 2)], [("b", 2)]):
@@ -115,7 +134,8 @@ def test_a_late_older_row_never_replaces_a_newer_one(spark, new_table):
     keyed = KeyedTable(new_table(), KEYED, ["key"], newest_by=["n"])
     keyed.upsert(frame(spark, KEYED, [("a", 5), ("b", 5)]), Load("w", 0))
     keyed.upsert(frame(spark, KEYED, [("a", 4), ("b", 6)]), Load("w", 1))
-    assert_rows(keyed.read(), [("a", 5), ("b", 6)])
+    for table in (keyed, KeyedTable.open(after_restart(keyed.table, new_table))):
+        assert_rows(table.read(), [("a", 5), ("b", 6)])
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, new_table):

@@ -39,7 +39,9 @@ def test_fields_survive_a_trip_through_csv(spark):
     def text():
         return "".join(dice.choices(' ",\\#é😀\t\n', k=dice.randrange(4))) or None
 
-    people = [(*(text() for _ in range(7)), dice.randrange(-(2**63), 2**63), text()) for _ in range(500)]
+    people = [
+        (*(text() for _ in range(7)), dice.randrange(-(2**63), 2**63), text()) for _ in range(500)
+    ]
     lines = []
     for number, fields in enumerate(people, 2):
         line = io.StringIO()
@@ -98,12 +100,21 @@ def test_a_rerun_replaces_staging_and_quarantine(spark, export, new_table):
     for files in (export(1, person(1), "x"), export(2, person("n/a"), person(2))):
         staff.load_with_quarantine(read_export_files(spark, files), staging, quarantine)
     assert_rows(staging.read().select("export_date", "salary"), [(date(2025, 1, 2), 2)])
-    assert_rows(quarantine.read().select("line_no", "line", "reason"), [(2, person("n/a"), "salary")])
+    assert_rows(
+        quarantine.read().select("line_no", "line", "reason"), [(2, person("n/a"), "salary")]
+    )
 
 
 def test_history_grows_one_export_at_a_time(spark, export, new_table):
     history = new_table()
-    days = {1: [person(1), person(5)], 2: [person(5)], 3: ["bad"], 4: [], 5: [person(5)], 6: [person("")]}
+    days = {
+        1: [person(1), person(5)],
+        2: [person(5)],
+        3: ["bad"],
+        4: [],
+        5: [person(5)],
+        6: [person("")],
+    }
     for day in [*days, 6, 2]:
         staff.merge_history(read_export_files(spark, export(day, *days[day])), history)
     first, gone, back, unpaid = (date(2025, 1, day) for day in (1, 4, 5, 6))

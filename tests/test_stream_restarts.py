@@ -1,4 +1,4 @@
-"""Every stream gives its one-batch result when it is fed in parts and stopped at awkward moments."""
+"""Streams give the same result when they are fed in parts and stopped at awkward moments."""
 
 import random
 from functools import partial
@@ -63,9 +63,11 @@ def feed_in_parts(spark, data_dir, tmp_path, monkeypatch):
             if part == 1:
                 with monkeypatch.context() as patch:
                     patch.setattr(Location, "touch", touch_then_stop)
-                    pytest.raises(StreamingQueryException, run).match("stopped")
+                    with pytest.raises(StreamingQueryException, match="stopped"):
+                        run()
             if part == 2:
-                pytest.raises(StreamingQueryException, run, StopsBeforeSavingProgress).match("stopped")
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    run(StopsBeforeSavingProgress)
             run()
 
     return drive
@@ -75,7 +77,9 @@ def feed_in_parts(spark, data_dir, tmp_path, monkeypatch):
 def test_live_tables(spark, data_dir, feed_in_parts, new_table, job):
     table = new_table()
     more = {"lake": read_table(spark, data_dir, "lake_changes")} if job == "new-editors" else {}
-    feed_in_parts(dirty.topic_records, lambda records, run: LIVE_JOBS[job](records, table, run, **more))
+    feed_in_parts(
+        dirty.topic_records, lambda records, run: LIVE_JOBS[job](records, table, run, **more)
+    )
     sql = getattr(streams, f"STREAM_{job.replace('-', '_').upper()}_SQL")
     assert_matches_sql(table.read().select(*duck(data_dir).sql(sql).columns), sql, data_dir)
 
@@ -111,7 +115,8 @@ def test_checked_ingest(data_dir, feed_in_parts, new_table):
 
 
 def test_topic_to_mart(spark, data_dir, feed_in_parts):
-    lake, target = lake_copy(read_table(spark, data_dir, "lake_changes")), mart_copy(spark, data_dir)
+    lake = lake_copy(read_table(spark, data_dir, "lake_changes"))
+    target = mart_copy(spark, data_dir)
     feed_in_parts(
         dirty.topic_records,
         lambda records, run: ingest.start_topic_to_mart(records, lake, target, run, send_time()),
@@ -121,11 +126,15 @@ def test_topic_to_mart(spark, data_dir, feed_in_parts):
 
 def test_latest_responses(data_dir, feed_in_parts, new_table):
     table = new_table()
-    feed_in_parts(dirty.api_responses, lambda rows, run: latest.start_latest_responses(rows, table, run))
+    feed_in_parts(
+        dirty.api_responses, lambda rows, run: latest.start_latest_responses(rows, table, run)
+    )
     assert_matches_sql(table.read(), responses.RESPONSE_LATEST_UPSERT_SQL, data_dir)
 
 
-def test_feed_to_topic_also_with_lines_captured_again_later(spark, data_dir, feed_in_parts, new_table, tmp_path):
+def test_feed_to_topic_also_with_lines_captured_again_later(
+    spark, data_dir, feed_in_parts, new_table, tmp_path
+):
     target, status = FolderTopic(new_table()), new_table()
 
     def start(lines, run):
@@ -142,7 +151,9 @@ def test_feed_to_topic_also_with_lines_captured_again_later(spark, data_dir, fee
     assert_matches_sql(status.read().drop("last_seq"), last_connections, data_dir)
     failures = status.read().where("ending = 'failed'").select("feed", "conn", "last_seq")
     assert failures.count() > 0
-    assert_rows(failures.subtract(feed.feed_payload_audit(spark, data_dir).drop("payload", "reason")), [])
+    assert_rows(
+        failures.subtract(feed.feed_payload_audit(spark, data_dir).drop("payload", "reason")), []
+    )
 
 
 def test_feed_to_mart(spark, data_dir, new_table, tmp_path, monkeypatch):
