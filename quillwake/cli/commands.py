@@ -1,5 +1,6 @@
 """The commands. Each parameter is one of `options.OPTIONS`, and each docstring is a help text."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
@@ -20,7 +21,7 @@ from quillwake.sinks.topic import Topic
 from quillwake.sources.folders import folder_stream
 from quillwake.sources.staff import read_export_files
 from quillwake.streaming import chain, ingest, latest, publish
-from quillwake.streaming.run import StreamRun
+from quillwake.streaming.run import StreamRun, follow
 from quillwake.tables import Table
 
 # The exit status of a staff job that did its work but had to refuse an export.
@@ -49,7 +50,7 @@ def feed_to_topic(
     """Publish the fresh events of captured feed lines."""
     stream = folder_stream(spark, lines, FEED_LINE, batch_size)
     run = StreamRun(checkpoint, interval)
-    publish.start_feed_to_topic(stream, runs, topic, status, run, look_back).awaitTermination()
+    follow(publish.start_feed_to_topic(stream, runs, topic, status, run, look_back))
 
 
 @command
@@ -66,9 +67,9 @@ def topic_to_lake(
     """Append a topic's events to the lake; with a quarantine, only the sound ones."""
     records, run = topic_records(spark, source, batch_size), StreamRun(checkpoint, interval)
     if quarantine:
-        ingest.start_checked_ingest(records, lake, quarantine, run, clock).awaitTermination()
+        follow(ingest.start_checked_ingest(records, lake, quarantine, run, clock))
     else:
-        ingest.start_topic_to_lake(records, lake, run, clock).awaitTermination()
+        follow(ingest.start_topic_to_lake(records, lake, run, clock))
 
 
 @command
@@ -90,7 +91,7 @@ def topic_to_mart(
 ) -> None:
     """Append a topic's events to the lake and refresh the mart days that they touch."""
     records, run = topic_records(spark, source, batch_size), StreamRun(checkpoint, interval)
-    ingest.start_topic_to_mart(records, lake, mart, run, clock).awaitTermination()
+    follow(ingest.start_topic_to_mart(records, lake, mart, run, clock))
 
 
 @command
@@ -201,7 +202,7 @@ def live_responses(
     """Keep each endpoint's newest valid response."""
     stream = folder_stream(spark, responses, API_RESPONSE, batch_size)
     run = StreamRun(checkpoint, interval)
-    latest.start_latest_responses(stream, target, run).awaitTermination()
+    follow(latest.start_latest_responses(stream, target, run))
 
 
 @command
@@ -212,15 +213,21 @@ def live(
     target: Table,
     checkpoint: str,
     lake: Table | None = None,
+    max_disorder: timedelta | None = None,
     interval: str | None = None,
     batch_size: int | None = None,
 ) -> None:
     """Keep one of the live tables current from a topic; new-editors also needs the lake."""
-    if (job == "new-editors") != bool(lake):
+    takes = inspect.signature(LIVE_JOBS[job]).parameters
+    if ("lake" in takes) != bool(lake):
         raise SystemExit("--lake goes with --job new-editors, and only with it")
     more = {"lake": lake.read()} if lake else {}
+    if max_disorder is not None:
+        if "max_disorder" not in takes:
+            raise SystemExit(f"{job} accepts any lateness and takes no --max-disorder")
+        more["max_disorder"] = max_disorder
     records, run = topic_records(spark, source, batch_size), StreamRun(checkpoint, interval)
-    LIVE_JOBS[job](records, target, run, **more).awaitTermination()
+    follow(LIVE_JOBS[job](records, target, run, **more))
 
 
 @command

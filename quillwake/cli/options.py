@@ -118,6 +118,12 @@ OPTIONS = {
     ),
     "checkpoint": Option("where the stream saves its progress", metavar="FOLDER"),
     "interval": Option("such as '1 minute'; without it, work off what is there and end"),
+    "max_disorder": Option(
+        "how far a record's send time may trail the newest before its window is forgotten",
+        lambda spark, hours: timedelta(hours=hours),
+        type=float,
+        metavar="HOURS",
+    ),
     "batch_size": Option("most Kafka records, or most files, per micro-batch", type=int),
     "lake": Option("the lake table", lake, metavar="NAME[=FOLDER]"),
     "mart": Option(f"NAME[=FOLDER], or {_BIGQUERY}PROJECT/DATASET.TABLE/STAGING_BUCKET", mart),

@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from quillwake.session import cached
+
 log = logging.getLogger(__name__)
 
 _EXAMPLES = 10
@@ -11,9 +13,8 @@ _EXAMPLES = 10
 
 def warn_about(findings: DataFrame, what: str, listed_in: str) -> None:
     """If there are findings, log their number, the first few and where all of them are listed."""
-    if examples := findings.take(_EXAMPLES):
-        count = len(examples) if len(examples) < _EXAMPLES else findings.count()
-        shown = "; ".join(
-            " ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples
-        )
-        log.warning("%s: %d, such as %s. See %s.", what, count, shown, listed_in)
+    with cached(findings):
+        if count := findings.count():
+            rows = (row.asDict().items() for row in findings.take(_EXAMPLES))
+            shown = "; ".join(" ".join(f"{name}={value}" for name, value in row) for row in rows)
+            log.warning("%s: %d, such as %s. See %s.", what, count, shown, listed_in)

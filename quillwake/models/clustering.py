@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from quillwake.session import materialize
 
-_PARTS_PER_POINT = 8
+_MEAN_PARTS = 8
+_MOST_PARTS = 100_000
 
 
 def fit_kmeans(points: DataFrame, clusters: int, attempts: int = 1) -> KMeansModel | None:
@@ -19,7 +20,7 @@ def fit_kmeans(points: DataFrame, clusters: int, attempts: int = 1) -> KMeansMod
     (mean_count,) = points.agg(F.avg("count")).first()
     if mean_count is None:
         return None
-    parts = F.ceil(F.col("count") / mean_count * _PARTS_PER_POINT)
+    parts = F.least(F.ceil(F.col("count") / mean_count * _MEAN_PARTS), F.lit(_MOST_PARTS))
     weights = F.array_repeat(F.col("count") / parts, parts.cast("int"))
     split = points.select("features", F.explode(weights).alias("weight"))
     learner = KMeans(k=clusters, weightCol="weight", maxIter=40)

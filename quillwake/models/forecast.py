@@ -52,8 +52,7 @@ def volume_forecast(
     wave = F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
     predicted = F.greatest(F.col("level") + trust * wave, F.lit(0.0))
     return (
-        fits.withColumn("hour", F.explode(F.sequence(F.lit(start).cast("long"), F.lit(end - 1))))
-        .where(hour >= split)
+        fits.withColumn("hour", F.explode(F.sequence(F.lit(split).cast("long"), F.lit(end - 1))))
         .join(hourly, ["wiki", "hour"], "left")
         .select(
             "wiki",

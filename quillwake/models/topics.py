@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quillwake.functions.events import all_present, words
 from quillwake.models.clustering import fit_kmeans
 from quillwake.session import materialize
+from quillwake.tables import sql_text
 
 OTHER = -1
 
@@ -56,8 +57,8 @@ def _with_topic(comments: DataFrame, vocabulary: list[str], topics: int) -> Data
             Normalizer(inputCol="counts", outputCol="features"),
         ]
     )
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    comments = comments.withColumn("words", F.filter("words", lambda w: F.array_contains(known, w)))
+    known = F.expr(f"filter(words, word -> word IN ({', '.join(map(sql_text, vocabulary))}))")
+    comments = comments.withColumn("words", known)
     is_worded = F.size("words") > 0
 
     wordings = comments.groupBy("words").agg(F.sum("count").alias("count")).where(is_worded)

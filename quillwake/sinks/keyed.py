@@ -1,8 +1,9 @@
 """Upserts on plain Parquet, which has no MERGE.
 
 A load writes only the rows it changes, into a folder of its own, and the table's name is a view
-that picks each key's newest row. Every few loads the folders are merged into one. Folders are
-reused in turn, so the table's size on disk follows its keys and not its history.
+that picks each key's newest row. Every 4th load absorbs the three before it, every 16th the fifteen
+before it, and so on. After n loads, a row was thus rewritten about log n times, and the view reads
+about log n folders.
 """
 
 import json
@@ -16,9 +17,9 @@ from quillwake.files import Location
 from quillwake.sinks.append import Load, drain
 from quillwake.tables import Table
 
-LOADS_PER_MERGE = 8
-# Twice as many folders as are in use, so that running readers keep their files for a while.
-_FOLDERS = 2 * LOADS_PER_MERGE
+LOADS_PER_MERGE = 4
+# Folders of each span are reused in turn, late enough for running readers to finish.
+_FOLDERS_PER_SPAN = 4 * LOADS_PER_MERGE
 _DEFINITION = "_definition.json"
 
 
@@ -26,7 +27,7 @@ class KeyedTable:
     """A table with one row per key, for one writer at a time. Null is a key like any other.
 
     The row of the latest load wins. With `newest_by`, the row that is greatest in these columns
-    wins instead, whenever it arrived.
+    wins instead, whenever it arrived; nothing can be deleted from such a table.
     """
 
     def __init__(
@@ -49,7 +50,7 @@ class KeyedTable:
 
         marks = (name.split("__")[1:] for name in self._folder.glob("load-*/_done__*"))
         loads = [(int(version), Load(writer, int(number))) for version, writer, number in marks]
-        self._version, self.last_load = max(loads, default=(-1, None))
+        self._version, self.last_load = max(loads, default=(0, None))
         self._publish()
 
     @classmethod
@@ -79,8 +80,12 @@ class KeyedTable:
             tombstones = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if version % LOADS_PER_MERGE == 0 and not self.is_new:
-            changes = self._merged_with_stored(changes)
+
+        if absorbed := self._folders_after(version - _span(version)):
+            spark = changes.sparkSession
+            versions = spark.read.schema(changes.schema).parquet(*absorbed).unionByName(changes)
+            newest = spark.sql(self._newest_sql("{versions}"), versions=versions)
+            changes = newest.select(*changes.columns)
 
         target = self._folder_of(version)
         changes.write.parquet(target.uri, mode="overwrite")
@@ -89,40 +94,42 @@ class KeyedTable:
         self._publish()
 
     def _folder_of(self, version: int) -> Location:
-        return self._folder / f"load-{version % _FOLDERS}"
-
-    def _live_folders(self) -> list[str]:
-        """The folder of the last merge and those of the loads since."""
-        merged = self._version - self._version % LOADS_PER_MERGE
-        return [self._folder_of(version).uri for version in range(merged, self._version + 1)]
-
-    def _merged_with_stored(self, changes: DataFrame) -> DataFrame:
-        spark = changes.sparkSession
-        stored = spark.read.schema(changes.schema).parquet(*self._live_folders())
-        newest = self._newest_rows_sql("{versions}", changes.columns)
-        return spark.sql(newest, versions=stored.unionByName(changes))
-
-    def _newest_rows_sql(self, source: str, columns: Sequence[str]) -> str:
+        span = _span(version)
+        return self._folder / f"load-{span}-{version // span % _FOLDERS_PER_SPAN}"
+
+    def _folders_after(self, earlier: int) -> list[str]:
+        """The folders that together hold the loads since the version `earlier`."""
+        folders, version = [], self._version
+        while version > earlier:
+            folders.append(self._folder_of(version).uri)
+            version -= _span(version)
+        return folders
+
+    def _newest_sql(self, source: str) -> str:
         order = ", ".join(f"`{name}` DESC" for name in [*self._newest_by, "_version"])
-        return f"""
-            SELECT {_names(columns)} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {_names(self._keys)} ORDER BY {order}) _n
-                FROM {source})
-            WHERE _n = 1 AND NOT _deleted"""
+        age = f"row_number() OVER (PARTITION BY {_names(self._keys)} ORDER BY {order})"
+        return f"SELECT * FROM (SELECT *, {age} AS _age FROM {source}) WHERE _age = 1"
 
     def _view_sql(self) -> str:
         if self.is_new:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        loads = [f"SELECT * FROM parquet.`{folder}`" for folder in self._live_folders()]
-        if len(loads) == 1:
-            return f"SELECT {_names(self._schema.names)} FROM ({loads[0]})"
-        return self._newest_rows_sql(f"({' UNION ALL '.join(loads)})", self._schema.names)
+        loads = [f"SELECT * FROM parquet.`{folder}`" for folder in self._folders_after(0)]
+        newest = loads[0] if len(loads) == 1 else self._newest_sql(f"({' UNION ALL '.join(loads)})")
+        return f"SELECT {_names(self._schema.names)} FROM ({newest}) WHERE NOT _deleted"
 
     def _publish(self) -> None:
         verb = "ALTER" if self.table.exists() else "CREATE"
         self.table.spark.sql(f"{verb} VIEW {self.table.name} AS {self._view_sql()}")
 
 
+def _span(version: int) -> int:
+    """How many loads the folder of a version holds. Versions count from 1."""
+    span = 1
+    while version % (span * LOADS_PER_MERGE) == 0:
+        span *= LOADS_PER_MERGE
+    return span
+
+
 def _names(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in columns)

@@ -1,6 +1,7 @@
 """Starting a stream: where its progress is saved, how often it runs and who gets its batches."""
 
 import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from quillwake.session import is_local, scratch_folder, settings
 from quillwake.sinks.append import Load
 from quillwake.tables import Table
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 10
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,6 +62,20 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def follow(query: StreamingQuery) -> None:
+    """Wait for a stream to end, logging its batches and any rows that came too late to count."""
+    logged, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId <= logged or not batch.numInputRows:
+                continue
+            logged = batch.batchId
+            log.info("Batch %d took %d ms", batch.batchId, batch.batchDuration)
+            if any(step.numRowsDroppedByWatermark for step in batch.stateOperators):
+                log.warning("Records of batch %d came too late; raise max_disorder", batch.batchId)
+
+
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     """What suits these streams, for the settings that the session leaves open."""
     suitable = {

@@ -5,7 +5,12 @@ from collections import defaultdict
 
 from quillwake.jobs.sketches import store_user_sketches
 from quillwake.plans import estimates, sql
-from quillwake.reports.estimates import approx_comment_counts, rolling_users
+from quillwake.reports.estimates import (
+    approx_comment_counts,
+    edit_size_quantiles,
+    hot_pages,
+    rolling_users,
+)
 from quillwake.schemas import LAKE
 from tests.support.build import change, frame
 from tests.support.compare import assert_rows, duck, rows_of
@@ -89,3 +94,19 @@ def test_hot_pages(spark, sample):
             assert abs(estimate - rows) <= 0.001 * total
         else:
             assert rows < 0.005 * wiki_rows
+
+
+def test_hot_pages_among_far_more_titles_than_counters(spark):
+    title = """CASE WHEN id % 1000 < 5 THEN 'hot' WHEN id % 10000 BETWEEN 100 AND 138 THEN 'warm'
+                    WHEN id % 3 = 0 THEN '' ELSE string(id) END AS title"""
+    lake = spark.range(600_000).selectExpr("'w' AS wiki", title)
+    found = dict(rows_of(hot_pages(lake).select("title", "rows_estimate")))
+    assert found.keys() == {"", "hot"} and abs(found["hot"] - 3_000) <= 600
+
+
+def test_quantiles_of_far_more_sizes_than_a_sketch_keeps(spark):
+    value = """binary(printf('{"wiki":"w","length":{"old":0,"new":1%016d1}}', id)) AS value"""
+    [(_, _, edits, *sizes)] = rows_of(edit_size_quantiles(spark.range(200_000).selectExpr(value)))
+    for p, size in zip((0.5, 0.9, 0.99), sizes):
+        position, last_digit = divmod(size - 10**17, 10)
+        assert last_digit == 1 and abs(position / edits - p) <= 0.005

@@ -118,7 +118,7 @@ def test_tables_that_the_catalog_places_can_be_written(spark, new_table):
 
 def test_upserts_and_deletions_survive_merges_and_restarts(spark, new_table):
     table, expected = new_table(), {}
-    for number in range(2 * LOADS_PER_MERGE + 3):
+    for number in range(LOADS_PER_MERGE**2 + 6):
         keyed = KeyedTable(after_restart(table, new_table), KEYED, ["key"])
         rows = {None: number, f"k{number % 5}": number, f"own{number}": 0}
         gone = f"k{(number + 2) % 5}"
@@ -127,7 +127,8 @@ def test_upserts_and_deletions_survive_merges_and_restarts(spark, new_table):
             keyed.upsert(frame(spark, KEYED, attempt.items()), Load("w", number), deleted)
         expected = {key: n for key, n in (expected | rows).items() if key != gone}
         assert_rows(keyed.read(), expected.items())
-    assert len(files_in(table, "load-*")) == 2 * LOADS_PER_MERGE
+    assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 4
+    assert len(files_in(table, "load-1-*")) == 12
 
 
 def test_a_late_older_row_never_replaces_a_newer_one(spark, new_table):
