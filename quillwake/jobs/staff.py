@@ -128,7 +128,7 @@ def salary_trend(totals: Table) -> DataFrame:
     """
     # An export without staff has a partition but no rows.
     partitions = totals.spark.sql(f"SHOW PARTITIONS {totals.name}").collect()
-    days = sorted(name.partition("=")[2] for (name,) in partitions)
+    days = sorted(date.fromisoformat(name.partition("=")[2]) for (name,) in partitions)
     next_export = F.create_map(*(F.lit(day) for pair in pairwise(days) for day in pair))
 
     current = totals.read()

@@ -33,6 +33,12 @@ def export(tmp_path):
     return write
 
 
+@pytest.fixture(params=["true", "false"])
+def either_ansi_mode(spark, request):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
 def test_fields_survive_a_trip_through_csv(spark):
     dice = random.Random(0)
 
@@ -85,13 +91,12 @@ def test_a_refused_export_changes_neither_table(export, new_table):
     assert_rows(rollup.read(), [("Clerk", None, 10), ("Intern", None, None)])
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_only_a_total_beyond_64_bits_fails_the_load(spark, export, new_table, ansi):
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_only_a_total_beyond_64_bits_fails_the_load(export, new_table):
     staging, rollup, most = new_table(), new_table(), 2**63 - 1
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        staff.csv_to_rollup(export(1, person(most), person(most), person(-most)), staging, rollup)
-        with pytest.raises(Exception, match="does not fit 64 bits"):
-            staff.csv_to_rollup(export(2, person(most), person(1)), staging, rollup)
+    staff.csv_to_rollup(export(1, person(most), person(most), person(-most)), staging, rollup)
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        staff.csv_to_rollup(export(2, person(most), person(1)), staging, rollup)
     assert_rows(rollup.read(), [("Clerk", None, most)])
 
 
@@ -122,6 +127,7 @@ def test_history_grows_one_export_at_a_time(spark, export, new_table):
     assert_rows(history.read().select("valid_from", "valid_to", "salary"), expected)
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
 def test_reloading_a_day_of_totals_replaces_that_day_alone(spark, export, new_table):
     totals = new_table()
 
