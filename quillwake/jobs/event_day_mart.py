@@ -55,7 +55,8 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     pending = _event_days_by_ingest_day(waiting)
 
     for days in batched(sorted(pending), _DAYS_PER_PASS):
-        for day, rows in _loads(comments, applied, {day: pending[day] for day in days}):
+        upcoming = {day: pending[day] for day in days}
+        for day, rows in _loads(comments, applied, upcoming).items():
             overwrite_dynamic(rows, mart, ["event_day"])
             applied[day] = pending[day]
             note = json.dumps(sorted(map(str, pending[day])))
@@ -64,9 +65,7 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     return sorted(pending)
 
 
-def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[
-    tuple[str, DataFrame]
-]:
+def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> dict[str, DataFrame]:
     """Each upcoming day with the mart rows of the event days it touches, as they stand after it.
 
     One aggregation has a column for each day's counts. A backlog is thus shuffled once, though most
@@ -98,13 +97,11 @@ def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> list[
 
     def after(day: str) -> DataFrame:
         count, last = (F.col(f"{name}_{positions[day]}").cast("int") for name in ("count", "last"))
-        return counts.where(event_day.isin(upcoming[day]) & last.isNotNull()).select(
-            *_KEY, count.alias("count_comments"), F.element_at(F.lit(holders), last).alias(
-                "last_ts"
-            )
-        )
+        last_ts = F.element_at(F.lit(holders), last).alias("last_ts")
+        rows = counts.where(event_day.isin(upcoming[day]) & last.isNotNull())
+        return rows.select(*_KEY, count.alias("count_comments"), last_ts)
 
-    return [(day, after(day)) for day in upcoming]
+    return {day: after(day) for day in upcoming}
 
 
 def _event_days_by_ingest_day(comments: DataFrame) -> Holdings:

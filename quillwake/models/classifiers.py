@@ -10,7 +10,7 @@ from quillwake.functions.events import all_present, page_key, whole_number, word
 from quillwake.operators.changes import with_event_fields
 from quillwake.operators.columns import computed_once
 from quillwake.operators.ordered import first_per_key
-from quillwake.schemas import RECORD_POSITION
+from quillwake.schemas import RECORD_POSITION, column_name
 from quillwake.session import materialize
 
 _FEATURES = 1 << 16
@@ -60,7 +60,7 @@ def _edits(records: DataFrame) -> DataFrame:
     texts = "wiki", "title", "user", "comment", "bot", "minor", "patrolled", "namespace"
     events = computed_once(
         with_event_fields(records, *texts, *numbers.values()),
-        **{name: whole_number(F.col(field.replace(".", "_"))) for name, field in numbers.items()},
+        **{name: whole_number(F.col(column_name(field))) for name, field in numbers.items()},
     ).where(all_present("wiki", *numbers))
 
     growth = F.col("size") - F.col("size_before")

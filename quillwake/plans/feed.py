@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillwake.jobs import feed as jobs
 from quillwake.operators.payloads import first_thresholds, invalid_payloads
 from quillwake.plans import sql
-from quillwake.reports.feed import gate_loss, resume_cursors
+from quillwake.reports.feed import gate_loss, reconnect_gaps, resume_cursors
 from quillwake.sinks.marts import ParquetMart
 from quillwake.sinks.topic import FolderTopic, published_events
 from quillwake.sources.dataset import read_table, stream_table
@@ -115,3 +115,18 @@ FEED_GATE_LOSS_SQL = f"""{sql.FEED}
     FROM runs r LEFT JOIN payloads f ON f.feed = r.feed AND f.event_time >= r.since
     LEFT JOIN published p ON (p.feed, p.conn, p.seq) = (f.feed, f.conn, f.seq)
     GROUP BY r.feed"""
+
+
+def feed_reconnect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each feed was offline between its connections, and so missed events unseen."""
+    return reconnect_gaps(read_table(spark, data_dir, "feed_lines"))
+
+
+FEED_RECONNECT_GAPS_SQL = """
+    SELECT feed, count(*) AS connections, sum(closed - opened)::BIGINT AS connected_ms,
+           sum(gap)::BIGINT AS offline_ms, max(gap) AS longest_gap_ms
+    FROM (SELECT feed, epoch_us(min(received_at)) // 1000 AS opened,
+                 epoch_us(max(received_at)) // 1000 AS closed,
+                 greatest(opened - lag(closed) OVER (PARTITION BY feed ORDER BY conn), 0) AS gap
+          FROM feed_lines GROUP BY feed, conn)
+    GROUP BY feed"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillwake.jobs.lake import arrival_delays, compact_lake, merge_new_events, refile_by_event_day
 from quillwake.plans import sql
 from quillwake.plans.scratch import lake_copy, lake_in_place, send_time
-from quillwake.reports.lake import column_profile, source_gaps, volume_alerts
+from quillwake.reports.lake import column_profile, redelivery_audit, source_gaps, volume_alerts
 from quillwake.schemas import LAKE
 from quillwake.sources.dataset import read_table
 from quillwake.tables import Table
@@ -69,6 +69,21 @@ LAKE_SOURCE_GAPS_SQL = f"""
     WHERE COLUMNS(*) IS NOT NULL QUALIFY missing > 0"""
 
 
+def lake_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each ingest day's rows repeat an event, to decide when compaction pays."""
+    return redelivery_audit(read_table(spark, data_dir, "lake_changes"))
+
+
+LAKE_REDELIVERY_AUDIT_SQL = """
+    SELECT ts, count(*) AS row_count, count(*) - count(meta_id) AS without_id,
+           count(meta_id) FILTER (delivery = 1) AS new_events,
+           count(meta_id) FILTER (delivery > 1 AND ts = first_ts) AS same_day_repeats,
+           count(meta_id) FILTER (ts > first_ts) AS earlier_day_repeats
+    FROM (SELECT ts, meta_id, row_number() OVER copies AS delivery, min(ts) OVER copies AS first_ts
+          FROM lake_changes WINDOW copies AS (PARTITION BY meta_id ORDER BY ts))
+    GROUP BY ts"""
+
+
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, distinct values and lengths of every column per ingest day."""
     return column_profile(read_table(spark, data_dir, "lake_changes"))

@@ -1,4 +1,4 @@
-"""What the freshness gate did to each feed."""
+"""What the freshness gate and its reconnects did to each feed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quillwake.functions.events import digest
 from quillwake.operators.gate import as_cuts, gate_connections
 from quillwake.operators.joins import lookup
+from quillwake.operators.ordered import counter_block, with_lags
 from quillwake.operators.payloads import CONNECTION_KEY, before_cut, judged_payloads
 from quillwake.schemas import LINE_POSITION
 
@@ -40,3 +41,26 @@ def gate_loss(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.count_if(F.col("published") == 0).alias("lost"),
     )
     return thresholds.select("feed").join(feeds, "feed", "left").fillna(0)
+
+
+def reconnect_gaps(lines: DataFrame) -> DataFrame:
+    """Per feed: its connections, and the milliseconds that it spent inside and between them.
+
+    A reader doesn't ask for what it missed, so the time between connections is when events vanish
+    without a trace in the captured lines.
+    """
+    received = F.unix_millis("received_at")
+    spans = lines.groupBy(*CONNECTION_KEY).agg(
+        F.min(received).alias("opened"), F.max(received).alias("closed")
+    )
+    gap = F.greatest(F.col("opened") - F.col("last_closed"), F.lit(0))
+    return (
+        with_lags(spans, ["feed"], ["conn"], counter_block("conn"), {"last_closed": ("closed", 1)})
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("connections"),
+            F.sum(F.col("closed") - F.col("opened")).alias("connected_ms"),
+            F.sum(gap).alias("offline_ms"),
+            F.max(gap).alias("longest_gap_ms"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwake.functions.events import all_present, event_second, whole_number
@@ -34,6 +34,34 @@ def source_gaps(lake: DataFrame) -> DataFrame:
     ).where(F.col("missing") > 0)
 
 
+def redelivery_audit(lake: DataFrame) -> DataFrame:
+    """Per ingest day: how many rows are new events, repeats within the day, or repeats of earlier.
+
+    The repeats are what compaction would remove. Those of earlier days also count twice in the
+    mart, once under each ingest day.
+    """
+    rows, has_id = F.col("count"), F.col("meta_id").isNotNull()
+    is_new = has_id & (F.col("ts") == F.col("first_ts"))
+
+    def total(condition: Column, amount: Column) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(0))
+
+    # An event has one row per day here, so this window is small however often it was delivered.
+    return (
+        lake.groupBy("meta_id", "ts")
+        .count()
+        .withColumn("first_ts", F.min("ts").over(Window.partitionBy("meta_id")))
+        .groupBy("ts")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            total(~has_id, rows).alias("without_id"),
+            F.count_if(is_new).alias("new_events"),
+            total(is_new, rows - 1).alias("same_day_repeats"),
+            total(has_id & ~is_new, rows).alias("earlier_day_repeats"),
+        )
+    )
+
+
 def column_profile(lake: DataFrame) -> DataFrame:
     """Per ingest day and column: its nulls, empty texts, exact distinct values and longest text."""
     names = [name for name in lake.columns if name != "ts"]
