@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quillwake.operators.joins import lookup
 from quillwake.session import materialize
 
-_PRODUCTS_PER_PASS = 7
+_PRODUCTS_PER_PASS = 5
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -25,20 +25,25 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     pools = nodes.groupBy("graph").agg((-1 - F.min("id")).alias("pool"), F.count("*").alias("size"))
     matrix = materialize(_transitions(edges, nodes, pools, damping), "transitions")
 
-    # Everything starts in the pool, so the first product gives the even scores.
+    # Everything starts in the pool, so the first product gives the even scores. No score depends on
+    # that of a dead end, so only the last product needs to compute these.
     scores = pools.select(F.col("pool").alias("id"), F.lit(1.0).alias("score"))
-    for product in range(1, iterations + 2):
-        # Grouping by more than the join key leaves the next join a shuffle of its own. Only then
-        # can adaptive execution split the rows of a pool, or of any other hub, over many tasks.
-        scores = (
-            matrix.join(scores.withColumnRenamed("id", "source"), "source")
-            .groupBy("pool", F.col("target").alias("id"))
-            .agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
-            .drop("pool")
-        )
+    for product in range(1, iterations + 1):
+        scores = _multiply(matrix.where(~F.col("dead_end")), scores)
         if product % _PRODUCTS_PER_PASS == 0:
             scores = materialize(scores, "scores")
-    return nodes.join(scores, "id").select("graph", "node", "score")
+    return nodes.join(_multiply(matrix, scores), "id").select("graph", "node", "score")
+
+
+def _multiply(matrix: DataFrame, scores: DataFrame) -> DataFrame:
+    # Grouping by more than the join key leaves the next join a shuffle of its own. Only then can
+    # adaptive execution split the rows of a pool, or of any other hub, over many tasks.
+    return (
+        matrix.join(scores.withColumnRenamed("id", "source"), "source")
+        .groupBy("pool", F.col("target").alias("id"))
+        .agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+        .drop("pool")
+    )
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
@@ -52,26 +57,24 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
 
 def _transitions(edges: DataFrame, nodes: DataFrame, pools: DataFrame, damping: float) -> DataFrame:
     """The share `weight` of a `source`'s score that a `target` has after one iteration."""
-    unlinked = F.when(F.col("links_out") == 0, 1.0).otherwise(1 - damping).alias("unlinked")
-    target = F.col("id").alias("target")
-    pooled = lookup(nodes, pools, ["graph"])
+    targets = lookup(nodes, pools, ["graph"]).withColumn("dead_end", F.col("links_out") == 0)
     by_link = (
         edges.join(nodes.toDF("graph", "source", "source_links", "source_id"), ["graph", "source"])
-        .join(pooled.withColumnRenamed("node", "target"), ["graph", "target"])
-        .withColumn("weight", damping / F.col("source_links"))
-        .select("pool", F.col("source_id").alias("source"), target, "weight", unlinked)
-    )
-    from_pool = pooled.withColumn("weight", 1 / F.col("size")).select(
-        "pool", F.col("pool").alias("source"), target, "weight", unlinked
+        .join(targets.withColumnRenamed("node", "target"), ["graph", "target"])
+        .select("pool", "source_id", "id", "dead_end", damping / F.col("source_links"))
     )
+    from_pool = targets.select("pool", "pool", "id", "dead_end", 1 / F.col("size"))
+
     # Whatever reaches a node also adds to the pool the part that this node won't pass on by links.
-    to_node = F.struct("target", "weight")
+    unlinked = F.col("weight") * F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
+    to_node = F.struct("target", "dead_end", "weight")
     to_pool = F.struct(
-        F.col("pool").alias("target"), (F.col("weight") * F.col("unlinked")).alias("weight")
+        F.col("pool").alias("target"), F.lit(False).alias("dead_end"), unlinked.alias("weight")
     )
     return (
-        by_link.unionByName(from_pool)
+        by_link.union(from_pool)
+        .toDF("pool", "source", "target", "dead_end", "weight")
         .select("pool", "source", F.inline(F.array(to_node, to_pool)))
-        .groupBy("pool", "source", "target")
+        .groupBy("pool", "source", "target", "dead_end")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -8,15 +8,11 @@ from quillwake.functions.times import day_key, day_to_date, epoch_date
 from quillwake.operators.changes import with_event_fields, with_lake_columns
 from quillwake.operators.ordered import first_per_key
 from quillwake.schemas import LAKE, RECORD_POSITION
-from quillwake.session import settings
 from quillwake.sinks.overwrite import overwrite_table
 from quillwake.tables import Table
 
 UNKNOWN_DAY = "unknown"
 
-# Shuffled bytes per written file. As Parquet they shrink to about a third.
-_TASK_SIZE = "384m"
-
 
 def merge_new_events(
     records: DataFrame, lake: Table, set_aside: Table, clock: Column | None = None
@@ -50,7 +46,8 @@ def without_redeliveries(lake: DataFrame) -> DataFrame:
 def compact_lake(lake: Table, target: Table) -> None:
     """Write the lake without redeliveries to another table, in few files of even size per day.
 
-    The source is only read, so a stop loses nothing. Point readers at the target afterwards.
+    The source is only read, so a stop loses nothing. Point readers at the target afterwards. The
+    size of the files follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
     """
     _copy_partitioned(without_redeliveries(lake.read()), lake, target, "ts")
 
@@ -72,8 +69,7 @@ def _copy_partitioned(rows: DataFrame, source: Table, target: Table, column: str
     if source.name == target.name or target.location().overlaps(source.location()):
         raise ValueError(f"{target.name} would overwrite its own source, {source.name}")
     # Unlike a repartition, rebalancing splits a large day over many tasks.
-    with settings(source.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_SIZE}):
-        overwrite_table(rows.hint("rebalance", column), target, [column])
+    overwrite_table(rows.hint("rebalance", column), target, [column])
 
 
 def _insert(rows: DataFrame, table: Table) -> None:

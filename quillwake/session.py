@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillwake.files import Location
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -29,7 +31,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the duration of a block. Their lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
+    # Otherwise adaptive execution may neither merge nor split the partitions of the last shuffle.
+    with settings(rows.sparkSession, {_ADAPTIVE_CACHE: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
