@@ -50,8 +50,8 @@ def gate_connections(
 ) -> DataFrame:
     """One `CONNECTION` row for each connection that the feeds in `thresholds` get to.
 
-    `resume_from` holds each feed's last connection as an earlier call left it. Lines that this
-    call has already read are skipped, and the rest continue where it stopped.
+    `resume_from` holds each feed's last connection as an earlier call left it. Lines that were
+    read then are skipped, and the rest continue where it stopped.
     """
     starts = thresholds.select("feed", F.col("threshold").alias("cursor"))
     if resume_from is None:

@@ -36,15 +36,13 @@ def activity_totals(lake: DataFrame) -> DataFrame:
     kind = F.col("kind")
     event, user, page = range(3)
     members = F.posexplode(F.array("meta_id", "user", page_key())).alias("kind", "member")
+    keys = ["kind", "member", "ts", "wiki"]
     level = F.when(F.grouping("ts") == 1, "all").when(F.grouping("wiki") == 1, "day")
     return (
         lake.where(F.col("meta_id").isNotNull())
         .select("ts", "wiki", (~by_human()).alias("by_bot"), members)
         .where(F.col("member").isNotNull())
-        .groupingSets(
-            [["kind", "member", *keys] for keys in (["ts", "wiki"], ["ts"], [])],
-            "kind", "member", "ts", "wiki",
-        )
+        .groupingSets([keys, keys[:-1], keys[:-2]], *keys)
         .agg(level.otherwise("wiki").alias("level"), F.max("by_bot").alias("by_bot"))
         .groupBy("level", "ts", "wiki")
         .agg(

@@ -66,7 +66,8 @@ def editor_communities(lake: DataFrame) -> DataFrame:
         F.xxhash64("user").alias("user"), F.xxhash64("wiki", "title").alias("page")
     )
     names = edits.select("user").distinct().withColumn("hash", F.xxhash64("user"))
-    labels = names.join(user_communities(hashed).toDF("hash", "label"), "hash").drop("hash")
+    labels = names.join(user_communities(hashed).toDF("hash", "label"), "hash")
+    labels = materialize(labels.drop("hash"), "labels")
 
     fans = edits.join(labels, "user").groupBy("label", "wiki", "title").count()
     main_pages = first_per_key(fans, ["label"], [F.desc("count"), "wiki", "title"])

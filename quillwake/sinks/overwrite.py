@@ -18,6 +18,8 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
     """Create the table, or replace all of it, schema included."""
+    if not table.exists():
+        table.check_folder()
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     with settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
         writer.option("path", table.location().uri).saveAsTable(table.name)
@@ -70,8 +72,9 @@ def overwrite_named(rows: DataFrame, table: Table, column: str, values: Sequence
     files_before = {value: partition.glob("*") for value, partition in partitions.items()}
     _insert_overwrite(rows, table, "dynamic")
     for value, partition in partitions.items():
-        # Spark names the files of every write anew: the same names mean that nothing was written.
-        if partition.glob("*") == files_before[value]:
+        # New file names prove that rows were written, without computing these a second time.
+        unchanged = partition.glob("*") == files_before[value]
+        if unchanged and rows.where(F.col(column) == value).isEmpty():
             clause = f"PARTITION ({column} = {sql_text(value)})"
             _insert_overwrite(rows.drop(column).limit(0), table, "static", clause)
             partition.make_folder()

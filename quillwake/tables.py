@@ -1,5 +1,6 @@
 """Parquet tables in the session's catalog."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from quillwake.files import Location
 from quillwake.session import scratch_folder
 
+_TABLE_CONTENT = re.compile(r"\w+=.*|part-.*\.parquet")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,6 +49,17 @@ class Table:
         database = database or self.spark.catalog.currentDatabase()
         return Location(self.spark, self._described_location(f"DATABASE {database}")) / name.lower()
 
+    def check_folder(self) -> list[str]:
+        """The data files and partitions in the folder. Anything else there raises ValueError.
+
+        This keeps a mistyped path from being taken for a table, and later overwritten.
+        """
+        folder = self.location()
+        content = folder.glob("[!_.]*")
+        if folder.is_file() or not all(map(_TABLE_CONTENT.fullmatch, content)):
+            raise ValueError(f"{folder.uri} is not the folder of a Parquet table")
+        return content
+
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
         """Create the table if the catalog lacks it, adopting the files already in its folder.
 
@@ -53,8 +67,7 @@ class Table:
         """
         if self.exists():
             return self
-        folder = self.location()
-        content = [folder.uri] if folder.is_file() else folder.glob("[!_.]*")
+        folder, content = self.location(), self.check_folder()
         layouts = {name.partition("=")[0] if "=" in name else None for name in content}
         if layouts - {partition_by[0] if partition_by else None}:
             raise ValueError(f"{folder.uri} is not partitioned by {list(partition_by)}")

@@ -68,6 +68,21 @@ def test_a_folder_with_another_layout_is_not_adopted(spark, new_table, stored, w
         after_restart(table, new_table).ensure(rows.schema, wanted)
 
 
+@pytest.mark.parametrize("replace", [overwrite.overwrite_table, overwrite.load_truncate])
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path, replace):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="not the folder of a Parquet table"):
+        replace(frame(spark, KEYED, [("a", 1)]), Table(spark, "mistyped", str(tmp_path)))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_partition_that_lies_elsewhere_is_not_taken_for_empty(spark, new_table):
+    table, rows = new_table(), frame(spark, TIMED, OLD[1:])
+    for target in (table, Table(spark, table.name, new_table().path)):
+        overwrite.overwrite_partition(rows, target, "ts", "20250109")
+    assert_rows(table.read().select("n", "ts"), OLD[1:])
+
+
 def test_a_whole_table_is_replaced_in_its_place_whatever_the_session_prefers(spark, new_table):
     table = new_table()
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
