@@ -1,5 +1,8 @@
 """Small file operations on whatever file system a path names (HDFS, object stores, local disk)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +46,16 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def passing_folder(self) -> Iterator["Location"]:
+        """Create a folder that did not exist, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
     def move_to(self, target: "Location") -> None:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):

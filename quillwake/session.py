@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quillwake.files import Location
 
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
@@ -50,12 +53,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting out; it then gets the machine's temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = f"file://{tempfile.gettempdir()}"
-    folder = Location(spark, f"{root}/quillwake-{purpose}-{uuid.uuid4().hex}")
+    folder = _unused_location(spark, purpose)
     folder.make_temporary_folder()
     return folder.uri
 
@@ -66,6 +64,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner their
     real size.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a `materialize` for steps in between: what it wrote is removed when the block ends."""
+    with _unused_location(spark, purpose).passing_folder() as folder:
+        yield lambda rows: _stored(rows, f"{folder.uri}/{uuid.uuid4().hex}")
+
+
+def _unused_location(spark: SparkSession, purpose: str) -> Location:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = f"file://{tempfile.gettempdir()}"
+    return Location(spark, f"{root}/quillwake-{purpose}-{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    # Shuffle files would otherwise stay on the executors until the JVM collects its garbage.
+    with settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
