@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwake.llm import backoff, language
+from quillwake.llm import backoff, language, toxicity
 from quillwake.llm.batches import per_text, with_fields
 from quillwake.llm.bpe import ByteCodec
 from quillwake.llm.decontamination import flag_leaks
@@ -147,6 +147,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's toxicity, learned from the labels of four fifths of the documents."""
+    docs, held_out = read(spark, data_dir, "documents", "doc_id", "text"), _in_fold(0, 5)
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs.withColumn("held_out", held_out), model).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's language, learned from three quarters of the documents."""
     docs = read(spark, data_dir, "documents", "doc_id", "text", "lang")
