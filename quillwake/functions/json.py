@@ -4,7 +4,7 @@ Spark stops reading after the first value, so `{} and more` passes as an object.
 parse the text as the first element of an array whose second element is a guard. The guard is found
 in its place only if the text was exactly one value.
 
-As the standard allows, nesting is limited: to just under 1,000 levels.
+Spark's limits on nesting and on the length of keys, strings and numbers make no text invalid here.
 """
 
 import secrets
@@ -21,13 +21,29 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# Spark can't turn a value of 1,000 levels back into text, and reads no key of over 50,000 bytes.
+_SHORTEST_TOO_DEEP = 1_900
+_SHORTEST_LONG_KEY = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NEXT_STRING = rf'\G([^"]*+"{_CHARACTER}{{0,8000}}+)(?:{_CHARACTER}*+"(?=\s*+:)|({_CHARACTER}*+)")'
+
+
+def _with_short_keys(text: Column) -> Column:
+    """The text without the ends of keys that are too long to read. It is valid only if it was."""
+    shortened = F.regexp_replace(text, _NEXT_STRING, '$1$2"')
+    return F.transform(
+        F.array(text),
+        lambda own: F.when(F.octet_length(own) < _SHORTEST_LONG_KEY, own).otherwise(shortened),
+    )[0]
+
 
 def _parse_guarded(text: Column, element: DataType, guard: str) -> Column:
     envelope = StructType().add(_GUARD, ArrayType(element)).add(_FAULT, StringType())
-    wrapped = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f",{guard}]}}"))
+    wrapped = F.concat(F.lit(f'{{"{_GUARD}":['), _with_short_keys(text), F.lit(f",{guard}]}}"))
     return F.from_json(wrapped, envelope, _STRICT)
 
 
@@ -49,16 +65,26 @@ def met_fault(attempt: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether text is exactly one JSON value of any shape; never null."""
+    """Whether text is exactly one JSON value of any shape and size; never null."""
     attempt = _parse_guarded(text, StringType(), f'"{_GUARD}"')
-    return F.exists(
+    is_read = F.exists(
         F.array(attempt),
         lambda parsed: ~met_fault(parsed) & F.get(parsed[_GUARD], 1).eqNullSafe(_GUARD),
     )
+    # Skipping has no limit. Nothing but one value fits both into an array and after a key.
+    is_skipped = _can_skip(text, "[", "]") & _can_skip(text, '{"":', "}")
+    return is_read | ((F.octet_length(text) >= _SHORTEST_TOO_DEEP) & is_skipped)
+
+
+def _can_skip(text: Column, opening: str, closing: str) -> Column:
+    envelope = StructType().add(_GUARD, BooleanType()).add(_FAULT, StringType())
+    before, after = F.lit(f'{{"":{opening}'), F.lit(f'{closing},"{_GUARD}":true}}')
+    attempt = F.from_json(F.concat(before, _with_short_keys(text), after), envelope, _STRICT)
+    return F.exists(F.array(attempt), lambda parsed: ~met_fault(parsed) & parsed[_GUARD].isNotNull())
 
 
 def strict_variant(text: Column) -> Column:
-    """The text's single JSON value as a variant, or null."""
+    """The text's single JSON value as a variant; null if it has none, or no variant can hold it."""
     attempt = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]')))
     return F.transform(
         F.array(attempt),

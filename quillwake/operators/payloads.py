@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import DataType, LongType, StringType, StructType, VariantType
 
-from quillwake.operators.columns import computed_once, with_json_object
+from quillwake.functions.json import attempt_object, found_object, met_fault
+from quillwake.operators.columns import computed_once
 from quillwake.operators.joins import lookup
 from quillwake.schemas import LINE_POSITION
 
@@ -40,22 +41,23 @@ def with_event_time(payloads: DataFrame, strict: bool = False) -> DataFrame:
     A valid payload is a JSON object whose `timestamp` is an unquoted integer of at most ten digits.
     With `strict`, an invalid payload fails the query.
     """
-    schema = StructType().add("timestamp", VariantType())
-    stamp = F.col("_event.timestamp")
-    integer = F.when(F.schema_of_variant(stamp) == "BIGINT", stamp.cast("long"))
-    parsed = computed_once(with_json_object(payloads, "_event", F.col("value"), schema), _n=integer)
+    attempted = computed_once(payloads, _attempt=_attempt_as(VariantType()))
+    attempt = F.col("_attempt")
+    stamp = F.when(met_fault(attempt), _stamp_after_fault()).otherwise(_stamp(attempt))
+    parsed = computed_once(attempted, _stamp=stamp)
 
-    valid = F.col("_n").between(-_LARGEST_EPOCH, _LARGEST_EPOCH)
+    valid = F.col("_stamp.integer").between(-_LARGEST_EPOCH, _LARGEST_EPOCH)
     reason = (
         F.when(valid, None)
-        .when(F.col("_event").isNull(), "not_object")
-        .when(stamp.isNull() | F.is_variant_null(stamp), "no_timestamp")
+        .when(~F.col("_stamp.in_object"), "not_object")
+        .when(~F.col("_stamp.present"), "no_timestamp")
         .otherwise("bad_timestamp")
     )
-    event_time = F.when(valid, F.timestamp_seconds("_n"))
+    event_time = F.when(valid, F.timestamp_seconds("_stamp.integer"))
     if strict:
         event_time = event_time.otherwise(F.raise_error(F.concat(F.lit("bad payload: "), reason)))
-    return parsed.withColumns({"event_time": event_time, "reason": reason}).drop("_event", "_n")
+    timed = parsed.withColumns({"event_time": event_time, "reason": reason})
+    return timed.drop("_attempt", "_stamp")
 
 
 def invalid_payloads(lines: DataFrame) -> DataFrame:
@@ -113,3 +115,33 @@ def events_before(lines: DataFrame, cuts: DataFrame) -> DataFrame:
 def before_cut() -> Column:
     """Whether a payload precedes its connection's `cut_seq`, if there is one."""
     return F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq"))
+
+
+def _attempt_as(stamp_type: DataType) -> Column:
+    return attempt_object(F.col("value"), StructType().add("timestamp", stamp_type))
+
+
+def _stamp(attempt: Column) -> Column:
+    event = found_object(attempt)
+    stamp = event["timestamp"]
+    return F.struct(
+        event.isNotNull().alias("in_object"),
+        (stamp.isNotNull() & ~F.is_variant_null(stamp)).alias("present"),
+        F.when(F.schema_of_variant(stamp) == "BIGINT", stamp.cast("long")).alias("integer"),
+    )
+
+
+def _stamp_after_fault() -> Column:
+    """`_stamp` without a variant, which also faults on sound values, as when they repeat a key."""
+    number = found_object(_attempt_as(LongType()))["timestamp"]
+
+    def from_text(attempt: Column) -> Column:
+        event = F.when(~met_fault(attempt), found_object(attempt))
+        integer = event["timestamp"].try_cast("long")
+        return F.struct(
+            event.isNotNull().alias("in_object"),
+            event["timestamp"].isNotNull().alias("present"),
+            F.when(integer == number, integer).alias("integer"),
+        )
+
+    return F.transform(F.array(_attempt_as(StringType())), from_text)[0]

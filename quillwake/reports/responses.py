@@ -1,6 +1,5 @@
 """The structure of JSON responses that have no schema."""
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -9,17 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.functions.json import is_json
+from quillwake.functions.outline import json_type, outline, storable
 
 _TALLY = "path string, json_type string, occurrences bigint, responses bigint"
 _KEY_ESCAPES = str.maketrans({"~": "~0", "/": "~1", "*": "~2"})
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
 
 
 def path_profile(responses: DataFrame) -> DataFrame:
@@ -47,9 +39,8 @@ def _tally_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if occurrences:
             yield pa.record_batch(
                 {
-                    # A key may spell half a surrogate pair, which UTF-8 can't hold.
-                    "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_type": [json_type for _, json_type in occurrences],
+                    "path": [storable(path) for path, _ in occurrences],
+                    "json_type": [kind for _, kind in occurrences],
                     "occurrences": list(occurrences.values()),
                     "responses": [responses[key] for key in occurrences],
                 }
@@ -57,10 +48,10 @@ def _tally_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _typed_paths(body: str) -> Iterator[tuple[str, str]]:
-    waiting = [("$", json.loads(body, parse_int=float))]
+    waiting = [("$", outline(body))]
     while waiting:
         path, value = waiting.pop()
-        yield path, _JSON_TYPES[type(value)]
+        yield path, json_type(value)
         if isinstance(value, dict):
             waiting += [(f"{path}/{key.translate(_KEY_ESCAPES)}", v) for key, v in value.items()]
         elif isinstance(value, list):

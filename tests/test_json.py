@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quillwake.functions.json import is_json, on_one_line
 from quillwake.operators.changes import flatten_changes, parse_changes, with_event_fields
+from quillwake.reports.responses import path_profile
 from quillwake.reports.topic import schema_drift
 from quillwake.schemas import LAKE, TOPIC_RECORD
 from tests.support.build import frame, record
@@ -107,3 +108,36 @@ def test_drift_counts_the_last_of_repeated_keys(spark):
         ("length", "old", "object", "shape", 1),
     ]
     assert_rows(drift, expected)
+
+
+def nested(depth, inner=""):
+    return "[" * depth + inner + "]" * depth
+
+
+LONG_KEY = json.dumps('k\n"é' * 20_000, ensure_ascii=False)
+
+
+def test_size_makes_no_text_invalid_and_none_valid(spark):
+    valid = [nested(999), nested(1_500), nested(50_000, '{"a":1}'), "9" * 1_200]
+    valid += [f"{{{LONG_KEY}:{LONG_KEY}}}", nested(1_500, f'{{"{"k" * 50_001}" :1}}')]
+    invalid = [nested(1_500)[:-1], nested(1_500, "x"), f"{nested(1_500)},1", f"{nested(1_500)} x"]
+    invalid += [f'{nested(1_500)},"a":1', f'{nested(1_500)}],"a":[1', f"{{{LONG_KEY}}}"]
+    invalid += [f'{{{LONG_KEY[:-1]}{fault}":1}}' for fault in ("\\x", "\t", '"')]
+    given = frame(spark, "n int, text string", enumerate(valid + invalid))
+    expected = [(n, n < len(valid)) for n in range(len(valid + invalid))]
+    assert_rows(given.select("n", is_json(F.col("text"))), expected)
+
+
+def test_outsized_unknown_members_are_ignored_and_reported(spark):
+    members = [f'"x":{nested(1_200)}', f"{LONG_KEY}:1", f'"meta":{{"y":{"9" * 1_200}}}']
+    records = records_of(spark, [f'{{{member},"title":{LONG_KEY}}}' for member in members])
+    assert_rows(parse_changes(records).select("title"), [(json.loads(LONG_KEY),)] * 3)
+    expected = [("", "x", "array"), ("", json.loads(LONG_KEY), "number"), ("meta", "y", "number")]
+    assert_rows(schema_drift(records).select("parent", "field", "json_type"), expected)
+
+
+def test_paths_are_profiled_at_any_depth(spark):
+    bodies = frame(spark, "body string", [(nested(11_000, '{"a":1,"a":"}","b":null}'),)])
+    profile = path_profile(bodies).groupBy("json_type").agg(F.count("*"), F.max(F.length("path")))
+    expected = [("array", 11_000, 21_999), ("object", 1, 22_001)]
+    assert_rows(profile, [*expected, ("string", 1, 22_003), ("null", 1, 22_003)])
