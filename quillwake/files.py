@@ -1,23 +1,33 @@
 """Small file operations on whatever file system a path names (HDFS, object stores, local disk)."""
 
+import copy
+import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        relative = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        relative = self._path_class(path)
         self._fs = relative.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(relative)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{child}")
+        # Looking up the class and the file system again would take a dozen calls to the JVM.
+        inside = copy.copy(self)
+        inside._path = self._path_class(f"{self.uri}/{child}")
+        inside.uri = inside._path.toString()
+        return inside
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -57,10 +67,25 @@ class Location:
             self._fs.cancelDeleteOnExit(self._path)
 
     def move_to(self, target: "Location") -> None:
-        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def move_files(self, pattern: str, target: "Location") -> None:
+        """Move the matching files to the same places under `target`.
+
+        Many move at once, because on an object store each move is a copy.
+        """
+        names = self.glob(pattern)
+        folders = {name.rpartition("/")[0] for name in names}
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda folder: (target / folder).make_folder(), folders))
+            list(pool.map(lambda name: (self / name).move_to(target / name), names))
+
+    def unused_sibling(self) -> "Location":
+        """A hidden place on the same file system, from where files can be moved here."""
+        folder, name = self.uri.rsplit("/", 1)
+        return Location(self._spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 

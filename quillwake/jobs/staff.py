@@ -77,10 +77,7 @@ def load_exports(lines: DataFrame, staging: Table, rollup: Table) -> Verdicts:
         rollup.ensure(salary_totals(staff).schema)
         for day in verdicts.accepted:
             load_truncate(staff.where(F.col("export_date") == day).select(*STAFF_FIELDS), staging)
-            with cached(salary_totals(staging.read())) as totals:
-                # Counting computes the totals, so a failure comes before the old ones are gone.
-                log.info("The staff export of %s gives %d totals", day, totals.count())
-                overwrite_table(totals, rollup)
+            overwrite_table(salary_totals(staging.read()), rollup)
     return verdicts
 
 

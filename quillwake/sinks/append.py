@@ -21,24 +21,30 @@ class Load(NamedTuple):
 
 
 def append_once(
-    rows: DataFrame, table: Table, load: Load, partition_by: str | None = None
+    rows: DataFrame,
+    table: Table,
+    load: Load,
+    partition_by: str | None = None,
+    sort_by: Sequence[str] = (),
 ) -> list[str]:
     """Append a load to an existing table and return the partition values that it has rows for.
 
     The files are written to a hidden folder, marked complete and then moved into place. Repeating
-    a writer's latest load only moves what is left, and returns the same values.
+    a writer's latest load only moves what is left, and returns the same values. Each partition's
+    rows are first gathered into as few files as their size allows, each sorted by `sort_by`.
     """
     folder = table.location()
     staging = folder / f"_staging/{load.writer}"
     complete = staging / f"_complete-{load.number}"
     if not complete.exists():
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
         rows.write.parquet(staging.uri, mode="overwrite", partitionBy=partition_by)
         complete.touch()
     else:
         drain(rows)
 
-    for name in staging.glob(f"{partition_by}=*/part-*" if partition_by else "part-*"):
-        (staging / name).move_to(folder / name)
+    staging.move_files(f"{partition_by}=*/part-*" if partition_by else "part-*", folder)
     values = []
     if partition_by:
         values = [unquote(name.partition("=")[2]) for name in staging.glob(f"{partition_by}=*")]

@@ -18,7 +18,8 @@ _DOCUMENT = ',"document":'
 def json_sink(documents: DataFrame, path: str) -> None:
     """Replace the archive with rows of `doc_id` and `document`, which is null if rejected.
 
-    A folder that holds anything but an earlier archive is refused.
+    A folder that holds anything but an earlier archive is refused. The earlier archive stays until
+    all new lines are written.
     """
     folder = Location(documents.sparkSession, path)
     if foreign := set(folder.glob("[!_]*")) - {DOCUMENTS, REJECTED}:
@@ -27,8 +28,12 @@ def json_sink(documents: DataFrame, path: str) -> None:
     member = F.concat(F.lit(_DOCUMENT), "document")
     line = F.concat_ws("", F.lit(_OPENING), F.col("doc_id").cast("string"), member, F.lit("}"))
     lines = documents.select(line.alias("value"), F.col("document").isNotNull().alias("stored"))
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("stored").text(path)
+    with folder.unused_sibling().passing_folder() as beside:
+        staged = beside / "lines"
+        lines.write.partitionBy("stored").text(staged.uri)
+        emptying = lines.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        emptying.partitionBy("stored").text(path)
+        staged.move_files("stored=*/part-*", folder)
     for part in (DOCUMENTS, REJECTED):
         (folder / part).make_folder()
 

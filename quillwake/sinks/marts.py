@@ -52,32 +52,39 @@ class ParquetMart:
         overwrite.overwrite_table(self._with_period(rows), self.table, [self.period])
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.period, self.grain.key(F.col(self.field)))
+        dated = rows.withColumn(self.period, self.grain.key(F.col(self.field)))
+        # Otherwise every task would write a small file into every period.
+        return dated.hint("rebalance", self.period)
 
 
 @dataclass(frozen=True)
 class BigQueryMart:
-    """A BigQuery table, loaded through a staging bucket. The session needs the Spark connector."""
+    """A BigQuery table, loaded through a staging bucket. The session needs the Spark connector.
+
+    Without a `field` the table has no partitions, and can only be replaced whole.
+    """
 
     table: str
     project: str
     staging_bucket: str
-    field: str = "ts"
+    field: str | None = "ts"
     grain: Grain = Grain.DAY
 
     def options(self, **more: str) -> dict[str, str]:
+        if more and not self.field:
+            raise ValueError(f"{self.table} has no partitions to replace")
+        partitioning = {"partitionField": self.field, "partitionType": self.grain.name}
         return {
             "table": self.table,
             "parentProject": self.project,
             "temporaryGcsBucket": self.staging_bucket,
-            "partitionField": self.field,
-            "partitionType": self.grain.name,
+            **(partitioning if self.field else {}),
             **more,
         }
 
     def overwrite_partition(self, rows: DataFrame, value: str) -> None:
-        checked = overwrite.confined_to_partition(rows, self.field, value, self.grain)
-        self._load(checked, self.options(datePartition=value))
+        options = self.options(datePartition=value)
+        self._load(overwrite.confined_to_partition(rows, self.field, value, self.grain), options)
 
     def overwrite_dynamic(self, rows: DataFrame) -> None:
         self._load(rows, self.options(**{"spark.sql.sources.partitionOverwriteMode": "DYNAMIC"}))

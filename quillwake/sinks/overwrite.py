@@ -1,10 +1,11 @@
 """Replacing a table, or some of its partitions. Repeating any of these gives the same table.
 
-Plain Parquet has no transactions: a reader that starts during the final exchange of files can see a
-partition missing, and a run that stops there has to be repeated.
+All new files are written before any old one goes, so a failing query costs no data. But plain
+Parquet has no transactions: a reader that starts during the final exchange of files can see some
+missing, and a run that stops there has to be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,17 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
     """Create the table, or replace all of it, schema included."""
-    if not table.exists():
-        table.check_folder()
-    writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-    with settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-        writer.option("path", table.location().uri).saveAsTable(table.name)
-    table.refresh()
+    folder = table.location()
+
+    def save(content: DataFrame) -> None:
+        writer = content.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+        with settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
+            writer.option("path", folder.uri).saveAsTable(table.name)
+
+    if table.exists() or table.check_folder():
+        _exchange_files(rows, table, partition_by, clear=lambda: save(_without_rows(rows)))
+    else:
+        save(rows)
 
 
 def replace_table_as(spark: SparkSession, table: Table, query: str) -> None:
@@ -33,7 +39,12 @@ def replace_table_as(spark: SparkSession, table: Table, query: str) -> None:
 
 def load_truncate(rows: DataFrame, table: Table) -> None:
     """Create the table if needed, otherwise replace its rows and keep its definition."""
-    _insert_overwrite(rows, table.ensure(rows.schema), "static")
+    stored = rows.to(table.ensure(rows.schema).read().schema)
+
+    def clear() -> None:
+        _insert_overwrite(_without_rows(rows), table, "static")
+
+    _exchange_files(stored, table, table.partition_columns(), clear)
 
 
 def overwrite_dynamic(rows: DataFrame, table: Table, partition_by: Sequence[str]) -> None:
@@ -85,6 +96,26 @@ def period_column(field: str, grain: Grain) -> str:
     return f"{field}_{grain.name.lower()}"
 
 
+def _exchange_files(
+    rows: DataFrame, table: Table, partition_by: Sequence[str], clear: Callable[[], None]
+) -> None:
+    """Write the rows beside the table, and only then have it emptied and move them in."""
+    with table.location().unused_sibling().passing_folder() as beside:
+        staged = beside / "rows"
+        rows.write.partitionBy(*partition_by).parquet(staged.uri)
+        clear()
+        staged.move_files("*=*/" * len(partition_by) + "part-*", table.registered_location())
+    if partition_by:
+        table.spark.catalog.recoverPartitions(table.name)
+    table.refresh()
+
+
+def _without_rows(rows: DataFrame) -> DataFrame:
+    """The same columns with no rows, and no tie to the tables that `rows` reads."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return rows.sparkSession.range(0).select(*nulls)
+
+
 def _insert_overwrite(rows: DataFrame, table: Table, mode: str, partition: str = "") -> None:
     # The option holds even if another thread changes the setting; Hive tables know only the latter.
     with settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):

@@ -40,15 +40,22 @@ class Table:
 
     def location(self) -> Location:
         """The table's folder. Unless one is known, it is the usual one inside its database's."""
-        path = self.path
-        if not path and self.exists():
-            path = self._described_location(f"TABLE EXTENDED {self.name}")
-        if path:
+        if self.path:
+            return Location(self.spark, self.path)
+        return self.registered_location()
+
+    def registered_location(self) -> Location:
+        """The folder that the catalog has for the table, or would give it."""
+        if self.exists() and (path := self._described_location(f"TABLE EXTENDED {self.name}")):
             return Location(self.spark, path)
         database, _, name = self.name.rpartition(".")
         database = database or self.spark.catalog.currentDatabase()
         return Location(self.spark, self._described_location(f"DATABASE {database}")) / name.lower()
 
+    def partition_columns(self) -> list[str]:
+        lines = [row[0] for row in self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()]
+        return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
+
     def check_folder(self) -> list[str]:
         """The data files and partitions in the folder. Anything else there raises ValueError.
 

@@ -81,3 +81,14 @@ def test_bigquery_gets_no_rows_outside_the_partition(spark, saved):
     mart.overwrite_partition(frame(spark, "ts timestamp", [(at(T0 - 1),)]), "20250109")
     with pytest.raises(Exception, match="outside partition"):
         saved["rows"].collect()
+
+
+def test_bigquery_takes_a_table_without_partitions_only_whole(spark, saved):
+    table = BigQueryMart("staff.salaries", "some-project", "some-bucket", field=None)
+    rows = frame(spark, "sum_salary bigint", [(1,)])
+    table.overwrite_table(rows)
+    assert saved["options"].keys() == {"table", "parentProject", "temporaryGcsBucket"}
+    with pytest.raises(ValueError, match="no partitions"):
+        table.overwrite_dynamic(rows)
+    with pytest.raises(ValueError, match="no partitions"):
+        table.overwrite_partition(rows, "20250109")

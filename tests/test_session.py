@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from quillwake.session import materialize, scratch_folder, settings
+from quillwake.files import Location
+from quillwake.session import materialize, scratch_folder, settings, workspace
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
@@ -25,3 +26,11 @@ def test_settings_are_put_back(spark):
     with pytest.raises(KeyError), settings(spark, changed):
         raise KeyError
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
+
+
+def test_a_workspace_is_freed_and_what_was_made_from_it_stays(spark):
+    with workspace(spark, "test") as store:
+        step = store(spark.range(3))
+        files, kept = step.inputFiles(), materialize(step, "test")
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert kept.count() == 3
