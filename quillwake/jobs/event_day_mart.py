@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillwake.files import Location
+from quillwake.functions.events import digest
 from quillwake.functions.times import utc_date
 from quillwake.operators.comments import keyed_comments
 from quillwake.session import materialize
@@ -36,26 +37,29 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
 
     A day is applied once, so name the last complete one in `through` while the lake still grows.
 
-    Distinct counts can't be added up. The event days that an ingest day touches are therefore
-    counted again, from just those ingest days that are known to hold their events. Such a load
-    never reads the mart, so repeating it also repairs a write that was cut short.
+    Distinct counts can't be added up, so the event days that an ingest day touches are counted
+    again. For that, a hidden folder of the mart keeps the digests of all distinct comments by event
+    day; of the lake only the new days are read. Such a load never reads the mart's own rows, so
+    repeating it also repairs a write that was cut short.
     """
     mart.ensure(StructType.fromDDL(EVENT_DAY_MART), ["event_day"])
-    progress = mart.location() / "_applied"
+    digests = mart.location() / "_comments"
+    progress = digests / "_applied"
     applied = _applied_days(progress)
 
-    comments = (
+    waiting = (
         keyed_comments(lake.read())
-        .where(F.col("formatted_timestamp").isNotNull())
+        .where(F.col("formatted_timestamp").isNotNull() & ~F.col("ts").isin(list(applied)))
         .withColumn("event_day", utc_date(F.col("formatted_timestamp")))
+        .withColumn("comment", digest(F.col("comment")))
     )
-    waiting = comments.where(~F.col("ts").isin(list(applied)))
     if through:
         waiting = waiting.where(F.col("ts") <= through)
     pending = _event_days_by_ingest_day(waiting)
 
     for days in batched(sorted(pending), _DAYS_PER_PASS):
         upcoming = {day: pending[day] for day in days}
+        comments = _stored_comments(waiting, digests, upcoming)
         for day, rows in _loads(comments, applied, upcoming).items():
             overwrite_dynamic(rows, mart, ["event_day"])
             applied[day] = pending[day]
@@ -65,6 +69,15 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
     return sorted(pending)
 
 
+def _stored_comments(waiting: DataFrame, folder: Location, upcoming: Holdings) -> DataFrame:
+    """Store the upcoming days' comments, and return all stored ones of the event days they touch."""
+    new = waiting.where(F.col("ts").isin(list(upcoming))).distinct()
+    writer = new.hint("rebalance", "event_day", "ts").write.partitionBy("event_day", "ts")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder.uri, mode="overwrite")
+    touched = (f"{folder.uri}/event_day={day}" for day in set().union(*upcoming.values()))
+    return new.sparkSession.read.schema(new.schema).option("basePath", folder.uri).parquet(*touched)
+
+
 def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> dict[str, DataFrame]:
     """Each upcoming day with the mart rows of the event days it touches, as they stand after it.
 
@@ -77,7 +90,7 @@ def _loads(comments: DataFrame, applied: Holdings, upcoming: Holdings) -> dict[s
 
     # An ingest day is carried as its position among the holders, since numbers aggregate faster.
     positions = {day: holders.index(day) + 1 for day in upcoming}
-    arrivals = comments.where(ts.isin(holders) & event_day.isin(touched)).withColumns(
+    arrivals = comments.where(ts.isin(holders)).withColumns(
         {"arrival": F.array_position(F.lit(holders), ts), "applied": ts.isin(list(applied))}
     )
 

@@ -122,3 +122,18 @@ def test_a_day_whose_progress_was_not_saved_is_applied_again(spark, new_table, m
     assert_counts(mart, 1, "20250109")
     assert merge_late_events(lake, mart) == ["20250109", "20250110", "20250111"]
     assert_counts(mart, 2, "20250111")
+
+
+def test_applying_a_day_reads_no_other_lake_partition(spark, new_table):
+    days = ["20250108", "20250109", "20250110"]
+    lake = lake_of(spark, [change(0, comment=text, ts=day) for day in days for text in (day, "x")])
+    mart = new_table()
+    merge_late_events(lake, mart, through=days[1])
+    # Corrupted on purpose: reading these days again would fail the load.
+    for file in Path(lake.path.removeprefix("file:")).glob("ts=2025010?/part-*"):
+        file.write_bytes(b"not Parquet")
+    assert merge_late_events(lake, mart) == days[2:]
+    expected = [(date(1970, 1, 1), 4, days[2])]
+    assert_rows(mart.read().select("event_day", "count_comments", "last_ts"), expected)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lake.read().collect()
