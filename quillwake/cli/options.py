@@ -119,7 +119,7 @@ OPTIONS = {
     "checkpoint": Option("where the stream saves its progress", metavar="FOLDER"),
     "interval": Option("such as '1 minute'; without it, work off what is there and end"),
     "max_disorder": Option(
-        "how far a record's send time may trail the newest before its window is forgotten",
+        "drop records sent this long before the newest, to bound the state (default: drop none)",
         lambda spark, hours: timedelta(hours=hours),
         type=float,
         metavar="HOURS",

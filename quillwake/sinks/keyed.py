@@ -9,11 +9,13 @@ about log n folders.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillwake.files import Location
+from quillwake.operators.ordered import first_per_key
+from quillwake.session import settings
 from quillwake.sinks.append import Load, drain
 from quillwake.tables import Table
 
@@ -21,13 +23,16 @@ LOADS_PER_MERGE = 4
 # Folders of each span are reused in turn, late enough for running readers to finish.
 _FOLDERS_PER_SPAN = 4 * LOADS_PER_MERGE
 _DEFINITION = "_definition.json"
+# Spark's default type for times has no minima and maxima by which a filter could skip anything.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time. Null is a key like any other.
 
     The row of the latest load wins. With `newest_by`, the row that is greatest in these columns
-    wins instead, whenever it arrived; nothing can be deleted from such a table.
+    wins instead, whenever it arrived; nothing can be deleted from such a table. Files are sorted by
+    `sort_by`, so that `read_where` can skip most of their pages.
     """
 
     def __init__(
@@ -36,11 +41,13 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.table = table
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = keys
         self._newest_by = newest_by
+        self._sort_by = sort_by
         self._folder = table.location()
 
         definition = self._folder / _DEFINITION
@@ -66,6 +73,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition which, once true for a key, holds for its later rows.
+
+        Such a condition can be checked before the versions are ranked, so it reaches the files.
+        The rows given as `deleted` count as later rows, and need the columns that it reads.
+        """
+        if self.is_new:
+            return self.read()
+        newest = self._newest(self._stored(self._folders_after(0)).where(condition))
+        return newest.where("NOT _deleted").select(*self._schema.names)
+
     def upsert(self, rows: DataFrame, load: Load, deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove the keys in `deleted`, all at once.
 
@@ -77,18 +95,21 @@ class KeyedTable:
         version = self._version + 1
         changes = rows.select(*self._schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None and not self.is_new:
-            tombstones = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
+            tombstones = deleted.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
 
         if absorbed := self._folders_after(version - _span(version)):
-            spark = changes.sparkSession
-            versions = spark.read.schema(changes.schema).parquet(*absorbed).unionByName(changes)
-            newest = spark.sql(self._newest_sql("{versions}"), versions=versions)
-            changes = newest.select(*changes.columns)
+            changes = self._newest(changes.unionByName(self._stored(absorbed)))
+            if version == _span(version):
+                # No older folder is left whose rows a tombstone would have to hide.
+                changes = changes.where("NOT _deleted")
+        if self._sort_by:
+            changes = changes.sortWithinPartitions(*self._sort_by)
 
         target = self._folder_of(version)
-        changes.write.parquet(target.uri, mode="overwrite")
+        with settings(changes.sparkSession, _TIMES_WITH_STATISTICS):
+            changes.write.parquet(target.uri, mode="overwrite")
         (target / f"_done__{version}__{load.writer}__{load.number}").touch()
         self._version, self.last_load = version, load
         self._publish()
@@ -105,6 +126,13 @@ class KeyedTable:
             version -= _span(version)
         return folders
 
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self._schema.toDDL()}, _deleted boolean, _version bigint"
+        return self.table.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self._keys, [*map(F.desc, [*self._newest_by, "_version"])])
+
     def _newest_sql(self, source: str) -> str:
         order = ", ".join(f"`{name}` DESC" for name in [*self._newest_by, "_version"])
         age = f"row_number() OVER (PARTITION BY {_names(self._keys)} ORDER BY {order})"

@@ -4,34 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillwake.sinks.append import append_once
-from quillwake.streaming.events import timed_events
+from quillwake.sinks.append import Load, append_once
+from quillwake.streaming.events import thin_out_copies, timed_events
 from quillwake.streaming.run import StreamRun
 from quillwake.tables import Table
 
+_KEY = ("meta_id", "event_time")
 _DETAILS = ("wiki", "title", "user", "comment")
 
 
 def start_drop_redeliveries(records: DataFrame, events: Table, run: StreamRun) -> StreamingQuery:
     """Append each event, known by id and event time, when it is first seen.
 
-    Copies may arrive any time later, so the state never expires. This is an aggregation and not
-    `dropDuplicates`, because only an aggregation merges a flood of copies before the shuffle. An
-    updated event is new if all its copies so far came in the same micro-batch.
+    Copies may arrive any time later, so the state never expires. It therefore holds nothing but
+    keys: it only marks those that are new, and the micro-batch supplies their details.
     """
-    copies = (
-        timed_events(records, "meta.id", *_DETAILS)
-        .where(F.col("meta_id").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-    )
-    first_seen = (
-        copies.groupBy("meta_id", "event_time")
-        .agg(
-            F.min(F.struct(*_DETAILS)).alias("details"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("meta_id", "event_time", "details.*")
-    )
-    events.ensure(first_seen.schema)
-    return run.start(first_seen, lambda rows, load: append_once(rows, events, load), "update")
+
+    def identified(*fields: str) -> DataFrame:
+        return timed_events(records, "meta.id", *fields).where(F.col("meta_id").isNotNull())
+
+    copies = identified(*_DETAILS).select(*_KEY, F.struct(*_DETAILS).alias("details"))
+    marks = thin_out_copies(identified().select(*_KEY)).dropDuplicates()
+    events.ensure(copies.select(*_KEY, "details.*").schema)
+
+    def write_batch(batch: DataFrame, load: Load) -> None:
+        is_new = F.bool_or(F.col("details").isNull()).alias("is_new")
+        merged = batch.groupBy(*_KEY).agg(F.min("details").alias("details"), is_new)
+        append_once(merged.where("is_new").select(*_KEY, "details.*"), events, load)
+
+    return run.start(copies.unionByName(marks, allowMissingColumns=True), write_batch)

@@ -5,12 +5,15 @@ the sessions table itself is the state. Events shrink to one span per user and h
 user meets one task, and these spans extend or join the stored sessions.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillwake.functions.events import all_present, by_human
-from quillwake.functions.times import epoch_date
+from quillwake.functions.times import DAY, epoch_date
 from quillwake.operators.ordered import earlier_rows
 from quillwake.session import cached
 from quillwake.sinks.append import Load, append_once
@@ -21,39 +24,84 @@ from quillwake.tables import Table
 
 SESSION = "user string, session_start timestamp, session_end timestamp, event_count bigint"
 
+_USER_BUCKETS = 64
+# A batch that touches more days than this is a backlog, for which one long range serves as well.
+_MOST_RANGES = 32
+
 
 def start_editor_sessions(
     records: DataFrame, sessions: Table, run: StreamRun, max_gap: int = 1800
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A pause of over `max_gap` seconds ends one.
 
-    A state table keeps who did what when, by day. A session that changes counts its distinct events
-    there again, reading only the time that the changed sessions span.
+    A state table keeps who did what when, by day and user bucket. A session that changes counts its
+    distinct events there again. A batch reads neither sessions nor events of times that it doesn't
+    touch.
     """
     events = (
         timely_events(records, "user", "bot", "meta.id")
         .where(by_human() & all_present("user", "meta_id"))
         .select("user", "meta_id", F.unix_seconds("event_time").alias("second"))
         .withColumn("event_day", epoch_date(F.col("second")))
+        .withColumn("bucket", _user_bucket())
     )
     activity = run.state_table(sessions, "activity").ensure(events.schema, ["event_day"])
-    table = KeyedTable(sessions, SESSION, ["user", "session_start"])
+    table = KeyedTable(sessions, SESSION, ["user", "session_start"], sort_by=["session_end"])
 
     def write_batch(batch: DataFrame, load: Load) -> None:
         if load == table.last_load:
             return
-        with cached(batch), cached(_changed_sessions(batch, table.read(), max_gap)) as changed:
-            append_once(batch, activity, load, "event_day")
-            absorbed = (
-                changed.select("user", "start", F.explode("stored_starts").alias("stored_start"))
-                .where(F.col("stored_start") != F.col("start"))
-                .select("user", F.timestamp_seconds("stored_start").alias("session_start"))
-            )
-            table.upsert(_counted(changed, activity.read(), max_gap), load, deleted=absorbed)
+        with cached(batch):
+            append_once(batch, activity, load, "event_day", sort_by=["bucket", "second"])
+            nearby = table.read_where(_within_reach(batch, max_gap))
+            with cached(_changed_sessions(batch, nearby, max_gap)) as changed:
+                own_events = activity.read().where(_during(changed))
+                table.upsert(_counted(changed, own_events, max_gap), load, _absorbed(changed))
 
     return run.start(events, write_batch)
 
 
+def _user_bucket() -> Column:
+    return F.pmod(F.hash("user"), _USER_BUCKETS)
+
+
+def _ranges(rows: DataFrame, start: str, end: str) -> list[tuple[int, int, list[int]]]:
+    """For each day on which rows start: their first and last second, and their user buckets."""
+    extent = F.min(start), F.max(end), F.collect_set(_user_bucket())
+    days = rows.groupBy(F.floor(F.col(start) / DAY)).agg(*extent).take(_MOST_RANGES + 1)
+    return [day[1:] for day in days] if len(days) <= _MOST_RANGES else rows.agg(*extent).collect()
+
+
+def _within_reach(events: DataFrame, max_gap: int) -> Column:
+    """Whether a stored session may be extended by the events. A session's end never moves back."""
+    near = (
+        (F.col("session_end") >= F.timestamp_seconds(F.lit(first - max_gap)))
+        & (F.col("session_start") <= F.timestamp_seconds(F.lit(last + max_gap)))
+        for first, last, _ in _ranges(events, "second", "second")
+    )
+    return reduce(or_, near, F.lit(False))
+
+
+def _during(sessions: DataFrame) -> Column:
+    """Whether a stored event may belong to one of the sessions."""
+    inside = (
+        F.col("event_day").between(epoch_date(F.lit(first)), epoch_date(F.lit(last)))
+        & F.col("second").between(first, last)
+        & (F.col("bucket").isin(buckets) | F.col("bucket").isNull())
+        for first, last, buckets in _ranges(sessions, "start", "end")
+    )
+    return reduce(or_, inside, F.lit(False))
+
+
+def _absorbed(changed: DataFrame) -> DataFrame:
+    return (
+        changed.withColumn("stored_start", F.explode("stored_starts"))
+        .where(F.col("stored_start") != F.col("start"))
+        .select("user", F.timestamp_seconds("stored_start"), F.timestamp_seconds("end"))
+        .toDF("user", "session_start", "session_end")
+    )
+
+
 def _changed_sessions(events: DataFrame, stored: DataFrame, max_gap: int) -> DataFrame:
     """The sessions that hold new events, with the starts of the stored ones that they cover."""
     # No pause inside a slot of `max_gap` seconds can end a session.
@@ -83,11 +131,7 @@ def _changed_sessions(events: DataFrame, stored: DataFrame, max_gap: int) -> Dat
 
 
 def _counted(changed: DataFrame, activity: DataFrame, max_gap: int) -> DataFrame:
-    first, last = map(F.lit, changed.agg(F.min("start"), F.max("end")).first())
-    events = activity.where(
-        F.col("event_day").between(epoch_date(first), epoch_date(last))
-        & F.col("second").between(first, last)
-    ).select("user", F.floor(F.col("second") / max_gap).alias("slot"), "meta_id")
+    events = activity.select("user", F.floor(F.col("second") / max_gap).alias("slot"), "meta_id")
     # Two sessions of a user never share a slot, so an equi-join finds each event's session.
     slots = F.sequence(F.floor(F.col("start") / max_gap), F.floor(F.col("end") / max_gap))
     return (

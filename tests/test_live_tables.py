@@ -6,14 +6,16 @@ import pytest
 
 from quillwake.schemas import LAKE
 from quillwake.sources.topic import topic_folder_source
-from quillwake.streaming.counts import start_comment_counts, start_wiki_windows
+from quillwake.streaming import sessions
+from quillwake.streaming.counts import start_comment_counts, start_page_bursts, start_wiki_windows
 from quillwake.streaming.filter_hits import start_filter_hit_edits
 from quillwake.streaming.newcomers import start_new_editors
 from quillwake.streaming.partitions import start_partition_stalls
+from quillwake.streaming.redeliveries import start_drop_redeliveries
 from quillwake.streaming.run import StreamRun, follow
 from quillwake.streaming.sessions import start_editor_sessions
 from tests.support.build import T0, at, change, deliver, event, frame, record
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 DAY = 86_400
 
@@ -85,3 +87,41 @@ def test_only_records_beyond_the_allowed_disorder_are_lost_and_never_silently(
         found = send(start, *(event(T0 + day * DAY) for day in days), max_disorder=max_disorder)
     assert found.count() == (2 if max_disorder else 3)
     assert ("came too late" in caplog.text) == bool(max_disorder)
+
+
+@pytest.mark.parametrize(("start", "size"), [(start_wiki_windows, 2), (start_page_bursts, 4)])
+def test_by_default_batch_boundaries_do_not_matter(spark, tmp_path, new_table, start, size):
+    for file, second in enumerate([T0 + 9 * DAY, T0 + 9 * DAY, T0]):
+        records = [record(5 * file + n, event(second, user=str(n)), second) for n in range(5)]
+        folder = deliver(tmp_path, "topic_records", records)
+    whole, by_file = new_table(), new_table()
+    for table, files in ((whole, None), (by_file, 1)):
+        follow(start(topic_folder_source(spark, folder, files), table, StreamRun.scratch(spark)))
+    assert whole.read().count() == size
+    assert_rows(by_file.read(), rows_of(whole.read()))
+
+
+def test_sessions_do_not_read_untouched_history(send, tmp_path, monkeypatch):
+    send(start_editor_sessions, *(event(T0 + day * DAY) for day in (0, 2, 4)))
+    # Corrupted on purpose: reading this day would fail the batch.
+    (untouched,) = tmp_path.glob("checkpoint/activity/event_day=2025-01-11/part-*")
+    untouched.write_bytes(b"not Parquet")
+    seen = []
+
+    def noting(events, stored, max_gap, changed=sessions._changed_sessions):
+        seen.extend(rows_of(stored.select("session_start")))
+        return changed(events, stored, max_gap)
+
+    monkeypatch.setattr(sessions, "_changed_sessions", noting)
+    found = send(start_editor_sessions, event(T0 + 1, "b"), event(T0 + 4 * DAY + 1, "c"))
+    assert_rows(found.select("event_count"), [(2,), (1,), (2,)])
+    assert sorted(seen) == [(at(T0),), (at(T0 + 4 * DAY),)]
+
+
+def test_the_state_of_seen_events_holds_only_their_keys(spark, send, tmp_path):
+    send(start_drop_redeliveries, event(comment="first"))
+    found = send(start_drop_redeliveries, event(comment="again"))
+    assert_rows(found.select("comment"), [("first",)])
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert_rows(state.select("key.*"), [("e1", at(T0))])
+    assert "first" not in str(state.collect())

@@ -8,7 +8,9 @@ from quillwake.functions.times import Grain
 from quillwake.session import settings
 from quillwake.sinks import overwrite
 from quillwake.sinks.append import Load, append_once
+from quillwake.sinks.archive import json_sink, read_archive
 from quillwake.sinks.keyed import LOADS_PER_MERGE, KeyedTable
+from quillwake.sinks.marts import ParquetMart
 from quillwake.tables import Table
 from tests.support.build import T0, at, frame
 from tests.support.compare import assert_rows
@@ -108,7 +110,8 @@ def test_an_append_that_stops_midway_is_finished_and_not_doubled(spark, new_tabl
     move_to = Location.move_to
 
     def move_one_then_stop(source, target):
-        move_to(source, target)
+        if "key=a/" in source.uri:
+            move_to(source, target)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -162,3 +165,56 @@ def test_a_failed_upsert_leaves_no_trace(spark, new_table):
     with pytest.raises(Exception, match="stopped"):
         KeyedTable(table, KEYED, ["key"]).upsert(rows, Load("w", 1))
     assert_rows(KeyedTable(table, KEYED, ["key"]).read(), [("a", 1)])
+
+
+FAILING = "SELECT 'b' AS key, if(id < 7, 2, raise_error('stopped')) AS n FROM range(8)"
+
+
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+@pytest.mark.parametrize("sink", ["overwrite_table", "load_truncate", "replace_table_as"])
+def test_a_failed_replacement_keeps_the_old_rows(spark, new_table, tmp_path, sink, partition_by):
+    table = new_table()
+    replace = {
+        "overwrite_table": lambda sql: overwrite.overwrite_table(spark.sql(sql), table, partition_by),
+        "load_truncate": lambda sql: overwrite.load_truncate(spark.sql(sql), table),
+        "replace_table_as": lambda sql: overwrite.replace_table_as(spark, table, sql),
+    }[sink]
+    overwrite.overwrite_table(frame(spark, KEYED, [("a", 1)]), table, partition_by)
+    with pytest.raises(Exception, match="stopped"):
+        replace(FAILING)
+    assert_rows(table.read().select("key", "n"), [("a", 1)])
+    replace(f"SELECT n + 1 AS n, 'c:d' AS key FROM {table.name}")
+    assert_rows(table.read().select("key", "n"), [("c:d", 2)])
+    assert list(tmp_path.iterdir()) == [Path(table.path)]
+
+
+def test_a_failed_archive_run_keeps_the_old_documents(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    json_sink(frame(spark, "doc_id long, document string", [(1, "{}")]), path)
+    with pytest.raises(Exception, match="stopped"):
+        json_sink(spark.sql(FAILING).toDF("document", "doc_id"), path)
+    assert_rows(read_archive(spark, path), [(1, True, "{}")])
+
+
+def test_many_tasks_write_one_file_per_small_day(spark, new_table):
+    rows = frame(spark, TIMED, [(n, at(T0 + n % 3 * 86_400)) for n in range(600)]).repartition(32)
+    dated = rows.withColumn("day", F.col("n") % 3)
+    whole, dynamic, appended = new_table(), new_table(), new_table().ensure(dated.schema, ["day"])
+    many = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many):
+        ParquetMart(whole).overwrite_table(rows)
+        ParquetMart(dynamic).overwrite_dynamic(rows)
+        append_once(dated, appended, Load("w", 0), "day")
+    for table in (whole, dynamic, appended):
+        assert (len(files_in(table)), table.read().count()) == (3, 600)
+
+
+def test_a_merge_of_all_loads_drops_the_tombstones(spark, new_table):
+    keyed, rows = KeyedTable(new_table(), KEYED, ["key"]), frame(spark, KEYED, [("a", 1), ("b", 2)])
+    keyed.upsert(rows, Load("w", 0))
+    for number in range(1, LOADS_PER_MERGE):
+        keyed.upsert(rows.limit(0), Load("w", number), deleted=rows.where("n = 1").select("key"))
+    assert_rows(spark.read.parquet(*keyed.read().inputFiles()).select("key"), [("b",)])
