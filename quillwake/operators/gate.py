@@ -4,16 +4,20 @@ A connection accepts payloads until one is older than its threshold ('stale') or
 or until its lines run out ('closed'). The time of its last accepted payload, the cursor, is the
 next connection's threshold. A failure ends the whole feed.
 
-The chain of thresholds is sequential, but few payloads take part in it. Whatever the threshold, a
-connection can only end at a payload that is invalid or older than all before it. Spark finds these
-turning points in parallel, block by block. Only they are then walked in order, without their text
-and in constant memory: two rows per block when a connection is in time order.
+The chain of thresholds is sequential, but each is known to lie between the feed's first threshold
+and the newest time of its earlier connections. That helps twice:
+
+- Only a payload that is older than all before it, within these bounds, can end a connection. Spark
+  finds such turning points in parallel, and only they are walked in order, without their text.
+- A connection with nothing below its upper bound accepts everything, so its cursor needs no
+  history. The stretches between such connections are walked in parallel.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import counter_block, earlier_rows
-from quillwake.operators.payloads import events_before, payload_of, with_event_time
+from quillwake.operators.payloads import (
+    CONNECTION_KEY,
+    before_cut,
+    payload_of,
+    with_event_time,
+    without_recaptures,
+)
+from quillwake.session import materialize
 
 # `last_seq` is the last payload that the connection read, which is the one that ended it, if any.
 CONNECTION = (
@@ -42,33 +53,31 @@ _WALKED = pa.schema(
     }
 )
 _TIMES = ("threshold", "cursor")
-_BATCH_ROWS = 10_000
+# The time given to an invalid payload, which no threshold accepts.
+_INVALID = -(2**63)
+
+
+def parsed_lines(lines: DataFrame, resume_from: DataFrame | None = None) -> DataFrame:
+    """The lines that the connections in `resume_from` didn't read, with `value` and `event_time`."""
+    unread = lines if resume_from is None else _unread(lines, resume_from)
+    payloads = unread.withColumn("value", payload_of(F.col("line")))
+    return with_event_time(payloads).drop("line", "reason")
 
 
-def gate_connections(
-    lines: DataFrame, thresholds: DataFrame, resume_from: DataFrame | None = None
+def gate_connections(lines: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One `CONNECTION` row for each connection that the feeds in `thresholds` get to."""
+    return _walk_times(materialize(_times(parsed_lines(lines)), "times"), _starts(thresholds, None))
+
+
+def walk_connections(
+    parsed: DataFrame, thresholds: DataFrame, resume_from: DataFrame | None = None
 ) -> DataFrame:
-    """One `CONNECTION` row for each connection that the feeds in `thresholds` get to.
+    """`gate_connections` for `parsed_lines`, which are read twice and should be cached or stored.
 
-    `resume_from` holds each feed's last connection as an earlier call left it. Lines that were
-    read then are skipped, and the rest continue where it stopped.
+    `resume_from` holds each feed's last connection as an earlier call left it. The lines continue
+    where it stopped.
     """
-    starts = thresholds.select("feed", F.col("threshold").alias("cursor"))
-    if resume_from is None:
-        resume_from = lines.sparkSession.createDataFrame([], CONNECTION).limit(0)
-    starts = resume_from.unionByName(
-        starts.join(resume_from, "feed", "left_anti"), allowMissingColumns=True
-    ).withColumns({name: F.unix_micros(name) for name in _TIMES})
-
-    steps = starts.select("feed", F.struct(*_WALKED.names).alias("start")).unionByName(
-        _turning_points(_unread(lines, resume_from)), allowMissingColumns=True
-    )
-    return (
-        steps.repartition("feed")
-        .sortWithinPartitions("feed", F.asc_nulls_first("conn"), "seq")
-        .mapInArrow(_walk_feeds, from_arrow_schema(_WALKED))
-        .withColumns({name: F.timestamp_micros(name) for name in _TIMES})
-    )
+    return _walk_times(_times(parsed), _starts(thresholds, resume_from))
 
 
 def as_cuts(connections: DataFrame) -> DataFrame:
@@ -77,12 +86,10 @@ def as_cuts(connections: DataFrame) -> DataFrame:
     return connections.select("feed", "conn", cut_seq.alias("cut_seq"))
 
 
-def accepted_events(
-    lines: DataFrame, connections: DataFrame, resume_from: DataFrame | None = None
-) -> DataFrame:
-    """The payloads that `gate_connections` accepted from the same lines, with their event times."""
-    unread = lines if resume_from is None else _unread(lines, resume_from)
-    return events_before(unread, as_cuts(connections))
+def accepted_events(parsed: DataFrame, connections: DataFrame) -> DataFrame:
+    """Those of the `parsed_lines` that the connections accepted."""
+    listed = lookup(parsed.where(F.col("value").isNotNull()), as_cuts(connections), CONNECTION_KEY)
+    return without_recaptures(listed.where(before_cut()).drop("cut_seq"))
 
 
 def _unread(lines: DataFrame, resume_from: DataFrame) -> DataFrame:
@@ -94,60 +101,141 @@ def _unread(lines: DataFrame, resume_from: DataFrame) -> DataFrame:
     )
 
 
-def _turning_points(lines: DataFrame) -> DataFrame:
-    """The payloads that can end a connection or become its cursor.
+def _times(parsed: DataFrame) -> DataFrame:
+    """Each line's `seq` and `time`; both are null if it has no payload."""
+    seq = F.when(F.col("value").isNotNull(), F.col("seq"))
+    time = F.when(seq.isNotNull(), F.coalesce(F.unix_micros("event_time"), F.lit(_INVALID)))
+    return parsed.select(*CONNECTION_KEY, seq.alias("seq"), time.alias("time"))
+
 
-    `payloads` counts the row and those left out just before it. All lines without a payload shrink
-    to one row with a null `seq`, which shows that their connection exists.
+def _starts(thresholds: DataFrame, resume_from: DataFrame | None) -> DataFrame:
+    """For each feed that hasn't failed, the connection before its lines as `start`."""
+    starts = thresholds.select("feed", "threshold", F.col("threshold").alias("cursor"))
+    if resume_from is None:
+        starts = starts.withColumn("conn", F.lit(None).cast("bigint"))
+    else:
+        starts = resume_from.where("ending != 'failed'").unionByName(
+            starts.join(resume_from, "feed", "left_anti"), allowMissingColumns=True
+        )
+    starts = starts.withColumns({name: F.unix_micros(name) for name in _TIMES})
+    return starts.select("feed", F.struct("*").alias("start"))
+
+
+def _walk_times(times: DataFrame, starts: DataFrame) -> DataFrame:
+    heads = _connection_heads(times, starts)
+    bounds = heads.select(*CONNECTION_KEY, "stretch", "low", "high")
+    points = _turning_points(lookup(times.where("seq IS NOT NULL").distinct(), bounds, CONNECTION_KEY))
+    failures = F.count_if(F.col("ending") == "failed").over(earlier_rows(["feed"], ["conn"]))
+    return (
+        heads.drop("low", "high")
+        .unionByName(points, allowMissingColumns=True)
+        .repartition("feed", "stretch")
+        .sortWithinPartitions(*CONNECTION_KEY, F.asc_nulls_first("seq"))
+        .mapInArrow(_walk_stretches, from_arrow_schema(_WALKED))
+        .withColumn("_failures", failures)
+        .where("_failures = 0")
+        .drop("_failures")
+        .withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+    )
+
+
+def _connection_heads(times: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per connection, the bounds `low` and `high` of its threshold, and its `stretch`.
+
+    The first connection of a feed has its `start`. The first of any other stretch has the
+    `sure_cursor` of the connection before it.
     """
-    timed = with_event_time(lines.withColumn("value", payload_of(F.col("line")))).select(
-        "feed",
-        "conn",
-        F.when(F.col("value").isNotNull(), F.col("seq")).alias("seq"),
-        F.unix_micros("event_time").alias("time"),
+    summaries = times.groupBy(*CONNECTION_KEY).agg(
+        F.min("time").alias("oldest"),
+        F.max("time").alias("newest"),
+        F.max_by("time", "seq").alias("last"),
+    )
+    in_order, earlier = Window.partitionBy("feed").orderBy("conn"), earlier_rows(["feed"], ["conn"])
+    is_sure = (F.col("oldest") >= F.col("high")) & ~F.col("conn").eqNullSafe(F.col("start.conn"))
+    return (
+        lookup(summaries, starts, ["feed"])
+        .withColumn("high", F.greatest("start.cursor", F.max("newest").over(earlier)))
+        .select(
+            *CONNECTION_KEY,
+            F.count_if(is_sure).over(earlier).alias("stretch"),
+            F.col("start.threshold").alias("low"),
+            "high",
+            F.when(F.row_number().over(in_order) == 1, F.col("start")).alias("start"),
+            F.lag(F.when(is_sure, F.col("last"))).over(in_order).alias("sure_cursor"),
+        )
     )
-    block = ["feed", "conn", "block"]
+
+
+def _turning_points(payloads: DataFrame) -> DataFrame:
+    """The payloads that can end a connection or become its cursor.
+
+    `payloads` counts the row and those left out just before it.
+    """
+    # All times above the bounds are alike to every possible threshold, and so are all below them.
+    level = F.least(F.greatest("time", F.col("low") - 1), "high")
+    block = [*CONNECTION_KEY, "block"]
     in_block = Window.partitionBy(*block).orderBy("seq")
-    oldest_so_far = F.min("time").over(earlier_rows(block, ["seq"]))
+    lowest_so_far = F.min(level).over(earlier_rows(block, ["seq"]))
     return (
-        timed.distinct()
-        .withColumn("block", counter_block("seq"))
+        payloads.withColumn("block", counter_block("seq"))
         .withColumn("number", F.row_number().over(in_block))
-        .withColumn("may_end", F.coalesce(F.col("time") < oldest_so_far, F.lit(True)))
+        .withColumn("may_end", F.coalesce(level < lowest_so_far, F.lit(True)))
         .withColumn("may_be_last", F.lead("may_end", default=True).over(in_block))
         .where(F.col("may_end") | F.col("may_be_last"))
         .withColumn("payloads", F.col("number") - F.lag("number", default=0).over(in_block))
-        .select("feed", "conn", "seq", "time", "payloads")
+        .select(*CONNECTION_KEY, "stretch", "seq", "time", "payloads")
     )
 
 
-def _walk_feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    steps = (step for batch in batches for step in batch.to_pylist())
-    feeds = groupby(steps, itemgetter("feed"))
-    connections = (connection for _, feed in feeds for connection in _walk_feed(feed))
-    while chunk := list(islice(connections, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk, _WALKED)
-
-
-def _walk_feed(steps: Iterator[dict]) -> Iterator[dict]:
-    state = next(steps)["start"]
-    if state is None:
-        return
-    for conn, points in groupby(steps, itemgetter("conn")):
-        if state["ending"] == "failed":
+@dataclass
+class _Connection:
+    feed: str
+    conn: int | None
+    threshold: int
+    cursor: int
+    accepted: int = 0
+    ending: str = "closed"
+    last_seq: int | None = None
+
+    def read(self, points: np.ndarray) -> None:
+        """Go on through more turning points, given as rows of seq, time and payloads."""
+        seq, time, payloads = points
+        if self.ending != "closed" or not len(seq):
             return
-        if conn != state["conn"]:
-            state = dict(state, conn=conn, threshold=state["cursor"])
-            state.update(accepted=0, ending="closed", last_seq=None)
-        for point in points:
-            if point["seq"] is None or state["ending"] != "closed":
-                continue
-            state["last_seq"] = point["seq"]
-            if point["time"] is None:
-                state["ending"] = "failed"
-            elif point["time"] < state["threshold"]:
-                state["ending"] = "stale"
+        too_old = time < self.threshold
+        taken = too_old.argmax() if too_old.any() else len(seq)
+        self.last_seq = seq[min(taken, len(seq) - 1)]
+        if taken:
+            self.cursor = time[taken - 1]
+            self.accepted += payloads[:taken].sum()
+        if taken < len(seq):
+            self.ending = "failed" if time[taken] == _INVALID else "stale"
+
+
+def _walk_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each connection comes as its head, which has no `seq`, followed by its turning points."""
+    walked: list[_Connection] = []
+    for batch in batches:
+        points = np.array([batch[name].fill_null(0) for name in ("seq", "time", "payloads")])
+        is_head = batch["seq"].is_null()
+        cuts = [*np.flatnonzero(is_head).tolist(), len(batch)]
+        if walked:
+            walked[-1].read(points[:, : cuts[0]])
+
+        heads = batch.select(["feed", "conn", "start", "sure_cursor"]).filter(is_head).to_pydict()
+        for (head, end), feed, conn, start, cursor in zip(pairwise(cuts), *heads.values()):
+            if start and start["conn"] == conn:
+                walked.append(_Connection(**start))
             else:
-                state["cursor"] = point["time"]
-                state["accepted"] += point["payloads"]
-        yield state
+                if cursor is None:
+                    cursor = start["cursor"] if start else walked[-1].cursor
+                walked.append(_Connection(feed, conn, threshold=cursor, cursor=cursor))
+            walked[-1].read(points[:, head + 1 : end])
+        yield _as_batch(walked[:-1])
+        walked = walked[-1:]
+    yield _as_batch(walked)
+
+
+def _as_batch(connections: list[_Connection]) -> pa.RecordBatch:
+    columns = [[getattr(connection, name) for connection in connections] for name in _WALKED.names]
+    return pa.record_batch(columns, schema=_WALKED)

@@ -58,9 +58,9 @@ def total_salary() -> Column:
     return checked_int64(F.sum(F.col("salary").cast("decimal(28,0)"))).alias("sum_salary")
 
 
-def salary_totals(staff: DataFrame) -> DataFrame:
-    """`sum_salary` per job title and department; null for a group without any salary."""
-    return staff.groupBy(*ROLE).agg(total_salary())
+def salary_totals(staff: DataFrame, *within: str) -> DataFrame:
+    """`sum_salary` per job title and department `within` other columns; null without any salary."""
+    return staff.groupBy(*within, *ROLE).agg(total_salary())
 
 
 def salary_bands(staff: DataFrame) -> DataFrame:

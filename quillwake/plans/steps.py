@@ -7,8 +7,9 @@ from quillwake.functions import events, times
 from quillwake.jobs import mart
 from quillwake.operators import changes, comments, documents, gate, payloads, staff
 from quillwake.plans import sql
-from quillwake.plans.scratch import lake_in_place, send_time
+from quillwake.plans.scratch import lake_copy, send_time
 from quillwake.schemas import LINE_POSITION, RECORD_POSITION
+from quillwake.session import cached, materialize
 from quillwake.sinks import overwrite
 from quillwake.sinks.append import Load, append_once
 from quillwake.sinks.topic import FolderTopic, published_events
@@ -40,9 +41,9 @@ PAYLOAD_EVENT_TIME_SQL = f"{sql.FEED} SELECT feed, conn, seq, event_time FROM pa
 
 def cursor_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the publisher would accept, as a batch that writes nothing."""
-    lines = read_table(spark, data_dir, "feed_lines")
+    lines = materialize(gate.parsed_lines(read_table(spark, data_dir, "feed_lines")), "lines")
     thresholds = payloads.first_thresholds(read_table(spark, data_dir, "feed_runs"))
-    accepted = gate.accepted_events(lines, gate.gate_connections(lines, thresholds))
+    accepted = gate.accepted_events(lines, gate.walk_connections(lines, thresholds))
     return accepted.select(*payloads.EVENT_COLUMNS)
 
 
@@ -114,16 +115,16 @@ LAKE_APPEND_SQL = "SELECT * FROM lake_changes"
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake, registered in the catalog and read by name."""
-    return lake_in_place(spark, data_dir).read()
+    """The lake, stored as a catalog table partitioned by ingest day and read by its name."""
+    return lake_copy(read_table(spark, data_dir, "lake_changes")).read()
 
 
 TABLE_SCAN_SQL = "SELECT * FROM lake_changes"
 
 
 def partition_filter(spark: SparkSession, data_dir: str, day: str = "20250109") -> DataFrame:
-    """The lake rows of one ingest day."""
-    return mart.partition_filter(read_table(spark, data_dir, "lake_changes"), [day])
+    """The lake rows of one ingest day, read from that day's folder alone."""
+    return mart.partition_filter(table_scan(spark, data_dir), [day])
 
 
 PARTITION_FILTER_SQL = "SELECT * FROM lake_changes WHERE ts = '20250109'"
@@ -181,30 +182,38 @@ MART_PROJECTION_SQL = sql.rollup(sql.CHANGES)
 
 
 def load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good lines of all staff exports into a staging table; return it."""
-    return _staged_staff(spark, data_dir).read()
+    """Let the good lines of each staff export in turn replace those of a staging table."""
+    lines = read_table(spark, data_dir, "staff_csv_lines")
+    with cached(staff.good_rows(lines)) as rows:
+        staging = Table.scratch(spark, "staff").ensure(rows.schema)
+        for (day,) in sorted(lines.select("export_date").distinct().collect()):
+            overwrite.load_truncate(rows.where(F.col("export_date") == day), staging)
+    return staging.read()
 
 
-LOAD_TRUNCATE_SQL = f"{sql.STAFF} SELECT * FROM staff"
+LOAD_TRUNCATE_SQL = f"""{sql.STAFF}
+    SELECT * FROM staff WHERE export_date = (SELECT max(export_date) FROM staff_csv_lines)"""
 
 
 def salary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The salary totals over the good lines of all exports."""
-    return staff.salary_totals(staff.good_rows(read_table(spark, data_dir, "staff_csv_lines")))
+    """The salary totals over the good lines of each export."""
+    rows = staff.good_rows(read_table(spark, data_dir, "staff_csv_lines"))
+    return staff.salary_totals(rows, "export_date")
 
 
 SALARY_TOTALS_SQL = f"""{sql.STAFF}
-    SELECT job_title, department, sum(salary)::BIGINT AS sum_salary FROM staff GROUP BY ALL"""
+    SELECT export_date, job_title, department, sum(salary)::BIGINT AS sum_salary
+    FROM staff GROUP BY ALL"""
 
 _HEADCOUNTS = "SELECT export_date, department, count(*) AS headcount FROM {} GROUP BY ALL"
 
 
 def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a SQL summary of the staged staff, their headcount per department; return it."""
-    headcounts = Table.scratch(spark, "headcounts")
-    query = _HEADCOUNTS.format(_staged_staff(spark, data_dir).name)
-    overwrite.replace_table_as(spark, headcounts, query)
-    return headcounts.read()
+    """Stage the staff, then replace these personal data with their headcounts per department."""
+    table = Table.scratch(spark, "staff")
+    overwrite.overwrite_table(staff.good_rows(read_table(spark, data_dir, "staff_csv_lines")), table)
+    overwrite.replace_table_as(spark, table, _HEADCOUNTS.format(table.name))
+    return table.read()
 
 
 REPLACE_TABLE_AS_SQL = f"{sql.STAFF} {_HEADCOUNTS.format('staff')}"
@@ -214,10 +223,3 @@ def json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response body as a one-line JSON document; null if it isn't JSON."""
     responses = read_table(spark, data_dir, "api_responses")
     return documents.json_documents(responses).select("doc_id", "document")
-
-
-def _staged_staff(spark: SparkSession, data_dir: str) -> Table:
-    staging = Table.scratch(spark, "staff")
-    rows = staff.good_rows(read_table(spark, data_dir, "staff_csv_lines"))
-    overwrite.load_truncate(rows, staging)
-    return staging

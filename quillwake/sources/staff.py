@@ -17,7 +17,8 @@ def csv_source(
 ) -> DataFrame:
     """Read files by position, skipping each one's header. A row that doesn't fit fails the query.
 
-    `multi_line` allows line breaks inside quotes, at the price of one task per file.
+    `multi_line` allows line breaks inside quotes, at the price of one task per file. Spark's reader
+    lets stray and unclosed quotes pass; the staff jobs, which use `read_export_files`, don't.
     """
     reader = spark.read.schema(schema)
     return reader.csv(list(paths), header=True, escape='"', mode="FAILFAST", multiLine=multi_line)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillwake.findings import warn_about
-from quillwake.operators.gate import CONNECTION, accepted_events, gate_connections
+from quillwake.operators.gate import CONNECTION, accepted_events, parsed_lines, walk_connections
 from quillwake.operators.ordered import first_per_key
 from quillwake.operators.payloads import LOOK_BACK, first_thresholds
 from quillwake.session import cached
@@ -45,10 +45,13 @@ def start_feed_to_topic(
             return
         resume_from = None if feeds.is_new else feeds.read()
         thresholds = first_thresholds(read_runs(), look_back)
-        with cached(gate_connections(batch, thresholds, resume_from)) as connections:
+        with (
+            cached(parsed_lines(batch, resume_from)) as parsed,
+            cached(walk_connections(parsed, thresholds, resume_from)) as connections,
+        ):
             failures = connections.where("ending = 'failed'").select("feed", "conn", "last_seq")
             warn_about(failures, "Feeds that failed at an invalid payload", status.name)
-            topic.publish(accepted_events(batch, connections, resume_from), load)
+            topic.publish(accepted_events(parsed, connections), load)
             feeds.upsert(first_per_key(connections, ["feed"], [F.desc("conn")]), load)
 
     return run.start(lines, publish_batch)
