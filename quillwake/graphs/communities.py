@@ -6,31 +6,53 @@ merge where that raises the modularity (Liu and Murata 2010). Ties are broken by
 result doesn't depend on partitioning.
 """
 
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import first_per_key
-from quillwake.session import materialize
+from quillwake.session import Store, materialize, workspace
+
+log = logging.getLogger(__name__)
+
+_ROUNDING = 1e-12
+
+
+def user_communities(edges: DataFrame, min_gain: float = 0.0) -> DataFrame:
+    """`user` and a numeric `label` from distinct rows of `user, page`.
+
+    Passes go on until one raises the modularity by no more than `min_gain`; that one is discarded.
+    """
+    passes = _passes(edges)
+    best, modularity = next(passes)
+    for users, reached in passes:
+        log.info("A pass took the modularity from %.6f to %.6f", modularity, reached)
+        if reached - modularity <= min_gain + _ROUNDING:
+            break
+        best, modularity = users, reached
+    return best.select("user", "label")
 
 
-def user_communities(edges: DataFrame, passes: int = 3) -> DataFrame:
-    """`user` and a numeric `label` from distinct rows of `user, page`."""
+def _passes(edges: DataFrame) -> Iterator[tuple[DataFrame, float]]:
+    """The users' labels and the modularity after each pass, without end."""
     counted = edges
     for side in ("user", "page"):
         degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         counted = lookup(counted, degrees, [side])
     edges = materialize(counted, "edges")
-    edge_count = edges.count()
+    edge_count = max(edges.count(), 1)
 
     users = materialize(_first_labels(edges), "labels")
-    for _ in range(passes):
-        pages = materialize(_best_labels(edges, users, "page", edge_count), "labels")
-        merges = _best_merges(edges, users, pages, edge_count)
-        pages = pages.join(merges, "label", "left")
-        pages = pages.withColumn("label", F.coalesce("other", "label"))
-        users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
-    return users.select("user", "label")
+    while True:
+        with workspace(edges.sparkSession, "communities") as store:
+            pages = store(_best_labels(edges, users, "page", edge_count).drop("gain"))
+            pages = pages.join(_best_merges(store, edges, users, pages, edge_count), "label", "left")
+            pages = pages.withColumn("label", F.coalesce("other", "label"))
+            users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
+        yield users, (users.agg(F.sum("gain")).first()[0] or 0) / edge_count
 
 
 def _first_labels(edges: DataFrame) -> DataFrame:
@@ -54,11 +76,11 @@ def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, edge_count: int)
         .groupBy(side, f"{side}_degree", "label", "volume")
         .agg((F.count("*") - by_chance).alias("gain"))
     )
-    return first_per_key(choices, [side], [F.desc("gain"), "label"]).drop("volume", "gain")
+    return first_per_key(choices, [side], [F.desc("gain"), "label"]).drop("volume")
 
 
 def _best_merges(
-    edges: DataFrame, users: DataFrame, pages: DataFrame, edge_count: int
+    store: Store, edges: DataFrame, users: DataFrame, pages: DataFrame, edge_count: int
 ) -> DataFrame:
     """`label` and `other`: the larger community whose union with it gains the most modularity."""
     links = (
@@ -67,7 +89,7 @@ def _best_merges(
         .groupBy("label", "other")
         .count()
     )
-    both_ways = materialize(links, "community-links").selectExpr(
+    both_ways = store(links).selectExpr(
         "stack(2, label, other, count, 0L, other, label, 0L, count) "
         "AS (label, other, from_users, from_pages)"
     )
@@ -87,7 +109,7 @@ def _best_merges(
         .where((size < other_size) & (F.col("gain") > 0))
     )
     wishes = first_per_key(gains, ["label"], [F.desc("gain"), "other"]).select("label", "other")
-    wishes = materialize(wishes, "community-merges")
+    wishes = store(wishes)
     # A community that others join stays where it is, or they would end up with strangers.
     joined = wishes.select(F.col("other").alias("label")).distinct()
     return wishes.join(joined, "label", "left_anti")

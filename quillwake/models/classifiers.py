@@ -1,5 +1,7 @@
 """Yes-or-no judgements of changes, by logistic regression over hashed words and traits."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,12 +15,14 @@ from quillwake.operators.ordered import first_per_key
 from quillwake.schemas import RECORD_POSITION, column_name
 from quillwake.session import materialize
 
+log = logging.getLogger(__name__)
+
 _FEATURES = 1 << 16
 _NUMBERS_AND_LINKS = r"[0-9]+|\[\[[^\[\]]*+\]\]"
 _IP_ADDRESS = r"\A([0-9.]+|[0-9A-Fa-f]*:[0-9A-Fa-f:]+)\z"
 
 
-def bot_chances(lake: DataFrame, first_scored_day: str) -> DataFrame:
+def bot_chances(lake: DataFrame, first_scored_day: str, max_iterations: int = 40) -> DataFrame:
     """`p_bot` for each lake row from that ingest day on, learned from the flags of earlier days.
 
     The model sees neither the user nor the flag, so it also judges rows whose flag is doubtful.
@@ -33,10 +37,12 @@ def bot_chances(lake: DataFrame, first_scored_day: str) -> DataFrame:
     rows = lake.select("meta_id", "ts", "bot", traits.alias("traits"))
     training = rows.where((F.col("ts") < first_scored_day) & F.col("bot").isin("true", "false"))
     scored = rows.where(F.col("ts") >= first_scored_day)
-    return _with_chance(scored, "p_bot", training, F.col("bot") == "true")
+    return _with_chance(scored, "p_bot", training, F.col("bot") == "true", max_iterations)
 
 
-def revert_risks(records: DataFrame, first_scored_second: int) -> DataFrame:
+def revert_risks(
+    records: DataFrame, first_scored_second: int, max_iterations: int = 40
+) -> DataFrame:
     """The `risk` that each edit from that epoch second on is undone, beside whether it was.
 
     The model learns from the earlier edits, and only from undoings that are among them.
@@ -45,7 +51,7 @@ def revert_risks(records: DataFrame, first_scored_second: int) -> DataFrame:
     is_training = F.col("second") < first_scored_second
     training = _with_undone(edits.where(is_training))
     scored = _with_undone(edits).where(~is_training).select("wiki", "revision", "undone", "traits")
-    return _with_chance(scored, "risk", training, F.col("undone"))
+    return _with_chance(scored, "risk", training, F.col("undone"), max_iterations)
 
 
 def _edits(records: DataFrame) -> DataFrame:
@@ -93,14 +99,19 @@ def _traits(**named: Column) -> Column:
     return F.concat(values, F.transform(words(F.coalesce(comment, F.lit(""))), lambda w: F.hash(w)))
 
 
-def _with_chance(rows: DataFrame, name: str, training: DataFrame, label: Column) -> DataFrame:
+def _with_chance(
+    rows: DataFrame, name: str, training: DataFrame, label: Column, max_iterations: int
+) -> DataFrame:
     """Replace `traits` with the chance of the label: 0.5 unless training shows both outcomes."""
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
     examples = materialize(training.select("traits", label.cast("int").alias("label")), "examples")
     if examples.select("label").distinct().count() < 2:
         return rows.drop("traits").withColumn(name, F.lit(0.5))
 
-    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=20, tol=1e-4)
-    scored = learner.fit(hashing.transform(examples)).transform(hashing.transform(rows))
+    learner = LogisticRegression(regParam=0.001, standardization=False, tol=1e-4)
+    model = learner.setMaxIter(max_iterations).fit(hashing.transform(examples))
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("%s had not settled after %d steps; raise max_iterations", name, max_iterations)
+    scored = model.transform(hashing.transform(rows))
     chance = vector_to_array("probability")[1].alias(name)
     return scored.select(*rows.drop("traits").columns, chance)

@@ -1,16 +1,22 @@
 """K-means over points that each stand for many rows."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.session import materialize
 
+log = logging.getLogger(__name__)
+
 _MEAN_PARTS = 8
-_MOST_PARTS = 100_000
+_PARTS_PER_ARRAY = 100_000
 
 
-def fit_kmeans(points: DataFrame, clusters: int, attempts: int = 1) -> KMeansModel | None:
+def fit_kmeans(
+    points: DataFrame, clusters: int, attempts: int = 1, max_iterations: int = 100
+) -> KMeansModel | None:
     """The best of some seeded attempts on rows of `features` and `count`; None without any.
 
     Spark ignores weights when it draws the first centres, and would spend them on rare outliers.
@@ -20,9 +26,16 @@ def fit_kmeans(points: DataFrame, clusters: int, attempts: int = 1) -> KMeansMod
     (mean_count,) = points.agg(F.avg("count")).first()
     if mean_count is None:
         return None
-    parts = F.least(F.ceil(F.col("count") / mean_count * _MEAN_PARTS), F.lit(_MOST_PARTS))
-    weights = F.array_repeat(F.col("count") / parts, parts.cast("int"))
-    split = points.select("features", F.explode(weights).alias("weight"))
-    learner = KMeans(k=clusters, weightCol="weight", maxIter=40)
+    parts = F.ceil(F.col("count") / mean_count * _MEAN_PARTS)
+    # Two steps keep the arrays short, however heavy a point is.
+    parts_left = F.explode(F.sequence(parts, F.lit(1), F.lit(-_PARTS_PER_ARRAY)))
+    in_array = F.least("parts_left", F.lit(_PARTS_PER_ARRAY)).cast("int")
+    weight = F.explode(F.array_repeat(F.col("count") / parts, in_array))
+    split = points.withColumn("parts_left", parts_left).select("features", weight.alias("weight"))
+
+    learner = KMeans(k=clusters, weightCol="weight", maxIter=max_iterations)
     models = [learner.setSeed(seed).fit(split) for seed in range(attempts)]
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("K-means had not settled after %d steps; raise max_iterations", max_iterations)
+    return best

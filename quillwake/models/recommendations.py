@@ -17,6 +17,7 @@ from quillwake.session import materialize
 _EVERYBODY = 0
 # Added to a circle's size, so that a page liked by one of two members is no sure bet.
 _PRIOR_MEMBERS = 2
+_OFFERS_PER_KEY = 1 << 20
 
 
 def page_recommendations(lake: DataFrame, limit: int = 5, hashes: int = 8) -> DataFrame:
@@ -33,9 +34,9 @@ def page_recommendations(lake: DataFrame, limit: int = 5, hashes: int = 8) -> Da
 
     # A user has edited only so many pages, so that far down a list there are enough new ones.
     depth = F.col("edited") + limit
+    asking = members.withColumn("shelf", F.explode(F.sequence(F.lit(1), _shelf(depth))))
     offers = (
-        members.withColumn("shelf", F.explode(F.sequence(F.lit(1), _shelf(depth))))
-        .join(_favourites(edits, members), ["circle", "shelf"])
+        _offered(asking, _favourites(edits, members))
         .where(F.col("rank") <= depth)
         .groupBy("user", "page", "hash")
         .agg(F.sum("appeal").alias("appeal"))
@@ -45,6 +46,21 @@ def page_recommendations(lake: DataFrame, limit: int = 5, hashes: int = 8) -> Da
     return best.join(pages, "page").select("user", "place", "wiki", "title")
 
 
+def _offered(asking: DataFrame, favourites: DataFrame) -> DataFrame:
+    """Join on circle and shelf. The shelves of everybody's circle, at most 64, are salted."""
+    shelf = ["circle", "shelf"]
+    by_offers = F.ceil(F.count("*") * F.pow(2, "shelf") / _OFFERS_PER_KEY)
+    crowds = asking.where(F.col("circle") == _EVERYBODY).groupBy(*shelf)
+    crowds = F.broadcast(crowds.agg(F.least(F.count("*"), by_offers).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowds, shelf, "left").withColumn("salt", salt).drop("salts")
+
+    copies = salted(favourites, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(asking, F.pmod(F.xxhash64("user"), salts)).join(copies, [*shelf, "salt"])
+
+
 def _circle_members(edits: DataFrame, hashes: int) -> DataFrame:
     is_shared = F.col("editors") > 1
     lowest = (

@@ -11,7 +11,9 @@ from quillwake.session import materialize
 _COUNTS = ["row_count", "page_count", "day_count"]
 
 
-def editor_segments(lake: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
+def editor_segments(
+    lake: DataFrame, segments: int = 5, attempts: int = 3, max_iterations: int = 100
+) -> DataFrame:
     """Each user's activity and k-means `segment`; the best of several seeded attempts is kept.
 
     The counts enter as logarithms. Users with the same figures are one weighted point, so the
@@ -31,7 +33,7 @@ def editor_segments(lake: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     users = materialize(users, "user-activity")
     features = array_to_vector(F.array(*map(F.log1p, _COUNTS), "bot_share")).alias("features")
     points = users.groupBy(*_COUNTS, "bot_share").count().select(features, "count")
-    model = fit_kmeans(points, segments, attempts)
+    model = fit_kmeans(points, segments, attempts, max_iterations)
     if model is None:
         return users.withColumn("segment", F.lit(0))
     return model.setPredictionCol("segment").transform(users.select("*", features)).drop("features")

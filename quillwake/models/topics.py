@@ -1,19 +1,19 @@
 """Recurring themes in edit comments.
 
 A comment is a few words about one thing, so each gets one topic: comments are clustered by k-means
-on their word vectors of unit length. Words are runs of letters in any script and there is no stop
-list, so no language is favoured.
+on their word vectors of unit length. Words are runs of letters in any script and all are hashed,
+with no stop list and no vocabulary, so no language is favoured.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwake.functions.events import all_present, words
 from quillwake.models.clustering import fit_kmeans
+from quillwake.operators.ordered import top_per_group
 from quillwake.session import materialize
-from quillwake.tables import sql_text
 
 OTHER = -1
 
@@ -22,10 +22,12 @@ _PLACES = r"\[\[[^\[\]]*+\]\]|/\*[^*]*+\*/"
 _TERMS_SHOWN = 5
 
 
-def comment_topics(lake: DataFrame, topics: int = 24, vocabulary_size: int = 1_000) -> DataFrame:
+def comment_topics(
+    lake: DataFrame, topics: int = 24, dimensions: int = 1 << 14, max_iterations: int = 100
+) -> DataFrame:
     """Per wiki, ingest day and topic: its leading `terms`, its `comments` and their `share`.
 
-    Comments with none of the commonest words, or with no word at all, have the topic `OTHER`.
+    Only comments without any word have the topic `OTHER`.
     """
     comments = (
         lake.where(all_present("wiki", "comment"))
@@ -34,44 +36,44 @@ def comment_topics(lake: DataFrame, topics: int = 24, vocabulary_size: int = 1_0
         .count()
     )
     comments = materialize(comments, "wordings")
+    assigned = materialize(_with_topic(comments, topics, dimensions, max_iterations), "topics")
     of_day = F.sum("comments").over(Window.partitionBy("wiki", "ts"))
     return (
-        _with_topic(comments, _commonest_words(comments, vocabulary_size), topics)
-        .groupBy("wiki", "ts", "topic", "terms")
+        assigned.join(F.broadcast(_leading_terms(assigned)), "topic", "left")
+        .groupBy("wiki", "ts", "topic", F.coalesce("terms", F.lit("")).alias("terms"))
         .agg(F.sum("count").alias("comments"))
         .withColumn("share", F.col("comments") / of_day)
     )
 
 
-def _commonest_words(comments: DataFrame, limit: int) -> list[str]:
-    uses = comments.select(F.explode("words").alias("word"), "count").groupBy("word").sum("count")
-    return [row.word for row in uses.orderBy(F.desc("sum(count)"), "word").take(limit)]
-
-
-def _with_topic(comments: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
-    if not vocabulary:
-        return comments.withColumns({"topic": F.lit(OTHER), "terms": F.lit("")})
+def _with_topic(comments: DataFrame, topics: int, dimensions: int, max_iterations: int) -> DataFrame:
     vectorizer = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions),
             Normalizer(inputCol="counts", outputCol="features"),
         ]
     )
-    known = F.expr(f"filter(words, word -> word IN ({', '.join(map(sql_text, vocabulary))}))")
-    comments = comments.withColumn("words", known)
     is_worded = F.size("words") > 0
-
     wordings = comments.groupBy("words").agg(F.sum("count").alias("count")).where(is_worded)
-    model = fit_kmeans(vectorizer.transform(wordings), topics)
-    terms = [_leading_terms(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(vectorizer.transform(comments)).withColumns(
-        {
-            "topic": F.when(is_worded, F.col("prediction")).otherwise(OTHER),
-            "terms": F.when(is_worded, F.get(F.lit(terms), "prediction")).otherwise(""),
-        }
-    )
+    model = fit_kmeans(vectorizer.transform(wordings), topics, max_iterations=max_iterations)
+    if model is None:
+        return comments.withColumn("topic", F.lit(OTHER))
+    topic = F.when(is_worded, F.col("prediction")).otherwise(OTHER).alias("topic")
+    return model.transform(vectorizer.transform(comments)).select(*comments.columns, topic)
 
 
-def _leading_terms(centre: list[float], vocabulary: list[str]) -> str:
-    leading = sorted(zip(centre, vocabulary), reverse=True)[:_TERMS_SHOWN]
-    return " ".join(word for weight, word in leading if weight >= leading[0][0] / 3)
+def _leading_terms(assigned: DataFrame) -> DataFrame:
+    """One row per topic, with those of its commonest words that aren't far behind the first."""
+    uses = (
+        assigned.withColumn("word", F.explode("words"))
+        .groupBy("topic", "word")
+        .agg(F.sum("count").alias("uses"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        top_per_group(uses, ["topic"], [F.desc("uses"), "word"], _TERMS_SHOWN)
+        .withColumn("most", F.max("uses").over(Window.partitionBy("topic")))
+        .where(3 * F.col("uses") >= F.col("most"))
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("terms"))
+    )

@@ -58,15 +58,18 @@ def editor_components(lake: DataFrame) -> DataFrame:
     return lookup(users, groups, ["leader"]).drop("leader", "pages")
 
 
-def editor_communities(lake: DataFrame) -> DataFrame:
-    """Each person's community, named after its first user, with its size and most shared page."""
+def editor_communities(lake: DataFrame, min_gain: float = 0.0) -> DataFrame:
+    """Each person's community, named after its first user, with its size and most shared page.
+
+    The search ends when a pass raises the modularity by no more than `min_gain`.
+    """
     edits = materialize(edited_pages(lake), "edited-pages")
     # The search runs on hashes. A collision would only put two users or pages in one community.
     hashed = edits.select(
         F.xxhash64("user").alias("user"), F.xxhash64("wiki", "title").alias("page")
     )
     names = edits.select("user").distinct().withColumn("hash", F.xxhash64("user"))
-    labels = names.join(user_communities(hashed).toDF("hash", "label"), "hash")
+    labels = names.join(user_communities(hashed, min_gain).toDF("hash", "label"), "hash")
     labels = materialize(labels.drop("hash"), "labels")
 
     fans = edits.join(labels, "user").groupBy("label", "wiki", "title").count()

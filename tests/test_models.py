@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 from statistics import median
 
 import numpy as np
@@ -205,6 +206,28 @@ def test_themes_are_told_apart_in_any_script(spark):
     assert_rows(found.where("terms = ''").select("topic"), [(OTHER,)])
 
 
+def test_a_small_wiki_keeps_its_theme_beside_many_commoner_words(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    rows = [change(comment=" ".join(words[n % 2 :: 2])) for n in range(60)]
+    rows += [change(wiki="small", comment="добавил источник")] * 25
+    found = comment_topics(frame(spark, LAKE, rows), topics=3).where("wiki = 'small'")
+    assert_rows(found.select("terms", "comments"), [("добавил источник", 25)])
+
+
+def test_a_model_that_runs_out_of_steps_says_so(spark, caplog):
+    rows = [change(user=str(n % 7), bot=("true", "false")[n % 2], title=str(n)) for n in range(30)]
+    bot_chances(frame(spark, LAKE, rows), "20250110", max_iterations=1)
+    editor_segments(frame(spark, LAKE, rows), segments=2, attempts=1, max_iterations=1)
+    assert caplog.text.count("raise max_iterations") == 2
+
+
+def test_salting_everybodys_circle_changes_no_recommendation(spark, monkeypatch):
+    lake = frame(spark, LAKE, [change(user=str(n % 23), title=str(n * n % 31)) for n in range(70)])
+    plain = rows_of(page_recommendations(lake))
+    monkeypatch.setattr("quillwake.models.recommendations._OFFERS_PER_KEY", 16)
+    assert_rows(page_recommendations(lake), plain)
+
+
 def test_topics_of_the_sample_cover_every_comment(spark, sample):
     found = models.comment_topics(spark, sample("sf0.01"))
     days = found.groupBy("wiki", "ts").agg(

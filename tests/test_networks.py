@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from quillwake.graphs import communities
 from quillwake.reports import networks
 from quillwake.schemas import LAKE, TOPIC_RECORD
 from quillwake.session import settings
@@ -148,7 +149,15 @@ def test_planted_communities_are_found_despite_a_page_that_joins_them(spark):
     assert sorted(found) == sorted((str(user), str((user[0], 0))) for user in users)
 
 
-def test_communities_of_the_sample_keep_most_edits_inside(sample_lake):
+def test_communities_of_the_sample_are_settled_and_keep_most_edits_inside(sample_lake, monkeypatch):
+    reached = []
+
+    def noted(edges, passes=communities._passes):
+        for users, modularity in passes(edges):
+            reached.append(modularity)
+            yield users, modularity
+
+    monkeypatch.setattr(communities, "_passes", noted)
     pages = pages_by_user(sample_lake)
     found = rows_of(networks.editor_communities(sample_lake).select("user", "community"))
     assert sorted(user for user, _ in found) == sorted(pages)
@@ -164,3 +173,5 @@ def test_communities_of_the_sample_keep_most_edits_inside(sample_lake):
         for counts in editors.values()
     )
     assert modularity / edits > 0.7
+    *kept, one_more = reached
+    assert kept == sorted(kept) and one_more <= kept[-1] + 1e-9 <= modularity / edits + 2e-9
