@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor 2020)."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quillwake.session import materialize
 
-# About a million edges, which is all that a task holds in memory at a time.
+# All that a task holds in memory at a time.
+_EDGES_PER_CHUNK = 1_000_000
 _BATCHES_PER_CHUNK = 100
 
 
@@ -21,9 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges into whichever of itself and its neighbours has the lowest hash. That shrinks any graph,
     long chains too, by a constant factor, so the passes grow with the logarithm of its size. Before
     each pass, tasks shorten the paths among the edges that they happen to hold, which saves most.
+    As the graph shrinks, its edges are packed into fewer tasks, so the last million take one pass.
     """
     merges = []
-    while not (stars := materialize(_local_stars(edges, seed=len(merges)), "stars")).isEmpty():
+    while size := (stars := materialize(_local_stars(edges, seed=len(merges)), "stars")).count():
         merge = (
             stars.select("leader", "hash", F.explode(F.array("node", "leader")).alias("node"))
             .groupBy("node")
@@ -35,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merges[-1].toDF("node", "b"), "node")
             .select("a", "b")
             .distinct()
+            .repartition(math.ceil(size / _EDGES_PER_CHUNK))
         )
 
     final = stars.select("node", "leader").limit(0)
