@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return the columns that they wer
 these are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's `documents`, writing each result as Parquet for the next."""
+    """Apply the stages to the dataset's `documents`, passing each result on as Parquet."""
     *cleaning, (_, last) = STAGES
     docs = read(spark, sf_dir, "documents")
     with workspace(spark, "corpus") as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "tokens")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

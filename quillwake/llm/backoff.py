@@ -68,8 +68,9 @@ def train(
             counts = in_waves(
                 store, waves, lambda wave: _counts(texts, length, shards, wave, waves, left_out + 1)
             )
-            counts = counts.join(shorter.selectExpr("gram context", "count context_count"), "context")
-            counts = counts.join(shorter.selectExpr("gram suffix", "score suffix_score"), "suffix")
+            contexts = shorter.select("gram", "count").toDF("context", "context_count")
+            suffixes = shorter.select("gram", "score").toDF("suffix", "suffix_score")
+            counts = counts.join(contexts, "context").join(suffixes, "suffix")
             shorter = materialize(_with_gains(counts, length, alpha, left_out), "ngrams")
         table = table.union(shorter)
     return BackoffModel(table.drop("score"), order, alpha, n_words)

@@ -46,7 +46,7 @@ class ByteCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's ids. Matches of the pattern are encoded apart; there are no special tokens."""
+        """Each text's ids. Matches of the pattern are encoded apart, without special tokens."""
         split = regex.compile(self.pattern).findall
         pieces = [split(text or "") for text in texts.to_pylist()]
         ids_of = self._pieces.covering(set(chain.from_iterable(pieces))).__getitem__
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, codec: ByteCodec, verify: bool = False) -> DataFrame
     def tokens(texts: pa.Array) -> dict:
         ids = codec.encode(texts)
         if verify and not codec.decode(ids).equals(texts.fill_null("").cast(pa.binary())):
-            raise ValueError("decoding doesn't restore the texts; does the pattern skip some parts?")
+            raise ValueError("decoding doesn't restore the texts; does the pattern skip parts?")
         return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
 
     return with_fields(docs, per_text(tokens, "token_ids array<int>, n_tokens bigint"))

@@ -150,7 +150,7 @@ def keep_identified(
 def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     """The divisor of the logits with the least log loss.
 
-    The targets are smoothed as by Platt, or a set without mistakes would ask for a temperature of 0.
+    The targets are smoothed as by Platt, or a set without mistakes would drive it to 0.
     """
     size, classes = logits.shape
     wanted = (np.eye(classes)[targets] * size + 1) / (size + classes)

@@ -55,7 +55,8 @@ def nearest_neighbours(
     length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
 
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    drawn = F.pmod(F.xxhash64("vec_id"), max(n_vectors, 1)) < sample_rows
+    sample = vectors.where(drawn).orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
     search = _Search(Quantiser.fit(_matrix(sample.sort_by("vec_id"), length), bits), k, recall)
 
     shards = max(math.ceil(n_vectors / shard_rows), 1)

@@ -32,7 +32,7 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's test items. Each is one text, which is taken as a question without an answer."""
+    """The dataset's test items. Each is one text, taken as a question without an answer."""
     return read(spark, data_dir, "benchmark", "item_id", "text").toDF("item_id", "question")
 
 
@@ -64,9 +64,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(data).alias("text_crc32"),
     )
     placed = assign_shards(materialize(docs, "sizes"), "doc_id", shards=16)
-    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}).select(
-        *docs.columns, "law", "shard", "slot", "grown_shard", "home_shard"
-    )
+    # With loads in play, the key alone doesn't say where a row would go among 17 shards.
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select(*docs.columns, law, "shard", "slot", grown_shard, "home_shard")
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def draw_sample(docs: DataFrame, stubs: DataFrame, max_rows: int, max_bytes: int
         # A class with n times the texts makes each of them wait n times as long.
         turn = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
         counted = lookup(stubs, stubs.groupBy("label").count(), ["label"])
-        drawn = counted.orderBy(turn, "hash", "label").limit(max_rows).toArrow()
+        early = counted.where(turn <= 2 * max_rows)
+        drawn = early.orderBy(turn, "hash", "label").limit(max_rows).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
 
     rows = (

@@ -32,7 +32,7 @@ from quillwake.llm.arrays import (
 )
 from quillwake.llm.batches import chunks, in_waves, map_chunks, per_text, valid_text, with_facts
 from quillwake.llm.words import Words
-from quillwake.session import materialize, workspace
+from quillwake.session import materialize, settings, workspace
 
 _MINIMISER_WORDS = 4
 _MOST_WINDOWS_PER_RUN = 1024
@@ -41,6 +41,12 @@ _FREQUENT_IN_CHUNK, _FREQUENT_IN_CORPUS, _MOST_FREQUENT_GRAMS = 4, 1000, 1 << 18
 _SLOT_BITS = 23
 _LAST_IN_ORDER = np.uint64(1 << 63)
 _SPAN = "doc bigint, variant int, start int, end int"
+# Which runs a chunk settles depends on the order of its rows. Should a retried task get them in
+# another order, Spark notices by a checksum and repeats the tasks that read its first output.
+_RETRY_ON_CHANGE = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, waves: int = 2) -> DataFrame:
@@ -70,7 +76,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, waves: int = 2) -> DataFra
             .mapInArrow(lambda runs: _repeats_in_buckets(runs, window), _SPAN)
         )
 
-    with workspace(docs.sparkSession, "substrings") as store:
+    spark = docs.sparkSession
+    with workspace(spark, "substrings") as store, settings(spark, _RETRY_ON_CHANGE):
         spans = (
             in_waves(store, waves, spans_of)
             .groupBy(F.struct("doc", "variant").alias("key"))
@@ -241,10 +248,11 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> dict:
     bounds = np.searchsorted(docs, np.arange(len(texts) + 1))
     offsets = bounds_of(np.diff(words.offsets) - 1 - row_sums(stops - starts, bounds))
     buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[kept])
+    shortened = pa.StringArray.from_buffers(len(texts), *buffers)
     removed = [(edge - words.bounds[docs]).astype(np.int32) for edge in (first, end)]
     removed = pa.StructArray.from_arrays(removed, ["start", "end"])
     return {
-        "text": pc.if_else(texts.is_null(), None, pa.StringArray.from_buffers(len(texts), *buffers)),
+        "text": pc.if_else(texts.is_null(), None, shortened),
         "n_words": words.counts,
         "n_removed": row_sums(end - first, bounds),
         "removed": pa.ListArray.from_arrays(bounds, removed),

@@ -112,7 +112,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(model.predict, "score double, predicted int"))
 
 
-def _telling_subwords(sample: Sample, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(sample: Sample, toxic: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
     """The buckets that get an embedding, and how much of the label's variance each explains."""
     holders = np.zeros(_BUCKETS, np.int32)
     total, squares, with_label = np.zeros((3, _BUCKETS))

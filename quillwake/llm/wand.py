@@ -15,7 +15,7 @@ BLOCK_POSTINGS = 32
 
 @dataclass(frozen=True)
 class Postings:
-    """For each of the sorted `terms`, the `items` that have it, in order, and its weight in them."""
+    """For each of the sorted `terms`, the sorted `items` that have it and its weight in them."""
 
     terms: np.ndarray
     bounds: np.ndarray

@@ -71,7 +71,8 @@ def test_retrieval_loses_no_leak(spark, index_bytes):
 def test_answers_formatting_and_odd_rows(spark):
     # Made-up test items.
     question = "Which moon of Vorlag is the coldest one?"
-    items = [(1, question, "Tessily")] * 2 + [(None, prose(1, 20), None), (3, None, "the end of it")]
+    items = [(1, question, "Tessily")] * 2
+    items += [(None, prose(1, 20), None), (3, None, "the end of it")]
     items = spark.createDataFrame([*items, (4, "the coldest", ""), (5, "", None)], ITEMS)
     answered = "WHICH moon,\nof vorlag is the «coldest» one... Answer: tessily!"
     dirty = [(1, answered), (1, answered), (None, f"{prose(2, 250_000)} {prose(1, 20)}")]

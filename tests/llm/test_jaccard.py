@@ -51,7 +51,8 @@ def test_matches_brute_force(spark, monkeypatch, width, percent):
     texts += [f"{prose(88, 60)} {prose(n, n % 14)}" for n in range(100, 150)]
     # A chain whose ends are far apart, then pairs exactly at 85 % and just below it.
     texts += [numbered(5 * n, 5 * n + 100) for n in range(25)]
-    texts += [numbered(1000, 1020), numbered(1000, 1023), numbered(2000, 2019), numbered(2000, 2022)]
+    texts += [numbered(1000, 1020), numbered(1000, 1023)]
+    texts += [numbered(2000, 2019), numbered(2000, 2022)]
     texts += [None, None, "", " ", "a", "A\n", "a b", "é", "É", "x x x x x", "x x x x"]
     rows = [((n * 211) % 509 - 9, text) for n, text in enumerate(texts)]
 

@@ -14,8 +14,8 @@ SYLLABLES = {"aa": "ka lo mi ta ne", "bb": "sch ung ta ver ne", "cc": "до ми
 
 
 def speech(language: str, seed: int, length: int = 30) -> str:
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=3)) for _ in range(length))
+    chance, syllables = random.Random(seed), SYLLABLES[language].split()
+    return " ".join("".join(chance.choices(syllables, k=3)) for _ in range(length))
 
 
 @pytest.fixture(scope="module")

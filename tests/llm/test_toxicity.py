@@ -27,7 +27,8 @@ def model(spark):
     docs = [(n, message(n, INSULTS * toxic)) for n, toxic in labels]
     docs += [(400, None), (401, ""), (None, "snarkface"), (402, "!!!"), *docs[:9]]
     labels += [(400, 1), (401, 0), (None, 0), (402, 0), (3, None), (8, 0), (999, 1)]
-    return train(with_clashing_columns(documents(spark, docs)), spark.createDataFrame(labels, LABELS))
+    docs = with_clashing_columns(documents(spark, docs))
+    return train(docs, spark.createDataFrame(labels, LABELS))
 
 
 def test_unseen_misspellings_are_caught_through_their_subwords(spark, model):
@@ -50,7 +51,8 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 0)], 0, 0.1)])
 def test_no_labels_or_only_one_kind(spark, labels, low, high):
     docs = documents(spark, [(1, "some words")])
-    assert low <= score(docs, train(docs, spark.createDataFrame(labels, LABELS))).first().score <= high
+    model = train(docs, spark.createDataFrame(labels, LABELS))
+    assert low <= score(docs, model).first().score <= high
 
 
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
