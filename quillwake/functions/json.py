@@ -80,7 +80,7 @@ def _can_skip(text: Column, opening: str, closing: str) -> Column:
     envelope = StructType().add(_GUARD, BooleanType()).add(_FAULT, StringType())
     before, after = F.lit(f'{{"":{opening}'), F.lit(f'{closing},"{_GUARD}":true}}')
     attempt = F.from_json(F.concat(before, _with_short_keys(text), after), envelope, _STRICT)
-    return F.exists(F.array(attempt), lambda parsed: ~met_fault(parsed) & parsed[_GUARD].isNotNull())
+    return F.exists(F.array(attempt), lambda own: ~met_fault(own) & own[_GUARD].isNotNull())
 
 
 def strict_variant(text: Column) -> Column:

@@ -49,7 +49,8 @@ def _passes(edges: DataFrame) -> Iterator[tuple[DataFrame, float]]:
     while True:
         with workspace(edges.sparkSession, "communities") as store:
             pages = store(_best_labels(edges, users, "page", edge_count).drop("gain"))
-            pages = pages.join(_best_merges(store, edges, users, pages, edge_count), "label", "left")
+            merges = _best_merges(store, edges, users, pages, edge_count)
+            pages = pages.join(merges, "label", "left")
             pages = pages.withColumn("label", F.coalesce("other", "label"))
             users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
         yield users, (users.agg(F.sum("gain")).first()[0] or 0) / edge_count

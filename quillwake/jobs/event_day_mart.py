@@ -70,7 +70,7 @@ def merge_late_events(lake: Table, mart: Table, through: str | None = None) -> l
 
 
 def _stored_comments(waiting: DataFrame, folder: Location, upcoming: Holdings) -> DataFrame:
-    """Store the upcoming days' comments, and return all stored ones of the event days they touch."""
+    """Store the upcoming days' comments, and return all stored ones of their event days."""
     new = waiting.where(F.col("ts").isin(list(upcoming))).distinct()
     writer = new.hint("rebalance", "event_day", "ts").write.partitionBy("event_day", "ts")
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder.uri, mode="overwrite")

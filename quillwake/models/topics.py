@@ -46,7 +46,9 @@ def comment_topics(
     )
 
 
-def _with_topic(comments: DataFrame, topics: int, dimensions: int, max_iterations: int) -> DataFrame:
+def _with_topic(
+    comments: DataFrame, topics: int, dimensions: int, max_iterations: int
+) -> DataFrame:
     vectorizer = PipelineModel(
         [
             HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions),

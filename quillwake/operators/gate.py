@@ -58,7 +58,7 @@ _INVALID = -(2**63)
 
 
 def parsed_lines(lines: DataFrame, resume_from: DataFrame | None = None) -> DataFrame:
-    """The lines that the connections in `resume_from` didn't read, with `value` and `event_time`."""
+    """The lines after those read in `resume_from`, with their `value` and `event_time`."""
     unread = lines if resume_from is None else _unread(lines, resume_from)
     payloads = unread.withColumn("value", payload_of(F.col("line")))
     return with_event_time(payloads).drop("line", "reason")
@@ -124,7 +124,8 @@ def _starts(thresholds: DataFrame, resume_from: DataFrame | None) -> DataFrame:
 def _walk_times(times: DataFrame, starts: DataFrame) -> DataFrame:
     heads = _connection_heads(times, starts)
     bounds = heads.select(*CONNECTION_KEY, "stretch", "low", "high")
-    points = _turning_points(lookup(times.where("seq IS NOT NULL").distinct(), bounds, CONNECTION_KEY))
+    payloads = times.where(F.col("seq").isNotNull()).distinct()
+    points = _turning_points(lookup(payloads, bounds, CONNECTION_KEY))
     failures = F.count_if(F.col("ending") == "failed").over(earlier_rows(["feed"], ["conn"]))
     return (
         heads.drop("low", "high")

@@ -211,7 +211,8 @@ _HEADCOUNTS = "SELECT export_date, department, count(*) AS headcount FROM {} GRO
 def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the staff, then replace these personal data with their headcounts per department."""
     table = Table.scratch(spark, "staff")
-    overwrite.overwrite_table(staff.good_rows(read_table(spark, data_dir, "staff_csv_lines")), table)
+    rows = staff.good_rows(read_table(spark, data_dir, "staff_csv_lines"))
+    overwrite.overwrite_table(rows, table)
     overwrite.replace_table_as(spark, table, _HEADCOUNTS.format(table.name))
     return table.read()
 

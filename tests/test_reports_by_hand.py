@@ -30,7 +30,7 @@ def test_ten_pages_are_listed_and_ties_go_by_title(run):
     rows = [change(title=title, comment="") for title in "ABCDEFGHIJK"]
     rows += [change(T0 + 1, title="K", comment="")] * 2 + [change(title="A", comment=None)]
     found = run("top_pages_daily", lake_changes=[*rows, change(None, bot=None, comment="c")])
-    people = [("0", place, title, 1 + (title == "K")) for place, title in enumerate("KABCDEFGHI", 1)]
+    people = [("0", n, title, 1 + (title == "K")) for n, title in enumerate("KABCDEFGHI", 1)]
     assert_rows(found.drop("ts", "title_url"), [*people, ("1", 1, "Page", 1)])
 
 
@@ -95,9 +95,11 @@ def test_the_sixtieth_second_is_outside_a_burst(run):
 
 def test_filter_actions_are_split_and_counted_once(run):
     def hit(meta_id, actions, **fields):
-        return event(T0, meta_id, type="log", log_params={"filter": 7, "actions": actions}, **fields)
+        parameters = {"filter": 7, "actions": actions}
+        return event(T0, meta_id, type="log", log_params=parameters, **fields)
 
-    events = [hit("a", " warn,tag ,warn"), hit("a", "warn"), hit("b", "warn", user="Bob", title=None)]
+    events = [hit("a", " warn,tag ,warn"), hit("a", "warn")]
+    events += [hit("b", "warn", user="Bob", title=None)]
     events += [hit("c", " , "), hit("d", None), hit(None, "tag"), event(type="log", log_params=[])]
     found = run("filter_hit_summary", topic_records=records(*events)).drop("wiki")
     assert_rows(found, [("7", "warn", 2, 2, 1), ("7", "tag", 1, 1, 1), ("7", "none", 2, 1, 1)])

@@ -170,16 +170,16 @@ def test_a_failed_upsert_leaves_no_trace(spark, new_table):
 FAILING = "SELECT 'b' AS key, if(id < 7, 2, raise_error('stopped')) AS n FROM range(8)"
 
 
-@pytest.mark.parametrize("partition_by", [[], ["key"]])
+@pytest.mark.parametrize("layout", [[], ["key"]])
 @pytest.mark.parametrize("sink", ["overwrite_table", "load_truncate", "replace_table_as"])
-def test_a_failed_replacement_keeps_the_old_rows(spark, new_table, tmp_path, sink, partition_by):
+def test_a_failed_replacement_keeps_the_old_rows(spark, new_table, tmp_path, sink, layout):
     table = new_table()
     replace = {
-        "overwrite_table": lambda sql: overwrite.overwrite_table(spark.sql(sql), table, partition_by),
+        "overwrite_table": lambda sql: overwrite.overwrite_table(spark.sql(sql), table, layout),
         "load_truncate": lambda sql: overwrite.load_truncate(spark.sql(sql), table),
         "replace_table_as": lambda sql: overwrite.replace_table_as(spark, table, sql),
     }[sink]
-    overwrite.overwrite_table(frame(spark, KEYED, [("a", 1)]), table, partition_by)
+    overwrite.overwrite_table(frame(spark, KEYED, [("a", 1)]), table, layout)
     with pytest.raises(Exception, match="stopped"):
         replace(FAILING)
     assert_rows(table.read().select("key", "n"), [("a", 1)])
