@@ -177,12 +177,12 @@ def _bucket_members(store: Store, shared: DataFrame) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame, group: Column) -> DataFrame:
-    """Add a `block` that splits each group into parts with a bounded number of nodes and words."""
+    """Add the `group`, its `weight`, and a `block`: a part with few enough nodes and words."""
     nodes = nodes.withColumn("group", group)
-    weight = F.greatest("n", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES))
-    parts = nodes.groupBy("group").agg(F.ceil(F.sum(weight) / _BLOCK_SHINGLES).alias("parts"))
-    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(nodes, parts, ["group"]).withColumn("block", block)
+    own_weight = F.greatest("n", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES))
+    weights = nodes.groupBy("group").agg(F.sum(own_weight).alias("weight"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / _BLOCK_SHINGLES))
+    return lookup(nodes, weights, ["group"]).withColumn("block", F.xxhash64("group", part))
 
 
 def _home_tiles(nodes: DataFrame) -> DataFrame:
@@ -201,13 +201,16 @@ def _blocks_by_outcome(nodes: DataFrame) -> DataFrame:
     pivots = nodes.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
     nodes = lookup(nodes.withColumn("pivot", F.col("home.pivot")), pivots, ["pivot"])
     group = F.xxhash64("home.key", F.col("label") == F.col("pivot_label"))
-    return _in_blocks(nodes, group).select("node", "label", "block")
+    block = F.struct("weight", "block").alias("block")
+    return _in_blocks(nodes, group).select("node", "n", "label", block)
 
 
 def _open_tiles(store: Store, members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """A tile for each two blocks with nodes that share a bucket but aren't yet connected.
+    """Tiles in which any two nodes meet that share a bucket but aren't yet connected.
 
     One of such nodes lacks the bucket's commonest label, so those that have it are never paired.
+    The lighter block visits the heavier, and a host's visitors share its tiles: a large block is
+    not copied for each stray node near it.
     """
     cells = store(members.join(blocks, "node").select("key", "label", "block").distinct())
     commonest = (
@@ -217,12 +220,19 @@ def _open_tiles(store: Store, members: DataFrame, blocks: DataFrame) -> DataFram
         .agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
     )
     odd = lookup(cells, commonest, ["key"]).where("label != commonest")
-    tiles = (
-        lookup(odd, cells.toDF("key", "other_label", "other_block"), ["key"])
-        .where("label != other_label")
-        .select(F.sort_array(F.array("block", "other_block")).alias("tile"))
+    near = cells.select("key", F.col("block").alias("other")).distinct()
+    visits = (
+        lookup(odd.select("key", "block").distinct(), near, ["key"])
+        .select(F.least("block", "other"), F.greatest("block", "other"))
+        .toDF("block", "host")
         .distinct()
-        .withColumn("block", F.explode(F.array_distinct("tile")))
     )
-    sides = {"left": F.col("tile")[0] == F.col("block"), "right": F.col("tile")[1] == F.col("block")}
-    return lookup(tiles.withColumns(sides), blocks, ["block"])
+    visitors = store(_in_blocks(lookup(visits, blocks, ["block"]), F.col("host")))
+    visitors = visitors.withColumnRenamed("block", "tile")
+    tiles = visitors.select("tile", F.col("host").alias("block")).distinct()
+
+    def side(nodes: DataFrame, is_left: bool) -> DataFrame:
+        sides = {"left": F.lit(is_left), "right": F.lit(not is_left)}
+        return nodes.select("tile", "node", "label").withColumns(sides)
+
+    return side(visitors, True).union(side(lookup(tiles, blocks, ["block"]), False))
