@@ -56,6 +56,11 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def free_temporary_folder(self) -> None:
+        """Remove a folder from `make_temporary_folder` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     @contextmanager
     def passing_folder(self) -> Iterator["Location"]:
         """Create a folder that did not exist, and remove it when the block ends."""
@@ -63,8 +68,7 @@ class Location:
         try:
             yield self
         finally:
-            self._fs.delete(self._path, True)
-            self._fs.cancelDeleteOnExit(self._path)
+            self.free_temporary_folder()
 
     def move_to(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):

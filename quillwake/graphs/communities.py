@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import first_per_key
-from quillwake.session import Store, materialize, workspace
+from quillwake.session import Store, materialize, successive, workspace
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +45,15 @@ def _passes(edges: DataFrame) -> Iterator[tuple[DataFrame, float]]:
     edges = materialize(counted, "edges")
     edge_count = max(edges.count(), 1)
 
-    users = materialize(_first_labels(edges), "labels")
+    store_pass = successive(edges.sparkSession, "labels", keep=2)
+    users = store_pass(_first_labels(edges))
     while True:
         with workspace(edges.sparkSession, "communities") as store:
             pages = store(_best_labels(edges, users, "page", edge_count).drop("gain"))
             merges = _best_merges(store, edges, users, pages, edge_count)
             pages = pages.join(merges, "label", "left")
             pages = pages.withColumn("label", F.coalesce("other", "label"))
-            users = materialize(_best_labels(edges, pages, "user", edge_count), "labels")
+            users = store_pass(_best_labels(edges, pages, "user", edge_count))
         yield users, (users.agg(F.sum("gain")).first()[0] or 0) / edge_count
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwake.session import materialize
+from quillwake.session import materialize, successive
 
 # All that a task holds in memory at a time.
 _EDGES_PER_CHUNK = 1_000_000
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each pass, tasks shorten the paths among the edges that they happen to hold, which saves most.
     As the graph shrinks, its edges are packed into fewer tasks, so the last million take one pass.
     """
-    merges = []
-    while size := (stars := materialize(_local_stars(edges, seed=len(merges)), "stars")).count():
+    merges, store = [], successive(edges.sparkSession, "stars")
+    while size := (stars := store(_local_stars(edges, seed=len(merges)))).count():
         merge = (
             stars.select("leader", "hash", F.explode(F.array("node", "leader")).alias("node"))
             .groupBy("node")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwake.session import materialize
+from quillwake.session import successive
 
 _JUMPS_PER_PASS = 3
 
@@ -23,7 +23,8 @@ def roots_and_depths(parents: DataFrame) -> DataFrame:
         (~at_root).cast("long").alias("depth"),
         at_root.alias("settled"),
     )
-    pointers = materialize(pointers, "pointers")
+    store = successive(parents.sparkSession, "pointers")
+    pointers = store(pointers)
     while not (moving := pointers.where(~F.col("settled"))).isEmpty():
         ancestors = pointers.toDF("graph", "root", "next_root", "next_depth", "next_settled")
         for _ in range(_JUMPS_PER_PASS):
@@ -34,5 +35,5 @@ def roots_and_depths(parents: DataFrame) -> DataFrame:
                 (F.col("depth") + F.col("next_depth")).alias("depth"),
                 F.col("next_settled").alias("settled"),
             )
-        pointers = materialize(pointers.where("settled").unionByName(moving), "pointers")
+        pointers = store(pointers.where("settled").unionByName(moving))
     return pointers.drop("settled")

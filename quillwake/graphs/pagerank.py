@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.operators.joins import lookup
-from quillwake.session import materialize
+from quillwake.session import materialize, successive
 
 _PRODUCTS_PER_PASS = 5
 
@@ -28,10 +28,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # Everything starts in the pool, so the first product gives the even scores. No score depends on
     # that of a dead end, so only the last product needs to compute these.
     scores = pools.select(F.col("pool").alias("id"), F.lit(1.0).alias("score"))
+    store = successive(edges.sparkSession, "scores")
     for product in range(1, iterations + 1):
         scores = _multiply(matrix.where(~F.col("dead_end")), scores)
         if product % _PRODUCTS_PER_PASS == 0:
-            scores = materialize(scores, "scores")
+            scores = store(scores)
     return nodes.join(_multiply(matrix, scores), "id").select("graph", "node", "score")
 
 

@@ -74,6 +74,20 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _stored(rows, f"{folder.uri}/{uuid.uuid4().hex}")
 
 
+def successive(spark: SparkSession, purpose: str, keep: int = 1) -> Store:
+    """A `materialize` for the passes of a loop, which frees all but the last `keep` of them."""
+    folders: list[Location] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(Location(spark, scratch_folder(spark, purpose)))
+        stored = _stored(rows, f"{folders[-1].uri}/rows")
+        if len(folders) > keep:
+            folders.pop(0).free_temporary_folder()
+        return stored
+
+    return store
+
+
 def _unused_location(spark: SparkSession, purpose: str) -> Location:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:

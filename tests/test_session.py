@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from quillwake.files import Location
-from quillwake.session import materialize, scratch_folder, settings, workspace
+from quillwake.session import materialize, scratch_folder, settings, successive, workspace
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
@@ -34,3 +34,16 @@ def test_a_workspace_is_freed_and_what_was_made_from_it_stays(spark):
         files, kept = step.inputFiles(), materialize(step, "test")
     assert files and not any(Location(spark, file).exists() for file in files)
     assert kept.count() == 3
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    store = successive(spark, "test")
+    first = store(spark.range(3))
+    files, second = first.inputFiles(), store(first.where("id > 0"))
+    assert not any(Location(spark, file).exists() for file in files)
+    assert second.count() == 2
+
+
+def test_only_folders_made_as_temporary_can_be_freed(spark, tmp_path):
+    Location(spark, str(tmp_path)).free_temporary_folder()
+    assert tmp_path.exists()
