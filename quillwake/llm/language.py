@@ -176,7 +176,7 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, hashes, sound = [], np.zeros_like(points), letters
     for length in range(1, _LONGEST_GRAM + 1):
         # N-grams are placed at their last character. The chunk ends with a space, so rolling
-        # it round also puts one before the first text.
+        # it also puts one before the first text.
         hashes = (np.roll(hashes ^ (hashes >> 15), 1) + points) * _MULTIPLIER
         if length == 2:
             sound = letters | np.roll(letters, 1)

@@ -163,7 +163,7 @@ class _Search:
                 due = distances <= min(covered, radius)
                 rows, waiting, distances = waiting[due], waiting[~due], distances[~due]
                 rows = rows[ids[rows] != own_id]
-                # Unlike BLAS, einsum rounds alike for every row, so that equal vectors tie.
+                # Unlike BLAS, einsum sums every row in the same order, so that equal vectors tie.
                 exact = np.einsum("ij,j->i", vectors[rows], query)
                 best, scores = self._top(np.append(best, ids[rows]), np.append(scores, exact))
                 if len(best) == self.k:

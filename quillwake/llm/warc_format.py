@@ -42,7 +42,7 @@ def page_record(page: Mapping, copy: int, original: Mapping | None, date: str) -
     }
     if not original:
         return _record(fields, head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["key"], date),
         "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
@@ -50,7 +50,7 @@ def page_record(page: Mapping, copy: int, original: Mapping | None, date: str) -
         "WARC-Refers-To-Page-ID": original["page_id"],
         "WARC-Truncated": "length",
     }
-    return _record(fields | reference, head)
+    return _record(fields | pointer, head)
 
 
 def read_pages(stream: BinaryIO) -> Iterator[dict]:
