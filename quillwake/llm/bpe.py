@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding by merge ranks, and its inverse.
 
 A piece of n bytes takes O(n log n) steps: a segment tree over its byte positions holds the leftmost
-pair of lowest rank, and a merge changes three of its leaves. Pieces of similar length are merged in
-step, one tree per row of an array.
+pair of lowest rank, and a merge changes three of its leaves. Where many pieces have a similar length,
+they are merged in step, with one tree per row of an array.
 """
 
 import base64
@@ -23,6 +23,7 @@ from quillwake.llm.batches import per_text, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = (1 << 31) - 1
+_FEWEST_IN_STEP = 12
 _CACHE_BYTES = 48 << 20
 _CACHE_ENTRY_BYTES = 140
 
@@ -101,6 +102,45 @@ def decode(rows: DataFrame, codec: ByteCodec) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids that are left when the leftmost pair of lowest rank has merged until none can.
+
+    A token lives at the position of its first byte, linked to its live neighbours. Its leaf holds
+    the rank of its pair with the next token and its position, as one number.
+    """
+    size, width = len(piece), 1 << (len(piece) - 1).bit_length()
+    before, after = list(range(-1, size)), list(range(1, size + 2))
+    no_pair = _NONE * width
+    tree = [no_pair] * (2 * width)
+
+    def leaf(at: int) -> int:
+        end = after[after[at]]
+        return ranks.get(piece[at:end], _NONE) * width + at if end <= size else no_pair
+
+    def update(at: int, least: int) -> None:
+        node = width + at
+        while node and tree[node] != least:
+            tree[node] = least
+            node, least = node >> 1, min(least, tree[node ^ 1])
+
+    for at in range(size):
+        update(at, leaf(at))
+    while tree[1] < no_pair:
+        at = tree[1] % width
+        update(after[at], no_pair)
+        after[at] = after[after[at]]
+        before[after[at]] = at
+        update(at, leaf(at))
+        if at:
+            update(before[at], leaf(before[at]))
+
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at : after[at]]])
+        at = after[at]
+    return ids
+
+
 class _MinTrees:
     """Segment trees of one width. A node holds the least (rank, position) below it, as a number."""
 
@@ -157,7 +197,11 @@ class _PieceEncoder:
             else:
                 by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append(data)
         for width, group in by_width.items():
-            self._known.update(zip(map(bytes.decode, group), self._merge(group, width)))
+            if len(group) < _FEWEST_IN_STEP:
+                packed = [np.int32(merge(piece, self._ranks)).tobytes() for piece in group]
+            else:
+                packed = self._merge_in_step(group, width)
+            self._known.update(zip(map(bytes.decode, group), packed))
         return self._known
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -165,9 +209,9 @@ class _PieceEncoder:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._merged_ranks[found], _NONE)
 
-    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
-        # A token lives at the position of its first byte. The spare last column stands for
-        # "no neighbour" on the right and, as index -1, on the left.
+    def _merge_in_step(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """`merge` for many pieces of up to `width` bytes at once."""
+        # The spare last column stands for "no neighbour" on the right and, as -1, on the left.
         positions, rows = np.arange(width + 1), np.arange(len(pieces))
         tokens = np.full((len(pieces), width + 1), _NONE)
         filled = positions < np.array([len(piece) for piece in pieces])[:, None]

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -44,7 +46,9 @@ def test_agrees_with_tiktoken_and_decodes_exactly(codec, expected_ids, texts):
 @settings(database=None, deadline=None)
 def test_any_order_of_ranks_merges_leftmost_first(tokens, text):
     codec = ByteCodec(BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)})
-    assert codec.encode(pa.array([text])).to_pylist() == [library_encoder(codec)(text)]
+    alone, in_step = [text], [text + "".join(end) for end in product("ab", repeat=5)]
+    for texts in (alone, in_step):
+        assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(codec), texts))
 
 
 def test_odd_rows_round_trip(spark, codec, expected_ids):
