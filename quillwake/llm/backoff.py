@@ -11,7 +11,7 @@ N-grams cross the shuffles packed in arrays, one per hash shard, and are explode
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -19,17 +19,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quillwake.llm.arrays import GOLDEN, mixed, owners, row_sums, run_bounds
 from quillwake.llm.batches import in_waves, map_chunks, shuffle_partitions, valid_text
 from quillwake.llm.words import Words
 from quillwake.session import materialize, settings, workspace
 
+_PACKED = pa.schema(
+    {
+        "shard": pa.int32(),
+        "gram": pa.list_(pa.int64()),
+        "doc_id": pa.list_(pa.int64()),
+        "n_words": pa.list_(pa.int64()),
+        "head_gain": pa.list_(pa.float64()),
+    }
+)
+_COUNT_TYPES = {"context": np.int64, "suffix": np.int64, "count": np.int32}
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_TABLE_ROWS_PER_TASK = 1 << 20
+_TABLE_ROWS_PER_SHARD = 1 << 20
 _UNMERGED_COUNTS = 1 << 20
 # Lets a join on (shard, gram) use the partitioning by shard that both sides already have.
 _JOIN_WITHIN_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Spares a join its sorts if adaptive execution finds every partition to be this small.
+_HASH_SMALL_PARTITIONS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -52,32 +65,34 @@ def train(
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("the order must be positive, and alpha above 0 and at most 1")
-    texts, left_out = docs.select(valid_text()), int(leave_one_out)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD), shuffle_partitions(docs))
+    spark, texts, left_out = docs.sparkSession, docs.select(valid_text()), int(leave_one_out)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD)
 
-    with workspace(docs.sparkSession, "unigrams") as store:
+    with workspace(spark, "unigrams") as store:
         counts = store(_counts(texts, 1, shards, 0, 1, least=1))
         n_words = max((counts.agg(F.sum("count")).first()[0] or 0) - left_out, 1)
         below = {"context_count": F.lit(n_words), "suffix_score": F.lit(-math.log10(n_words))}
         counts = counts.where(F.col("count") > left_out).withColumns(below)
-        table = shorter = materialize(_with_gains(counts, 1, alpha, left_out), "unigrams")
+        shorter = materialize(_with_gains(counts, 1, alpha, left_out), "unigrams")
 
+    table = shorter.drop("score")
     for length in range(2, order + 1):
-        with workspace(docs.sparkSession, "ngrams") as store:
-            counts = in_waves(
-                store, waves, lambda wave: _counts(texts, length, shards, wave, waves, left_out + 1)
-            )
-            contexts = shorter.select("gram", "count").toDF("context", "context_count")
-            suffixes = shorter.select("gram", "score").toDF("suffix", "suffix_score")
-            counts = counts.join(contexts, "context").join(suffixes, "suffix")
-            shorter = materialize(_with_gains(counts, length, alpha, left_out), "ngrams")
-        table = table.union(shorter)
-    return BackoffModel(table.drop("score"), order, alpha, n_words)
+        count_wave = partial(_counts, texts, length, shards, waves=waves, least=left_out + 1)
+        contexts = shorter.select("gram", "count").toDF("context", "context_count")
+        suffixes = shorter.select("gram", "score").toDF("suffix", "suffix_score")
+        with workspace(spark, "ngrams") as store, settings(spark, _HASH_SMALL_PARTITIONS):
+            with workspace(spark, "counts") as store_briefly:
+                counts = in_waves(store_briefly, waves, count_wave)
+                counts = store(counts.join(contexts, "context").drop("context"))
+            longer = _with_gains(counts.join(suffixes, "suffix"), length, alpha, left_out)
+            shorter = materialize(longer if length < order else longer.drop("score"), "ngrams")
+        table = table.union(shorter.drop("score"))
+    return BackoffModel(table, order, alpha, n_words)
 
 
 def score(
-    docs: DataFrame, model: BackoffModel, head_size: int = 1 << 20, waves: int = 2
+    docs: DataFrame, model: BackoffModel, head_size: int = 1 << 20, waves: int = 3
 ) -> DataFrame:
     """`doc_id`, `n_words`, `log10_score` (summed over the words) and `perplexity` per document.
 
@@ -90,35 +105,33 @@ def score(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     head = _Head.of(model, head_size)
-    tasks = max(math.ceil(model.table.count() / _TABLE_ROWS_PER_TASK), shuffle_partitions(docs))
-    shards = 4 * tasks
+    rows_per_wave = model.table.count() / waves
+    shards = max(math.ceil(rows_per_wave / _TABLE_ROWS_PER_SHARD), shuffle_partitions(docs))
 
     def joined(wave: int) -> DataFrame:
-        packed = map_chunks(
-            texts,
-            lambda chunk: head.pack_the_rest(chunk, shards, wave, waves),
-            "shard int, grams array<bigint>, doc_ids array<bigint>",
-        )
-        exploded = packed.repartition(tasks, "shard").select(
-            "shard", "doc_ids", F.posexplode("grams").alias("position", "gram")
+        exploded = (
+            map_chunks(texts, partial(head.packed, shards, wave, waves), from_arrow_schema(_PACKED))
+            .repartitionById(shards, "shard")
+            .select("*", F.posexplode("gram").alias("position", "own_gram"))
+            .select("shard", *(F.get(name, "position").alias(name) for name in _PACKED.names[1:]))
         )
         table = (
-            model.table.where(F.pmod(F.shiftright("gram", 32), waves) == wave)
+            model.table.where(F.shiftright(F.shiftrightunsigned("gram", 48) * waves, 16) == wave)
             .select(F.pmod("gram", shards).cast("int").alias("shard"), "gram", "gain")
-            .repartition(tasks, "shard")
+            .repartitionById(shards, "shard")
         )
         return (
-            exploded.select("shard", "gram", F.get("doc_ids", "position").alias("doc_id"))
-            .join(table.hint("shuffle_hash"), ["shard", "gram"])
+            exploded.join(table.hint("shuffle_hash"), ["shard", "gram"], "left")
+            .withColumn("gain", F.coalesce("head_gain", "gain"))
+            .where(F.col("gain").isNotNull())
             .groupBy("doc_id")
-            .agg(F.sum("gain").alias("gain"))
+            .agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
         )
 
     spark = docs.sparkSession
     with workspace(spark, "backoff") as store, settings(spark, _JOIN_WITHIN_SHARDS):
         sums = (
-            map_chunks(texts, head.scores, "doc_id bigint, n_words bigint, gain double")
-            .unionByName(in_waves(store, waves, joined), allowMissingColumns=True)
+            in_waves(store, waves, joined)
             .groupBy("doc_id")
             .agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("log10_score"))
         )
@@ -145,7 +158,10 @@ def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _in_wave(grams: np.ndarray, wave: int, waves: int) -> np.ndarray:
-    return np.flatnonzero((grams >> 32).astype(np.int32) % waves == wave)
+    """The positions of the hashes whose top 16 bits lie in the wave's share of their range."""
+    first, end = (math.ceil(number * 2**16 / waves) for number in (wave, wave + 1))
+    hashes = grams.view(np.uint64)
+    return np.flatnonzero((hashes >= first << 48) & (hashes <= (end << 48) - 1))
 
 
 def _by_shard(grams: np.ndarray, shards: int, /, **columns: np.ndarray | pa.Array) -> dict:
@@ -159,6 +175,13 @@ def _by_shard(grams: np.ndarray, shards: int, /, **columns: np.ndarray | pa.Arra
     }
 
 
+def _as_bytes(arrays: pa.ListArray) -> pa.Array:
+    """Arrays that the JVM only passes on. It copies bytes whole, but arrays item by item."""
+    offsets = arrays.offsets.to_numpy() * np.int32(arrays.values.type.byte_width)
+    buffers = [None, pa.py_buffer(offsets), arrays.values.buffers()[1]]
+    return pa.Array.from_buffers(pa.binary(), len(arrays), buffers)
+
+
 def _added_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
     grams = _extended(context, suffix)
     order = np.argsort(grams)
@@ -176,24 +199,26 @@ def _counts(
         *_, (grams, context, suffix, _) = _ngrams(chunk["text"], length)
         own = _in_wave(grams, wave, waves)
         counts = _added_up(context[own], suffix[own], np.ones(len(own), np.int32))
-        return _by_shard(_extended(counts["context"], counts["suffix"]), shards, **counts)
+        packed = _by_shard(_extended(counts["context"], counts["suffix"]), shards, **counts)
+        return packed | {name: _as_bytes(packed[name]) for name in counts}
 
     def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged(parts: list[dict]) -> dict:
             return _added_up(*(np.concatenate([part[name] for part in parts]) for name in parts[0]))
 
-        parts = [dict.fromkeys(("context", "suffix", "count"), np.zeros(0, np.int64))]
+        parts = [dict.fromkeys(_COUNT_TYPES, np.zeros(0, np.int64))]
         for batch in batches:
-            parts.append({name: batch[name].flatten().to_numpy() for name in parts[0]})
+            data = {name: b"".join(batch[name].to_pylist()) for name in _COUNT_TYPES}
+            parts.append({name: np.frombuffer(data[name], _COUNT_TYPES[name]) for name in data})
             if sum(len(part["count"]) for part in parts[1:]) > _UNMERGED_COUNTS:
                 parts = [merged(parts)]
         counts = merged(parts)
         grams = {"gram": _extended(counts["context"], counts["suffix"])}
         yield pa.record_batch(grams | counts).filter(counts["count"] >= least)
 
-    packed = "shard int, context array<bigint>, suffix array<bigint>, count array<int>"
     return (
-        map_chunks(texts, count_chunk, packed)
+        map_chunks(texts, count_chunk, "shard int, context binary, suffix binary, count binary")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(count_shard, "gram bigint, context bigint, suffix bigint, count bigint")
     )
@@ -233,25 +258,32 @@ class _Head:
         grams, gains = (column.to_numpy() for column in head.columns)
         return cls(grams, np.append(gains, 0.0), model.order, model.alpha, model.n_words)
 
-    def scores(self, chunk: pa.RecordBatch) -> dict:
-        """What each text would score if the model knew nothing but the head."""
-        grams, text = self._all_ngrams(chunk)
-        n_words = np.bincount(text[0], minlength=len(chunk))
-        gains = self.gains[self._index.get_indexer(np.concatenate(grams))] + math.log10(self.alpha)
-        gain = np.bincount(np.concatenate(text), gains, len(chunk))
-        unknown = -math.log10(self.n_words)
-        return {"doc_id": chunk["doc_id"], "n_words": n_words, "gain": gain + n_words * unknown}
-
-    def pack_the_rest(self, chunk: pa.RecordBatch, shards: int, wave: int, waves: int) -> dict:
-        grams, text = map(np.concatenate, self._all_ngrams(chunk))
-        own = _in_wave(grams, wave, waves)
-        own = own[self._index.get_indexer(grams[own]) < 0]
-        doc_ids = chunk["doc_id"].take(text[own])
-        return _by_shard(grams[own], shards, grams=grams[own], doc_ids=doc_ids)
+    def packed(self, shards: int, wave: int, waves: int, chunk: pa.RecordBatch) -> dict:
+        """The wave's n-grams beyond the head, by shard, and one more row for all the rest.
 
-    def _all_ngrams(self, chunk: pa.RecordBatch) -> tuple[tuple, tuple]:
+        That row has each text's words and what it would score if the model knew only the head.
+        """
         grams, _, _, text = zip(*_ngrams(chunk["text"], self.order))
-        return grams, text
+        n_unigrams, grams, text = len(text[0]), np.concatenate(grams), np.concatenate(text)
+        own = _in_wave(grams, wave, waves)
+        grams, text = grams[own], text[own]
+        found = self._index.get_indexer(grams)
+
+        n_words = np.bincount(text[: own.searchsorted(n_unigrams)], minlength=len(chunk))
+        gains = np.bincount(text, self.gains[found] + math.log10(self.alpha), len(chunk))
+        settled = _by_shard(
+            np.full(len(chunk), len(grams)),
+            shards,
+            gram=np.zeros(len(chunk), np.int64),
+            doc_id=chunk["doc_id"],
+            n_words=n_words,
+            head_gain=gains - n_words * math.log10(self.n_words),
+        )
+        beyond = np.flatnonzero(found < 0)
+        grams, doc_ids = grams[beyond], chunk["doc_id"].take(text[beyond])
+        rows = [settled, _by_shard(grams, shards, gram=grams, doc_id=doc_ids)]
+        rows = pa.concat_tables(map(pa.table, rows), promote_options="default")
+        return {name: rows[name].combine_chunks() for name in _PACKED.names}
 
     @cached_property
     def _index(self) -> pd.Index:
