@@ -20,7 +20,7 @@ from quillwake.llm.neighbours import nearest_neighbours
 from quillwake.llm.sharding import assign_shards
 from quillwake.llm.substrings import remove_repeats
 from quillwake.llm.warc import read_archive, write_archive
-from quillwake.session import materialize, scratch_folder
+from quillwake.session import scratch_folder
 from quillwake.sources.dataset import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -63,7 +63,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(data).cast("bigint") + 1).alias("size"),
         F.crc32(data).alias("text_crc32"),
     )
-    placed = assign_shards(materialize(docs, "sizes"), "doc_id", shards=16)
+    placed = assign_shards(docs, "doc_id", shards=16)
     # With loads in play, the key alone doesn't say where a row would go among 17 shards.
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select(*docs.columns, law, "shard", "slot", grown_shard, "home_shard")

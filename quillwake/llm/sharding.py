@@ -10,12 +10,14 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwake.llm.batches import unused_name, with_fields
 from quillwake.llm.literals import count_up_to, literal_array
+from quillwake.operators.joins import lookup
 from quillwake.operators.ordered import with_running
+from quillwake.session import materialize
 
 _BLOCK_ROWS = 1 << 16
 
@@ -32,23 +34,25 @@ def assign_shards(
 
     The result depends on the rows alone, not on their order or partitioning. A null key is a key
     like any other, and a very frequent key overflows over as many shards and tasks as it needs.
-    Repeated rows each get a slot of their own. `rows` is read three times.
+    Repeated rows each get a slot of their own, and no rows give none. `rows` is read once.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     positions, owners = zip(*_ring(shards, virtual_nodes))
-    content = [F.col("row")[name] for name, kind in rows.dtypes if _is_hashable(kind)]
+    content = [_hashable(F.col("row")[name], kind) for name, kind in rows.dtypes]
     on_ring = rows.select(
         F.struct("*").alias("row"),
         (count_up_to(positions, "bigint", F.xxhash64(key)) % len(positions)).alias("arc"),
+        F.monotonically_increasing_id().alias("serial"),
     ).withColumn("turn", F.xxhash64(F.lit("turn"), *content))
+    on_ring = materialize(on_ring, "ring")
 
     counts = dict(on_ring.groupBy("arc").count().collect())
     loads = [counts.get(arc, 0) for arc in range(len(positions))]
     stretches = _stretches(owners, loads, _capacities(sum(loads), shards, slack))
 
-    block = F.shiftright("turn", 63 - (max(loads) // _BLOCK_ROWS).bit_length())
-    ranked = with_running(on_ring, ["arc"], ["turn"], block, "before", F.sum, F.lit(1))
+    blocks = _in_blocks(on_ring, max(loads))
+    ranked = with_running(blocks, ["arc"], ["turn"], F.col("block"), "before", F.sum, F.lit(1))
     arc_starts = literal_array([0, *accumulate(loads)], "bigint")
     rank = F.get(arc_starts, "arc") + F.coalesce("before", F.lit(0))
     stretch = F.get(
@@ -65,8 +69,22 @@ def assign_shards(
     return with_fields(placed.select("row.*", place.alias(name)), F.col(name)).drop(name)
 
 
-def _is_hashable(data_type: str) -> bool:
-    return "map<" not in data_type and "variant" not in data_type
+def _hashable(column: Column, data_type: str) -> Column:
+    return column.cast("string") if "map<" in data_type or "variant" in data_type else column
+
+
+def _in_blocks(on_ring: DataFrame, largest_load: int) -> DataFrame:
+    """Add `block`: a part of the arc that is small enough for one task to number.
+
+    Blocks are ranges of turns. The copies of a row share one turn, so a crowd of them is split by
+    serial number instead. As they are all alike, it doesn't show which of them comes first.
+    """
+    crowds = on_ring.groupBy("turn").count().where(F.col("count") > _BLOCK_ROWS)
+    turns = F.shiftright("turn", 63 - (largest_load // _BLOCK_ROWS).bit_length())
+    part = F.pmod(F.xxhash64("serial"), F.ceil(F.col("count") / _BLOCK_ROWS))
+    block = F.struct(turns, F.when(F.col("count").isNotNull(), F.col("turn")), part)
+    counted = lookup(on_ring, materialize(crowds, "crowds"), ["turn"], "left")
+    return counted.select("row", "arc", "turn", block.alias("block"))
 
 
 def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:

@@ -53,6 +53,28 @@ def test_hot_null_and_repeated_keys_overflow_evenly(spark):
     assert_clashing_columns_survive(placed)
 
 
+def test_a_crowd_of_equal_rows_is_numbered_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BLOCK_ROWS", 50)
+    turn = "xxhash64(greatest(id, 1000)) AS turn"
+    on_ring = spark.range(3000).selectExpr("id AS row", "0 AS arc", "id AS serial", turn)
+    sizes = Counter(row.block for row in sharding._in_blocks(on_ring, 3000).collect())
+    assert sum(sizes.values()) == 3000
+    assert max(sizes.values()) <= 100
+
+
+def test_crowds_and_maps_are_placed_alike_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BLOCK_ROWS", 8)
+    rows = [(7, {"n": n % 3}) for n in range(90)] + [(n % 9, {"n": n}) for n in range(60)]
+
+    def placed(ordered: list[tuple]) -> list[tuple]:
+        table = spark.createDataFrame(ordered, "id int, m map<string, int>")
+        found = assign_shards(table, "id", 4, virtual_nodes=2).collect()
+        assert_balanced_and_gapless(found, 4)
+        return sorted((row.shard, row.slot, row.id, row.m["n"]) for row in found)
+
+    assert placed(rows) == placed(rows[::-1])
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_balanced_and_gapless(assign_shards(spark.range(3), "id", 16).collect(), 16)
     assert assign_shards(spark.range(0), "id", 16).collect() == []
