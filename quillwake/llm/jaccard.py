@@ -63,6 +63,37 @@ def similarity_components(
     return with_facts(docs, text_digest(), texts, fields)
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, waves: int = 2
+) -> DataFrame:
+    """Add `n_links`: how many other rows each is linked with, as `similarity_components` sees it.
+
+    Equal texts and repeated rows link with each other, and texts without words have no links. No
+    pair is ever stored, but here no link can be implied either: the tasks' work grows with the
+    square of the number of different texts in a group.
+    """
+    sketcher = _sketcher(shingle_words, threshold)
+    with workspace(docs.sparkSession, "jaccard") as store:
+        nodes = store(_nodes(docs, sketcher))
+        members, candidates = _candidates(store, nodes.drop("key", "doc_id"), sketcher, waves)
+        apart = candidates.drop("text").withColumn("label", F.col("node"))
+        linked = (
+            _open_tiles(store, members, store(_weighed_blocks(apart, F.col("home.key"))))
+            .join(candidates.select("node", "copies", "text"), "node")
+            .groupBy("tile")
+            .applyInArrow(lambda tile: sketcher.link_counts(tile), "node long, linked long")
+            .groupBy("node")
+            .agg(F.sum("linked").alias("linked"))
+        )
+        n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+        texts = materialize(nodes.join(linked, "node", "left").select("key", n_links), "links")
+
+    def fields(text: Column) -> Column:
+        return F.struct(F.coalesce(text.n_links, F.lit(0)).alias("n_links"))
+
+    return with_facts(docs, text_digest(), texts, fields)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, waves: int = 2
 ) -> DataFrame:
@@ -81,18 +112,9 @@ def drop_near_duplicates(
 
 def _grouped_texts(docs: DataFrame, shingle_words: int, threshold: float, waves: int) -> DataFrame:
     """Each distinct text with words, by its `key`, with its component's size and `first` row."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    sketcher = Sketcher(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    size = per_text(lambda text: {"n": np.diff(sketcher.shingles(text)[1])}, "n bigint")
-
+    sketcher = _sketcher(shingle_words, threshold)
     with workspace(docs.sparkSession, "jaccard") as store:
-        distinct = (
-            docs.groupBy(valid_text())
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-            .withColumns({"key": text_digest(), "node": F.monotonically_increasing_id()})
-        )
-        nodes = store(with_fields(distinct, size).where("n > 0"))
+        nodes = store(_nodes(docs, sketcher))
         labels = _component_labels(store, nodes.select("node", "n", "text"), sketcher, waves)
         labelled = _labelled(nodes.drop("text"), labels)
         components = labelled.groupBy("label").agg(
@@ -103,12 +125,36 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, threshold: float, waves:
         return materialize(texts.select("key", "n_shingles", "first", "component_size"), "groups")
 
 
-def _component_labels(store: Store, nodes: DataFrame, sketcher: Sketcher, waves: int) -> DataFrame:
-    """`node` and the `leader` of its component, for at least the nodes that have a link."""
+def _sketcher(shingle_words: int, threshold: float) -> Sketcher:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+    return Sketcher(shingle_words, Fraction(threshold).limit_denominator(10**6))
+
+
+def _nodes(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Each distinct text with words, with its least `doc_id`, its `copies` and `n` shingles."""
+    size = per_text(lambda text: {"n": np.diff(sketcher.shingles(text)[1])}, "n bigint")
+    distinct = (
+        docs.groupBy(valid_text())
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .withColumns({"key": text_digest(), "node": F.monotonically_increasing_id()})
+    )
+    return with_fields(distinct, size).where("n > 0")
+
+
+def _candidates(
+    store: Store, nodes: DataFrame, sketcher: Sketcher, waves: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets, and the nodes that are in any, with the largest as `home`."""
     shared = in_waves(store, waves, lambda wave: _shared_segments(nodes, sketcher, wave, waves))
     members = _bucket_members(store, shared)
     homes = members.groupBy("node").agg(F.max(F.struct("size", "key", "pivot")).alias("home"))
-    candidates = store(nodes.join(homes, "node"))
+    return members, store(nodes.join(homes, "node"))
+
+
+def _component_labels(store: Store, nodes: DataFrame, sketcher: Sketcher, waves: int) -> DataFrame:
+    """`node` and the `leader` of its component, for at least the nodes that have a link."""
+    members, candidates = _candidates(store, nodes, sketcher, waves)
 
     def components(tiles: DataFrame) -> DataFrame:
         tiles = tiles.join(candidates.select("node", "text"), "node")
@@ -200,7 +246,11 @@ def _blocks_by_outcome(nodes: DataFrame) -> DataFrame:
     """New blocks that keep the few nodes which didn't join their pivot apart from the many."""
     pivots = nodes.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
     nodes = lookup(nodes.withColumn("pivot", F.col("home.pivot")), pivots, ["pivot"])
-    group = F.xxhash64("home.key", F.col("label") == F.col("pivot_label"))
+    return _weighed_blocks(nodes, F.xxhash64("home.key", F.col("label") == F.col("pivot_label")))
+
+
+def _weighed_blocks(nodes: DataFrame, group: Column) -> DataFrame:
+    """The labelled nodes in blocks that sort by the weight of their group."""
     block = F.struct("weight", "block").alias("block")
     return _in_blocks(nodes, group).select("node", "n", "label", block)
 

@@ -10,6 +10,7 @@ the XOR of the 64-bit numbers of its set bits. For comparing, the sketch is fold
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -24,6 +25,7 @@ from quillwake.llm.arrays import (
     mixed,
     owners,
     ranges,
+    row_sums,
     run_starts,
     sliding_hashes,
 )
@@ -91,22 +93,56 @@ class Sketcher:
         connected by an earlier pair, need no comparison.
         """
         hashes, bounds = self.shingles(tile["text"])
-        sets, sizes = np.split(hashes, bounds[1:-1]), np.diff(bounds)
-        above, below = self.threshold.numerator, self.threshold.denominator
-        sketches = _folded(hashes, bounds, math.ceil(int(sizes.max()) * (1 - self.threshold)) + 1)
+        sets, close_to = np.split(hashes, bounds[1:-1]), self._hamming_filter(hashes, bounds)
         labels, right = tile["label"].to_numpy().copy(), tile["right"].to_numpy()
 
         pairs = []
         for one in np.flatnonzero(tile["left"].to_numpy()):
-            others = np.flatnonzero(right & (labels != labels[one]))
-            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=int)
-            allowed = (sizes[one] + sizes[others]) * (below - above) // (below + above)
-            for other in others[distances <= allowed]:
+            for other in close_to(one, np.flatnonzero(right & (labels != labels[one]))):
                 if labels[other] != labels[one] and self._similar(sets[one], sets[other]):
                     pairs.append((labels[one], labels[other]))
                     labels[labels == labels[other]] = labels[one]
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
+    def link_counts(self, tile: pa.Table) -> pa.Table:
+        """For each `node` of a bounded tile, the `copies` of its similar texts, summed as `linked`.
+
+        Texts that are `left` are held against those that are `right`, and both ends count a link.
+        A text that is on both sides counts only for itself, as its partners get their own turn.
+        """
+        hashes, bounds = self.shingles(tile["text"])
+        sizes, close_to = np.diff(bounds), self._hamming_filter(hashes, bounds)
+        above, below = self.threshold.numerator, self.threshold.denominator
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        right = np.flatnonzero(tile["right"].to_numpy())
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+
+        linked = np.zeros(len(tile), np.int64)
+        for one in np.flatnonzero(tile["left"].to_numpy()):
+            others = close_to(one, right[nodes[right] != nodes[one]])
+            is_own = np.zeros(len(distinct), np.int64)
+            is_own[numbers[bounds[one] : bounds[one + 1]]] = 1
+            theirs = numbers[ranges(bounds[others], sizes[others])]
+            shared = row_sums(is_own[theirs], bounds_of(sizes[others]))
+            others = others[shared * below >= (sizes[one] + sizes[others] - shared) * above]
+            linked[one] += copies[others].sum()
+            if nodes[one] not in nodes[right]:
+                linked[others] += copies[one]
+        return pa.table({"node": nodes, "linked": linked}).filter(linked > 0)
+
+    def _hamming_filter(self, hashes: np.ndarray, bounds: np.ndarray) -> Callable:
+        """A function that keeps those of the other sets whose sketches are near enough to one's."""
+        sizes = np.diff(bounds)
+        above, below = self.threshold.numerator, self.threshold.denominator
+        sketches = _folded(hashes, bounds, math.ceil(int(sizes.max()) * (1 - self.threshold)) + 1)
+
+        def close_to(one: int, others: np.ndarray) -> np.ndarray:
+            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=int)
+            allowed = (sizes[one] + sizes[others]) * (below - above) // (below + above)
+            return others[distances <= allowed]
+
+        return close_to
+
     def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         shared = len(np.intersect1d(one, other, assume_unique=True))
         return shared >= self.threshold * (len(one) + len(other) - shared)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quillwake.llm import jaccard
-from quillwake.llm.jaccard import drop_near_duplicates, similarity_components
+from quillwake.llm.jaccard import count_links, drop_near_duplicates, similarity_components
 from quillwake.llm.parity_sketches import BAND_MASK, Sketcher
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -43,9 +43,7 @@ def numbered(start: int, end: int) -> str:
     return " ".join(f"n{n}" for n in range(start, end))
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (2, 60)])
-def test_matches_brute_force(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard, "_BLOCK_NODES", 4)
+def tangled_rows() -> list[tuple]:
     texts = [edited(prose(n % 25, 10 + 12 * (n % 25)), n % 9, n) for n in range(250)]
     texts += [edited(prose(77, 120), 1 + n % 4, n) for n in range(80)]
     texts += [f"{prose(88, 60)} {prose(n, n % 14)}" for n in range(100, 150)]
@@ -54,12 +52,37 @@ def test_matches_brute_force(spark, monkeypatch, width, percent):
     texts += [numbered(1000, 1020), numbered(1000, 1023)]
     texts += [numbered(2000, 2019), numbered(2000, 2022)]
     texts += [None, None, "", " ", "a", "A\n", "a b", "é", "É", "x x x x x", "x x x x"]
-    rows = [((n * 211) % 509 - 9, text) for n, text in enumerate(texts)]
+    return [((n * 211) % 509 - 9, text) for n, text in enumerate(texts)]
+
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (2, 60)])
+def test_matches_brute_force(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard, "_BLOCK_NODES", 4)
+    rows = tangled_rows()
     found = similarity_components(documents(spark, rows), width, percent / 100).drop("text")
     assert {row[0]: row[1:] for row in found.collect()} == brute_force(rows, width, percent)
 
 
+def test_counts_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_NODES", 4)
+    rows, long = tangled_rows(), prose(1, 50_000)
+    rows += [*rows[::7], (None, rows[260][1]), (600, long), (601, edited(long, 50, 1))]
+    sets, links = [shingle_set(text, 4) for _, text in rows], Counter()
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        shared = len(one & other)
+        if shared and 100 * shared >= 85 * (len(one) + len(other) - shared):
+            links.update((a, b))
+
+    found = count_links(with_clashing_columns(documents(spark, rows), "n_links"), 4, 0.85).collect()
+    expected = Counter((*row, links[n]) for n, row in enumerate(rows))
+    assert Counter((row.doc_id, row.text, row.n_links) for row in found) == expected
+    assert_clashing_columns_survive(found)
+
+
+def test_no_rows_have_no_links(spark):
+    assert count_links(documents(spark, []), waves=1).collect() == []
+
+
 @given(st.integers(1, 400), st.integers(0, 60), st.integers(0, 60), st.integers(50, 100))
 @settings(database=None, deadline=None, max_examples=300)
 def test_similar_sets_share_the_needed_segments(shared, left, right, percent):
